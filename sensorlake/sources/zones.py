@@ -125,6 +125,11 @@ class ZoneStore:
     def schema(self, name: str) -> T.StructType:
         return TABLE_SCHEMAS[name]
 
+    def read_version(self, name: str, version: str, schema: T.StructType | None = None) -> DataFrame:
+        """A given (committed or superseded) version of a zone."""
+        path = f"{self.zone_dir(name)}/{version}"
+        return self.spark.read.schema(schema or self.schema(name)).format(self.fmt).load(path)
+
     def read(self, name: str, schema: T.StructType | None = None) -> DataFrame:
         """The current version of a zone, read with its declared schema."""
         return self.spark.read.schema(schema or self.schema(name)).format(self.fmt).load(self.current_path(name))
