@@ -107,9 +107,17 @@ class IngestLog:
         done = self.read("_files").select("file_path")
         return lines.join(done, "file_path", "left_anti")
 
+    def write_batch(self, lines: DataFrame, batch_id: int) -> None:
+        """Ingest one micro-batch of raw lines; a batch id already committed is skipped."""
+        if any(r.get("batch_id") == batch_id for r in self.runs()):
+            return
+        self._ingest(lines, None, {"batch_id": batch_id})
+
     def run(self, lines: DataFrame, before_commit: Callable[[], None] | None = None) -> int:
         """Process the pending files of ``lines``; returns the number of files taken."""
-        batch = self.pending(lines)
+        return self._ingest(self.pending(lines), before_commit, {})
+
+    def _ingest(self, batch: DataFrame, before_commit: Callable[[], None] | None, info: dict) -> int:
         token = uuid.uuid4().hex
         classified = R.classify(batch).persist(StorageLevel.MEMORY_AND_DISK)
         try:
@@ -134,7 +142,7 @@ class IngestLog:
         seq = (prev[-1]["seq"] + 1) if prev else 1
         out = self._fs.create(self._Path(f"{self.root}/_runs/{seq:020d}"), False)
         try:
-            out.write(bytearray(json.dumps({"seq": seq, "token": token, "files": n_files}).encode("utf-8")))
+            out.write(bytearray(json.dumps(dict(info, seq=seq, token=token, files=n_files)).encode("utf-8")))
         finally:
             out.close()
         return n_files
