@@ -40,62 +40,49 @@ def anti_join(left: DataFrame, left_key: Column, keys: DataFrame) -> DataFrame:
     return left.join(k, left_key == k[KEY], "left_anti")
 
 
-def hot_keys(counts: DataFrame, key: str, weight: str, fraction: float) -> DataFrame:
-    """Keys whose ``weight`` is at least ``fraction`` of the total weight.
-
-    At most ``1 / fraction`` keys can qualify, so the result has a proven size
-    bound and may be broadcast.  The total is one scalar aggregate.
-    """
-    total = counts.agg(F.sum(weight).alias("t")).first()["t"] or 0
-    threshold = max(1.0, fraction * float(total))
-    return counts.where(F.col(weight) >= F.lit(threshold)).select(key, weight)
-
-
 def salted_equi_join(
     big: DataFrame,
     big_key: str,
     small: DataFrame,
     small_key: str,
     hot: DataFrame | None,
-    salts: int,
     salt_columns: list[str] | None = None,
 ) -> DataFrame:
-    """Inner equi-join that spreads the rows of hot keys over ``salts`` tasks.
-
-    Rows of ``big`` at a hot key get a salt in ``[0, salts)`` from a hash of
-    their own values (deterministic, so a recomputed task after an executor
-    loss sends every row to the same place again); rows of ``small`` at a hot
-    key are copied once per salt.  Every pair still meets exactly once.  Cold
-    keys use salt 0 on both sides and join as usual.  ``hot`` is a one-column
-    table of hot keys with a proven size bound (see ``hot_keys``) and is
-    broadcast.
+    """Inner equi-join that spreads the rows of hot keys over several tasks.
+
+    ``hot`` is a ``(key, salts)`` table with a proven size bound (see
+    :func:`sensorlake.operators.skew.hot_join_keys`); it is broadcast.  Rows
+    of ``big`` at a hot key get a salt in ``[0, salts)`` from a hash of their
+    own values (deterministic, so a task recomputed after a lost executor
+    sends every row to the same place again); rows of ``small`` at a hot key
+    are copied once per salt.  Every pair still meets exactly once.  Cold
+    keys use salt 0 on both sides and join as usual.
     """
-    if hot is None or salts <= 1:
+    if hot is None:
         return big.join(small, big[big_key] == small[small_key], "inner")
-    hk = F.broadcast(hot.select(F.col(hot.columns[0]).alias("__hot")).distinct())
+    hk = F.broadcast(hot.select(F.col("key").alias("__hot"), F.col("salts").alias("__salts")))
     cols = salt_columns or big.columns
     b = (
         big.join(hk, big[big_key] == hk["__hot"], "left")
         .withColumn(
             "__salt",
-            F.when(F.col("__hot").isNotNull(), F.pmod(F.xxhash64(*[F.col(c) for c in cols]), F.lit(salts))).otherwise(
-                F.lit(0)
-            ),
+            F.when(
+                F.col("__hot").isNotNull(), F.pmod(F.xxhash64(*[F.col(c) for c in cols]), F.col("__salts"))
+            ).otherwise(F.lit(0)),
         )
-        .drop("__hot")
+        .drop("__hot", "__salts")
     )
     s = (
         small.join(hk, small[small_key] == hk["__hot"], "left")
         .withColumn(
             "__salt",
             F.explode(
-                F.when(F.col("__hot").isNotNull(), F.sequence(F.lit(0), F.lit(salts - 1))).otherwise(
+                F.when(F.col("__hot").isNotNull(), F.sequence(F.lit(0), F.col("__salts") - 1)).otherwise(
                     F.array(F.lit(0))
                 )
             ),
         )
-        .drop("__hot")
+        .drop("__hot", "__salts")
     )
-    return b.join(s, (b[big_key] == s[small_key]) & (b["__salt"] == s["__salt"]), "inner").drop(
-        b["__salt"]
-    ).drop(s["__salt"])
+    joined = b.join(s, (b[big_key] == s[small_key]) & (b["__salt"] == s["__salt"]), "inner")
+    return joined.drop(b["__salt"]).drop(s["__salt"])

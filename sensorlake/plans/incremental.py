@@ -102,6 +102,7 @@ def refresh_machine_learning_curated(
     steps_after: DataFrame,
     curated_before: DataFrame,
     curated_after: DataFrame,
+    hot_times: DataFrame | None = None,
 ) -> DataFrame:
     e_before, e_after = _keys(curated_before, norm("email")), _keys(curated_after, norm("email"))
     s_before, s_after = _keys(curated_before, norm("serialnumber")), _keys(curated_after, norm("serialnumber"))
@@ -111,8 +112,8 @@ def refresh_machine_learning_curated(
     readings_added = semi_join(accel_after, norm(accel_after["user"]), e_added)
     readings_kept = anti_join(accel_after, norm(accel_after["user"]), e_added)
     steps_added = semi_join(steps_after, norm(steps_after["serialnumber"]), s_added)
-    new_readings_pairs = Z.machine_learning_curated(steps_after, readings_added, curated_after)
-    new_steps_pairs = Z.machine_learning_curated(steps_added, readings_kept, curated_after)
+    new_readings_pairs = Z.machine_learning_curated(steps_after, readings_added, curated_after, hot_times=hot_times)
+    new_steps_pairs = Z.machine_learning_curated(steps_added, readings_kept, curated_after, hot_times=hot_times)
     return kept.unionByName(new_readings_pairs).unionByName(new_steps_pairs)
 
 
@@ -152,8 +153,9 @@ def refresh_lake(lake: Lake, delivery: DataFrame, run_id: str | None = None, upt
             _, accel_after = states("accelerometer_trusted")
             steps_before, steps_after = states("step_trainer_trusted")
             curated_before, curated_after = states("customer_curated")
+            busy = Z.busy_instants(lake.landing["accelerometer_landing"], lake.landing["step_trainer_landing"])
             new = refresh_machine_learning_curated(
-                stored, accel_after, steps_before, steps_after, curated_before, curated_after
+                stored, accel_after, steps_before, steps_after, curated_before, curated_after, busy
             )
         version = store.stage(name, new)
         store.publish(name, version, {"refresh_run": run_id, "replaced": current.version})

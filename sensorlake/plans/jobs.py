@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sensorlake.plans import zones as Z
-from sensorlake.plans.lake import Lake, LakeStopped, plan_zone
+from sensorlake.plans.lake import Lake, LakeStopped
 from sensorlake.schemas import LANDING_TABLES, TABLE_SCHEMAS, ZONE_TABLES
 from sensorlake.session import scratch_dir
 from sensorlake.sources.catalog import register_lake
@@ -25,22 +25,38 @@ def landing_locations(tables_dir: str) -> dict[str, tuple[str, str]]:
     return {n: (table_path(tables_dir, n), "parquet") for n in LANDING_TABLES}
 
 
+class ZoneFrames(dict):
+    """The lake tables by name; the training table is planned on first use.
+
+    Planning the training table sketches the busy reading instants (one
+    action over the two landing reading tables), so it only happens when a
+    job needs that table.
+    """
+
+    def __missing__(self, name: str) -> DataFrame:
+        if name != "machine_learning_curated":
+            raise KeyError(name)
+        busy = Z.busy_instants(self["accelerometer_landing"], self["step_trainer_landing"])
+        df = Z.machine_learning_curated(
+            self["step_trainer_trusted"], self["accelerometer_trusted"], self["customer_curated"], hot_times=busy
+        )
+        self[name] = df
+        return df
+
+
 def zone_frames(spark: SparkSession, tables_dir: str, customers: DataFrame | None = None) -> dict[str, DataFrame]:
     """All eight lake tables as lazy DataFrames, zones computed in memory.
 
     ``customers`` replaces the customer landing table (for example with the
     union of several deliveries).
     """
-    t = read_landing(spark, tables_dir)
+    t = ZoneFrames(read_landing(spark, tables_dir))
     if customers is not None:
         t["customer_landing"] = customers
     t["customer_trusted"] = Z.customer_trusted(t["customer_landing"])
     t["accelerometer_trusted"] = Z.accelerometer_trusted(t["accelerometer_landing"], t["customer_trusted"])
     t["customer_curated"] = Z.customer_curated(t["customer_trusted"], t["accelerometer_trusted"])
     t["step_trainer_trusted"] = Z.step_trainer_trusted(t["step_trainer_landing"], t["customer_curated"])
-    t["machine_learning_curated"] = Z.machine_learning_curated(
-        t["step_trainer_trusted"], t["accelerometer_trusted"], t["customer_curated"]
-    )
     return t
 
 
@@ -48,16 +64,8 @@ def _write_one_zone(spark: SparkSession, tables_dir: str, name: str) -> DataFram
     """Plan zone ``name`` over in-memory upstream zones, store it, return the stored rows."""
     frames = zone_frames(spark, tables_dir)
     store = ZoneStore(spark, scratch_dir(spark, name))
-    lake = Lake(store, {n: frames[n] for n in LANDING_TABLES})
-    inputs = {n: frames[n] for n in plan_inputs(name)}
-    store.write(name, plan_zone(name, inputs))
-    return lake.table(name)
-
-
-def plan_inputs(name: str) -> tuple[str, ...]:
-    from sensorlake.plans.lake import ZONE_INPUTS
-
-    return ZONE_INPUTS[name]
+    store.write(name, frames[name])
+    return store.read(name)
 
 
 def customer_trusted(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -65,8 +65,9 @@ def plan_zone(name: str, inputs: dict[str, DataFrame], counts: StageCounts | Non
     if name == "step_trainer_trusted":
         return Z.step_trainer_trusted(inputs["step_trainer_landing"], inputs["customer_curated"])
     if name == "machine_learning_curated":
+        busy = Z.busy_instants(inputs["accelerometer_trusted"], inputs["step_trainer_trusted"])
         return Z.machine_learning_curated(
-            inputs["step_trainer_trusted"], inputs["accelerometer_trusted"], inputs["customer_curated"]
+            inputs["step_trainer_trusted"], inputs["accelerometer_trusted"], inputs["customer_curated"], hot_times=busy
         )
     raise KeyError(name)
 

@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from sensorlake.functions.keys import consents, norm, survivor_order
 from sensorlake.operators.dedup import keep_survivor
 from sensorlake.operators.joins import salted_equi_join, semi_join
+from sensorlake.operators.skew import hot_join_keys
 from sensorlake.operators.projections import fold_column_names, require_columns
 from sensorlake.schemas import (
     ACCELEROMETER_COLUMNS,
@@ -103,12 +104,24 @@ def curated_readings(accelerometer_trusted_df: DataFrame, customer_curated_df: D
     return semi_join(readings, readings["user"], emails)
 
 
+def busy_instants(accelerometer: DataFrame, step_trainer: DataFrame, share: float = 0.001) -> DataFrame:
+    """Reading instants heavy enough to split in the time join, with their salt counts.
+
+    Sketches the times of the two reading tables in one pass; see
+    :func:`sensorlake.operators.skew.hot_join_keys`.
+    """
+    return hot_join_keys(
+        fold_column_names(accelerometer).select("timestamp"),
+        fold_column_names(step_trainer).select("sensorreadingtime"),
+        share=share,
+    )
+
+
 def machine_learning_curated(
     step_trainer_trusted_df: DataFrame,
     accelerometer_trusted_df: DataFrame,
     customer_curated_df: DataFrame,
     hot_times: DataFrame | None = None,
-    salts: int = 1,
     same_owner: bool = False,
 ) -> DataFrame:
     """Pair every step reading with every curated accelerometer reading of equal time.
@@ -116,8 +129,9 @@ def machine_learning_curated(
     Time alone decides: one customer's device pairs with other customers'
     readings taken at the same millisecond, and m and n rows at one instant
     give m x n rows.  The join runs on the ``bigint`` times (null never
-    matches); both times are output as decimal text.  ``hot_times`` with
-    ``salts > 1`` spreads the pairs of busy instants over several tasks.
+    matches); both times are output as decimal text.  ``hot_times``, a
+    ``(key, salts)`` table from :func:`sensorlake.operators.skew.hot_join_keys`,
+    spreads the pairs of busy instants over several tasks.
     ``same_owner=True`` adds the condition that the device belongs to the
     reading's owner, which bounds the output by the readings.
     """
@@ -153,7 +167,7 @@ def machine_learning_curated(
             "inner",
         )
     else:
-        pairs = salted_equi_join(readings, "__a_t", steps, "__t", hot_times, salts)
+        pairs = salted_equi_join(readings, "__a_t", steps, "__t", hot_times)
     return pairs.select(
         F.col("sensorreadingtime").cast("string").alias("sensorreadingtime"),
         "serialnumber",

@@ -89,7 +89,18 @@ def test_salted_time_join_equals_plain(spark):
     at = Z.accelerometer_trusted(readings(spark), ct)
     cc = Z.customer_curated(ct, at)
     st = Z.step_trainer_trusted(steps(spark), cc)
-    hot = spark.createDataFrame([Row(t=1000)])
+    hot = spark.createDataFrame([Row(key=1000, salts=7)], "key bigint, salts int")
     plain = sorted(map(tuple, Z.machine_learning_curated(st, at, cc).collect()))
-    salted = sorted(map(tuple, Z.machine_learning_curated(st, at, cc, hot_times=hot, salts=7).collect()))
+    salted = sorted(map(tuple, Z.machine_learning_curated(st, at, cc, hot_times=hot).collect()))
     assert plain == salted
+
+
+def test_hot_keys_find_a_key_with_a_third_of_the_rows(spark):
+    from sensorlake.operators.skew import hot_join_keys
+
+    # made-up key columns: key 7 holds a third of each side, the rest are unique
+    left = spark.range(30000).selectExpr("CASE WHEN id % 3 = 0 THEN 7 ELSE id + 100 END AS t")
+    right = spark.range(3000).selectExpr("CASE WHEN id % 3 = 0 THEN 7 ELSE id + 100 END AS t")
+    hot = {r.key: r.salts for r in hot_join_keys(left, right, share=0.01, pairs_per_task=100000).collect()}
+    assert set(hot) == {7}
+    assert 95 <= hot[7] <= 105  # about 10,000 x 1,000 pairs / 100,000 per task
