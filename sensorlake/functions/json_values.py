@@ -61,60 +61,69 @@ def keys_collide(keys: Column) -> Column:
     return F.size(F.array_distinct(F.transform(keys, fold_key))) < F.size(keys)
 
 
-def folded_fields(text: Column) -> Column:
-    """``map<folded key, variant>`` of a JSON object without colliding keys."""
+def folded_fields(text: Column, keys: Column | None = None) -> Column:
+    """``map<folded key, variant>`` of a JSON object; null when two keys collide.
+
+    ``keys`` are the object's raw keys (``object_keys(text)``) when already
+    computed.  The collision test guards the fold, since a map cannot hold
+    the same key twice.
+    """
+    keys = object_keys(text) if keys is None else keys
     fields = F.variant_get(F.try_parse_json(text), "$", "map<string,variant>")
-    return F.transform_keys(fields, lambda k, _v: fold_key(k))
+    return F.when(~keys_collide(keys), F.transform_keys(fields, lambda k, _v: fold_key(k)))
 
 
-def _kind(v: Column) -> Column:
+def kind_of(v: Column) -> Column:
+    """The JSON type of a variant value: ``STRING``, ``BIGINT``, ``DOUBLE``, ``DECIMAL(p,s)``, ``VOID``, ..."""
     return F.schema_of_variant(v)
 
 
-def _text(v: Column) -> Column:
-    return F.trim(F.variant_get(v, "$", "string"))
+def text_of(v: Column, kind: Column) -> Column:
+    """A JSON string value with spaces trimmed; null for other types."""
+    return F.when(kind == "STRING", F.trim(F.variant_get(v, "$", "string")))
 
 
-def as_string(v: Column) -> Column:
+# The converters take the variant ``v`` with its ``kind`` and trimmed ``text``
+# (from ``kind_of`` and ``text_of``), projected once per column, so the type
+# of a value is inspected once however many rules test it.
+
+
+def as_string(v: Column, kind: Column) -> Column:
     """A JSON string, unchanged; any other JSON type gives null."""
-    return F.when(_kind(v) == "STRING", F.variant_get(v, "$", "string"))
+    return F.when(kind == "STRING", F.variant_get(v, "$", "string"))
 
 
-def as_bigint(v: Column) -> Column:
+def as_bigint(v: Column, kind: Column, text: Column) -> Column:
     """A JSON integer, or a string holding one (spaces trimmed)."""
-    return F.when(_kind(v).isin(*INTEGER_TYPES), F.variant_get(v, "$", "bigint")).when(
-        (_kind(v) == "STRING") & _text(v).rlike(INTEGER_TEXT), _text(v).try_cast("bigint")
+    return F.when(kind.isin(*INTEGER_TYPES), F.variant_get(v, "$", "bigint")).when(
+        text.rlike(INTEGER_TEXT), text.try_cast("bigint")
     )
 
 
-def as_double(v: Column) -> Column:
+def as_double(v: Column, kind: Column, text: Column) -> Column:
     """A JSON number, or a string holding one (spaces trimmed)."""
-    kind = _kind(v)
     numeric = kind.isin(*INTEGER_TYPES, "DOUBLE", "FLOAT") | kind.startswith("DECIMAL")
     return F.when(numeric, F.variant_get(v, "$", "double")).when(
-        (kind == "STRING") & _text(v).rlike(NUMBER_TEXT), _text(v).try_cast("double")
+        text.rlike(NUMBER_TEXT), text.try_cast("double")
     )
 
 
-def as_epoch_millis(v: Column) -> Column:
+def as_epoch_millis(v: Column, kind: Column, text: Column) -> Column:
     """``as_bigint``, or an ISO date (midnight UTC) or ISO timestamp with ``Z`` as epoch milliseconds."""
-    text = _text(v)
-    is_text = _kind(v) == "STRING"
     from_date = F.unix_date(text.try_cast("date")).cast("bigint") * F.lit(86400000)
     from_timestamp = F.unix_millis(text.try_cast("timestamp"))
     return F.coalesce(
-        as_bigint(v),
-        F.when(is_text & text.rlike(ISO_DATE_TEXT), from_date),
-        F.when(is_text & text.rlike(ISO_UTC_TIMESTAMP_TEXT), from_timestamp),
+        as_bigint(v, kind, text),
+        F.when(text.rlike(ISO_DATE_TEXT), from_date),
+        F.when(text.rlike(ISO_UTC_TIMESTAMP_TEXT), from_timestamp),
     )
 
 
-def as_date(v: Column) -> Column:
+def as_date(v: Column, kind: Column, text: Column) -> Column:
     """An ISO date string as a ``date``; anything else gives null."""
-    text = _text(v)
-    return F.when((_kind(v) == "STRING") & text.rlike(ISO_DATE_TEXT), text.try_cast("date"))
+    return F.when(text.rlike(ISO_DATE_TEXT), text.try_cast("date"))
 
 
-def present(v: Column) -> Column:
+def present(v: Column, kind: Column) -> Column:
     """The key occurs with a non-null JSON value."""
-    return v.isNotNull() & (_kind(v) != "VOID")
+    return v.isNotNull() & (kind != "VOID")

@@ -55,27 +55,45 @@ def classify(lines: DataFrame) -> DataFrame:
     )
 
 
-def _convert(field: T.StructField, entity: str, v) -> F.Column:
+def _convert(field: T.StructField, entity: str) -> F.Column:
+    """The typed value of one canonical column, from its projected value, kind and text."""
+    v, kind, text = F.col(f"{field.name}__v"), F.col(f"{field.name}__k"), F.col(f"{field.name}__t")
     if entity == "customer" and field.name in CUSTOMER_TIME_COLUMNS:
-        return J.as_epoch_millis(v)
+        return J.as_epoch_millis(v, kind, text)
     if isinstance(field.dataType, T.LongType):
-        return J.as_bigint(v)
+        return J.as_bigint(v, kind, text)
     if isinstance(field.dataType, T.DoubleType):
-        return J.as_double(v)
+        return J.as_double(v, kind, text)
     if isinstance(field.dataType, T.DateType):
-        return J.as_date(v)
-    return J.as_string(v)
+        return J.as_date(v, kind, text)
+    return J.as_string(v, kind)
+
+
+def _field_values(good: DataFrame, entity: str, keep: list[str]) -> DataFrame:
+    """Good lines with value, JSON kind and trimmed text of each canonical column."""
+    fields = good.select(*keep, J.folded_fields(F.col("text"), F.col("keys")).alias("__f"))
+    cols = []
+    for field in ENTITY_SCHEMAS[entity].fields:
+        cols.append(F.col("__f")[field.name].alias(f"{field.name}__v"))
+    with_values = fields.select(*keep, *cols)
+    kinds = [J.kind_of(F.col(f"{f.name}__v")).alias(f"{f.name}__k") for f in ENTITY_SCHEMAS[entity].fields]
+    with_kinds = with_values.select("*", *kinds)
+    texts = [
+        J.text_of(F.col(f"{f.name}__v"), F.col(f"{f.name}__k")).alias(f"{f.name}__t")
+        for f in ENTITY_SCHEMAS[entity].fields
+    ]
+    return with_kinds.select("*", *texts)
 
 
 def typed_rows(classified: DataFrame, entity: str) -> DataFrame:
     """Loaded lines of ``entity`` as typed rows keyed by ``file_path`` and ``line_no``."""
     schema = ENTITY_SCHEMAS[entity]
     good = classified.where((F.col("status") == "loaded") & (F.col("entity") == entity))
-    fields = good.select("file_path", "line_no", J.folded_fields(F.col("text")).alias("f"))
-    return fields.select(
+    values = _field_values(good, entity, ["file_path", "line_no"])
+    return values.select(
         "file_path",
         "line_no",
-        *[_convert(f, entity, F.col("f")[f.name]).cast(f.dataType).alias(f.name) for f in schema.fields],
+        *[_convert(f, entity).cast(f.dataType).alias(f.name) for f in schema.fields],
     )
 
 
@@ -93,15 +111,14 @@ def cast_failures(classified: DataFrame) -> DataFrame:
     parts = []
     for entity, schema in ENTITY_SCHEMAS.items():
         good = classified.where((F.col("status") == "loaded") & (F.col("entity") == entity))
-        f = good.select(J.folded_fields(F.col("text")).alias("f"))
+        values = _field_values(good, entity, [])
         aggs = []
         for field in schema.fields:
-            v = F.col("f")[field.name]
-            is_present = J.present(v)
-            failed = is_present & _convert(field, entity, v).isNull()
+            is_present = J.present(F.col(f"{field.name}__v"), F.col(f"{field.name}__k"))
+            failed = is_present & _convert(field, entity).isNull()
             aggs.append(F.sum(is_present.cast("long")).alias(f"{field.name}__present"))
             aggs.append(F.sum(failed.cast("long")).alias(f"{field.name}__failures"))
-        stats = f.agg(*aggs)
+        stats = values.agg(*aggs)
         rows = F.explode(
             F.array(
                 *[
@@ -151,5 +168,5 @@ def inferred_schema(classified: DataFrame) -> DataFrame:
     return fields.groupBy("entity", F.col("k").alias("column_name")).agg(
         F.schema_of_variant_agg("v").alias("inferred_type"),
         F.count(F.lit(1)).alias("lines"),
-        F.sum(J.present(F.col("v")).cast("long")).alias("non_null_lines"),
+        F.sum(J.present(F.col("v"), J.kind_of(F.col("v"))).cast("long")).alias("non_null_lines"),
     )
