@@ -44,15 +44,21 @@ def local_session(cores: int = 8, shuffle_partitions: int | None = None, app: st
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared checkpoint folder of the session, set to a new local one if absent."""
+    """The shared checkpoint folder of the session; a new local one only if none is set.
+
+    ``spark.checkpoint.dir`` names it; otherwise the context's checkpoint
+    directory is used.  When neither exists (a local run), a temporary folder
+    becomes the context's checkpoint directory.
+    """
+    sc = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        jdir = spark.sparkContext._jsc.sc().getCheckpointDir()
-        root = jdir.get() if jdir.isDefined() else None
+    current = sc._jsc.sc().getCheckpointDir()
+    if not root and current.isDefined():
+        root = current.get()
     if not root:
         root = tempfile.mkdtemp(prefix="sensorlake-checkpoints-")
-        spark.conf.set("spark.checkpoint.dir", root)
-    spark.sparkContext.setCheckpointDir(root)
+    if not current.isDefined():
+        sc.setCheckpointDir(root)
     return root.rstrip("/")
 
 
