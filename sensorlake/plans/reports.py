@@ -408,11 +408,16 @@ def approx_time_join_size(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _one_row(*parts: DataFrame) -> DataFrame:
-    """Put several one-row aggregates side by side, joined on a constant key."""
-    out = parts[0].withColumn("__one", F.lit(1))
+    """Put several one-row aggregates with distinct columns side by side.
+
+    The rows are stacked (each filling only its own columns) and folded with
+    one aggregate, so no join, and no cross join, is needed.
+    """
+    stacked = parts[0]
     for p in parts[1:]:
-        out = out.join(p.withColumn("__one", F.lit(1)), "__one", "inner")
-    return out.drop("__one")
+        stacked = stacked.unionByName(p, allowMissingColumns=True)
+    cols = [c for p in parts for c in p.columns]
+    return stacked.agg(*[F.max(c).alias(c) for c in cols])
 
 
 def same_owner_sensor_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
