@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sensorlake.plans import zones as Z
-from sensorlake.plans.lake import Lake, LakeStopped
+from sensorlake.plans.lake import AUDIT_SCHEMA, Lake, LakeStopped
 from sensorlake.schemas import LANDING_TABLES, TABLE_SCHEMAS, ZONE_TABLES
 from sensorlake.session import scratch_dir
 from sensorlake.sources.catalog import register_lake
@@ -132,19 +132,17 @@ def lake_resume_after_stop(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def zone_row_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Stage row counts of the two landing-to-trusted jobs, as a table.
+    """Stage row counts of the two landing-to-trusted jobs, stored as a table.
 
-    The counts are observed while the jobs write their zones and appended to
-    the lake's audit table; this returns that table for the run.
+    The two jobs run through stored zones; the counts are then taken exactly
+    from their inputs and committed zones and stored as the lake's audit
+    table, which is returned.
     """
     store = ZoneStore(spark, scratch_dir(spark, "lake"))
     lake = Lake(store, read_landing(spark, tables_dir))
-    run_id = lake.run(zones=("customer_trusted", "accelerometer_trusted"))
-    return (
-        lake.audit()
-        .where(F.col("run_id") == run_id)
-        .select("job", "stage", F.col("row_count").cast("bigint").alias("row_count"))
-    )
+    lake.run(zones=("customer_trusted", "accelerometer_trusted"))
+    store.write("zone_row_audit", lake.audit_counts())
+    return store.read("zone_row_audit", AUDIT_SCHEMA)
 
 
 def catalog_zone_tables(spark: SparkSession, tables_dir: str) -> DataFrame:

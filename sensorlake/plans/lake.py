@@ -3,8 +3,10 @@
 Each job reads its inputs (landing tables or the zones written before it),
 declares its plan with ``sensorlake.plans.zones`` and writes its zone in a
 single Spark action.  Row counts of the stages are observed during that
-write and appended to an audit table, so an audited run still scans each
-input once.
+write and kept in the zone's commit record as run telemetry at no extra
+scan.  Observed counts taken before a shuffle can count a row twice when a
+stage is re-run after a lost executor, so the audit table is computed
+exactly from the inputs and the committed zones (``audit_counts``).
 
 Writes go through :class:`~sensorlake.sources.zones.ZoneStore`: a zone is
 replaced only after its new version is complete.  A run has an id; rerunning
@@ -28,7 +30,6 @@ from sensorlake.sources.zones import ZoneStore
 
 AUDIT_SCHEMA = T.StructType(
     [
-        T.StructField("run_id", T.StringType()),
         T.StructField("job", T.StringType()),
         T.StructField("stage", T.StringType()),
         T.StructField("row_count", T.LongType()),
@@ -96,19 +97,47 @@ class Lake:
         if before_commit is not None:
             before_commit(name)
         self.store.publish(name, version, {"run_id": run_id, "inputs": upstream, "counts": observed})
-        if observed:
-            self._append_audit(run_id, name, observed)
         return observed
 
-    def _append_audit(self, run_id: str, job: str, observed: dict[str, int]) -> None:
-        rows = [(run_id, job, stage, int(n)) for stage, n in observed.items()]
-        self.spark.createDataFrame(rows, AUDIT_SCHEMA).coalesce(1).write.mode("append").json(
-            f"{self.store.root}/_audit"
-        )
+    def audit_counts(self) -> DataFrame:
+        """Exact stage counts of the two landing-to-trusted jobs over the committed zones.
 
-    def audit(self) -> DataFrame:
-        """All audited stage counts of all runs of this lake."""
-        return self.spark.read.schema(AUDIT_SCHEMA).json(f"{self.store.root}/_audit")
+        ``(job, stage, row_count)``: raw, consenting and deduplicated customer
+        rows; distinct normalised trusted emails (null counted once); readings
+        before and after the owner check.  One Spark job of small aggregates;
+        counts of Parquet landing tables come from file metadata.
+        """
+        customers = self.table("customer_landing")
+        trusted = self.table("customer_trusted")
+        parts = [
+            ("customer_trusted", "raw", customers.agg(F.count(F.lit(1)).alias("n"))),
+            (
+                "customer_trusted",
+                "filtered",
+                Z.consenting_customers(customers).agg(F.count(F.lit(1)).alias("n")),
+            ),
+            ("customer_trusted", "deduplicated", trusted.agg(F.count(F.lit(1)).alias("n"))),
+            (
+                "accelerometer_trusted",
+                "customer_emails",
+                Z.trusted_email_keys(trusted).agg(F.count(F.lit(1)).alias("n")),
+            ),
+            (
+                "accelerometer_trusted",
+                "before_join",
+                self.table("accelerometer_landing").agg(F.count(F.lit(1)).alias("n")),
+            ),
+            (
+                "accelerometer_trusted",
+                "after_join",
+                self.table("accelerometer_trusted").agg(F.count(F.lit(1)).alias("n")),
+            ),
+        ]
+        out = None
+        for job, stage, df in parts:
+            row = df.select(F.lit(job).alias("job"), F.lit(stage).alias("stage"), F.col("n").alias("row_count"))
+            out = row if out is None else out.unionByName(row)
+        return out
 
     def run(
         self,

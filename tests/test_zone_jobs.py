@@ -43,3 +43,38 @@ def test_landing_preview_shape(spark, small_dir):
         by_table.setdefault(r.table_name, []).append(r.preview_rank)
     assert sorted(by_table) == ["accelerometer_landing", "customer_landing", "step_trainer_landing"]
     assert all(sorted(v) == [1, 2, 3, 4, 5] for v in by_table.values())
+
+
+def test_observed_counts_agree_with_exact_audit(spark, small_dir):
+    from sensorlake.plans.lake import Lake
+    from sensorlake.session import scratch_dir
+    from sensorlake.sources.tables import read_landing
+    from sensorlake.sources.zones import ZoneStore
+
+    lake = Lake(ZoneStore(spark, scratch_dir(spark, "test-audit")), read_landing(spark, small_dir))
+    lake.run(zones=("customer_trusted", "accelerometer_trusted"))
+    exact = {(r.job, r.stage): r.row_count for r in lake.audit_counts().collect()}
+    for job in ("customer_trusted", "accelerometer_trusted"):
+        observed = lake.store.current(job).info["counts"]
+        for stage, n in observed.items():
+            assert exact[(job, stage)] == n, (job, stage)
+
+
+def test_failed_write_keeps_previous_zone(spark, small_dir):
+    from pyspark.sql import functions as F
+
+    from sensorlake.session import scratch_dir
+    from sensorlake.sources.zones import ZoneStore
+
+    store = ZoneStore(spark, scratch_dir(spark, "test-failed-write"))
+    first = spark.range(5).select(F.col("id").cast("string").alias("user"))
+    store.write("accelerometer_trusted", first.selectExpr("user", "1L AS timestamp", "0.0 AS x", "0.0 AS y", "0.0 AS z"))
+    # a write that fails inside its tasks: the division by zero raises under ANSI mode
+    broken = spark.range(5).selectExpr("CAST(id AS STRING) AS user", "CAST(1 / (id - id) AS BIGINT) AS timestamp",
+                                       "0.0 AS x", "0.0 AS y", "0.0 AS z")
+    try:
+        store.write("accelerometer_trusted", broken)
+    except Exception:
+        pass
+    assert store.read("accelerometer_trusted").count() == 5
+    assert len(store.commits("accelerometer_trusted")) == 1
