@@ -27,8 +27,8 @@ def hot_join_keys(
     share: float = 0.001,
     pairs_per_task: int = 2_000_000,
     max_tracked: int = 10_000,
-) -> DataFrame:
-    """``(key, salts)`` for keys heavy on either side; ``salts > 1`` only.
+) -> DataFrame | None:
+    """``(key, salts)`` for keys heavy on either side; ``salts > 1`` only, None if there are none.
 
     ``left_keys`` and ``right_keys`` are one-column tables of the join key
     (``bigint``); ``left`` is the side that is split, ``right`` the side that
@@ -63,4 +63,4 @@ def hot_join_keys(
         salts = min(m, int(math.ceil(m * n / pairs_per_task)))
         if salts > 1:
             hot.append((key, salts))
-    return spark.createDataFrame(hot, HOT_SCHEMA)
+    return spark.createDataFrame(hot, HOT_SCHEMA) if hot else None

@@ -104,7 +104,7 @@ def curated_readings(accelerometer_trusted_df: DataFrame, customer_curated_df: D
     return semi_join(readings, readings["user"], emails)
 
 
-def busy_instants(accelerometer: DataFrame, step_trainer: DataFrame, share: float = 0.001) -> DataFrame:
+def busy_instants(accelerometer: DataFrame, step_trainer: DataFrame, share: float = 0.001) -> DataFrame | None:
     """Reading instants heavy enough to split in the time join, with their salt counts.
 
     Sketches the times of the two reading tables in one pass; see
