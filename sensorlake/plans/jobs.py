@@ -38,7 +38,7 @@ class ZoneFrames(dict):
             raise KeyError(name)
         busy = Z.busy_instants(self["accelerometer_landing"], self["step_trainer_landing"])
         df = Z.machine_learning_curated(
-            self["step_trainer_trusted"], self["accelerometer_trusted"], self["customer_curated"], hot_times=busy
+            self["step_trainer_trusted"], self["accelerometer_landing"], self["customer_curated"], hot_times=busy
         )
         self[name] = df
         return df
@@ -55,7 +55,10 @@ def zone_frames(spark: SparkSession, tables_dir: str, customers: DataFrame | Non
         t["customer_landing"] = customers
     t["customer_trusted"] = Z.customer_trusted(t["customer_landing"])
     t["accelerometer_trusted"] = Z.accelerometer_trusted(t["accelerometer_landing"], t["customer_trusted"])
-    t["customer_curated"] = Z.customer_curated(t["customer_trusted"], t["accelerometer_trusted"])
+    # Curated emails are trusted emails, so the landing readings give the same
+    # curated rows and training pairs as the trusted ones, with a shorter
+    # chain of dependent stages.
+    t["customer_curated"] = Z.customer_curated(t["customer_trusted"], t["accelerometer_landing"])
     t["step_trainer_trusted"] = Z.step_trainer_trusted(t["step_trainer_landing"], t["customer_curated"])
     return t
 

@@ -212,7 +212,7 @@ def readings_before_consent(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per curated customer: trusted readings, and those taken before the consent time."""
     t = zone_frames(spark, tables_dir)
     cc = t["customer_curated"].select("email", F.col("sharewithresearchasofdate").alias("consent_time"))
-    at = t["accelerometer_trusted"]
+    at = _curated_owner_readings(t)
     j = at.join(cc, at["user"] == cc["email"], "inner")
     per = j.groupBy("email").agg(
         _rows().alias("readings"),
@@ -342,9 +342,18 @@ def consent_funnel(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _union(parts)
 
 
+def _curated_owner_readings(t: dict[str, DataFrame]) -> DataFrame:
+    """Readings of curated customers, owner normalised.
+
+    Curated emails are trusted emails, so filtering the landing readings by
+    them gives exactly the trusted readings of curated customers.
+    """
+    return Z.curated_readings(t["accelerometer_landing"], t["customer_curated"])
+
+
 def _fanout_inputs(t: dict[str, DataFrame]) -> tuple[DataFrame, DataFrame]:
     """Curated readings A and trusted step rows S, as the training table joins them."""
-    a = Z.curated_readings(t["accelerometer_trusted"], t["customer_curated"])
+    a = _curated_owner_readings(t)
     s = t["step_trainer_trusted"]
     return a, s
 
@@ -449,7 +458,7 @@ def curated_customer_coverage(spark: SparkSession, tables_dir: str) -> DataFrame
     """Per curated customer: trusted readings, trusted step rows, training rows and same-owner rows."""
     t = zone_frames(spark, tables_dir)
     cc = t["customer_curated"].select("email", norm("serialnumber").alias("serialnumber"))
-    accel = t["accelerometer_trusted"].groupBy(F.col("user").alias("email")).agg(_rows().alias("accel_rows"))
+    accel = _curated_owner_readings(t).groupBy(F.col("user").alias("email")).agg(_rows().alias("accel_rows"))
     steps = (
         t["step_trainer_trusted"]
         .where(F.col("serialnumber").isNotNull())

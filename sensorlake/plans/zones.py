@@ -75,9 +75,14 @@ def customer_curated(customer_trusted_df: DataFrame, accelerometer_trusted_df: D
     The consent check is repeated so the job stays right when run alone on a
     stale trusted zone.  The reading owners are deduplicated map-side before
     the semi join, so the fact table contributes one row per owner.
+
+    Every email kept here is itself a trusted email, so passing the landing
+    readings instead of the trusted ones gives the same rows; it lets Spark
+    reduce the readings to their owners without waiting for the customer
+    dedup.
     """
     customers = consenting_customers(customer_trusted_df.withColumn("email", norm("email")))
-    owners = accelerometer_trusted_df.select(F.col("user").alias("owner"))
+    owners = accelerometer_trusted_df.select(norm("user").alias("owner"))
     with_readings = semi_join(customers, customers["email"], owners)
     return keep_survivor(with_readings, ["email"], survivor_order())
 
@@ -126,6 +131,9 @@ def machine_learning_curated(
 ) -> DataFrame:
     """Pair every step reading with every curated accelerometer reading of equal time.
 
+    Curated emails are trusted emails, so landing readings may be passed in
+    place of ``accelerometer_trusted_df`` with the same result.
+
     Time alone decides: one customer's device pairs with other customers'
     readings taken at the same millisecond, and m and n rows at one instant
     give m x n rows.  The join runs on the ``bigint`` times (null never
