@@ -28,12 +28,6 @@ def distinct_rows(df: DataFrame) -> DataFrame:
     return df.distinct()
 
 
-def distinct_values(df: DataFrame, column: str | Column, alias: str = "key") -> DataFrame:
-    """Distinct values of one column or expression as a one-column table."""
-    c = F.col(column) if isinstance(column, str) else column
-    return df.select(c.alias(alias)).distinct()
-
-
 def count_copies(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Each distinct row with the number of times it occurs (``copies``)."""
     return df.groupBy(*columns).agg(F.count(F.lit(1)).alias("copies"))

@@ -23,7 +23,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from sensorlake.operators.audit import StageCounts
+from sensorlake.functions.keys import norm
+from sensorlake.operators.audit import StageCounts, distinct_count_with_null
 from sensorlake.plans import zones as Z
 from sensorlake.schemas import ZONE_TABLES
 from sensorlake.sources.zones import ZoneStore
@@ -120,7 +121,7 @@ class Lake:
             (
                 "accelerometer_trusted",
                 "customer_emails",
-                Z.trusted_email_keys(trusted).agg(F.count(F.lit(1)).alias("n")),
+                distinct_count_with_null(trusted, norm("email")),
             ),
             (
                 "accelerometer_trusted",

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sensorlake.functions.keys import consents, norm, survivor_order
-from sensorlake.operators.dedup import keep_survivor
+from sensorlake.operators.dedup import count_copies, distinct_rows, keep_survivor
 from sensorlake.operators.joins import anti_join
 from sensorlake.operators.sketches import approx_distinct_count, approx_quantiles, heavy_hitters
 from sensorlake.plans import zones as Z
@@ -83,7 +83,7 @@ def reading_user_count(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def accelerometer_distinct_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Landing readings with exact duplicate rows removed (null equals null)."""
-    return read_table(spark, tables_dir, "accelerometer_landing").distinct()
+    return distinct_rows(read_table(spark, tables_dir, "accelerometer_landing"))
 
 
 def duplicate_reading_report(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -91,8 +91,7 @@ def duplicate_reading_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     a = read_table(spark, tables_dir, "accelerometer_landing")
     s = read_table(spark, tables_dir, "step_trainer_landing")
     acc = (
-        a.groupBy("user", "timestamp", "x", "y", "z")
-        .agg(_rows().alias("copies"))
+        count_copies(a, ["user", "timestamp", "x", "y", "z"])
         .where(F.col("copies") >= 2)
         .select(
             F.lit("accelerometer_landing").alias("table_name"),
@@ -102,8 +101,7 @@ def duplicate_reading_report(spark: SparkSession, tables_dir: str) -> DataFrame:
         )
     )
     step = (
-        s.groupBy("sensorreadingtime", "serialnumber", "distancefromobject")
-        .agg(_rows().alias("copies"))
+        count_copies(s, ["sensorreadingtime", "serialnumber", "distancefromobject"])
         .where(F.col("copies") >= 2)
         .select(
             F.lit("step_trainer_landing").alias("table_name"),

@@ -19,11 +19,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sensorlake.functions.keys import consents, norm, survivor_order
+from sensorlake.functions.keys import norm, survivor_order
 from sensorlake.operators.dedup import keep_survivor
 from sensorlake.operators.joins import salted_equi_join, semi_join
 from sensorlake.operators.skew import hot_join_keys
-from sensorlake.operators.projections import fold_column_names, require_columns
+from sensorlake.operators.projections import fold_column_names, prefix_columns, require_columns
 from sensorlake.schemas import (
     ACCELEROMETER_COLUMNS,
     CUSTOMER_COLUMNS,
@@ -152,15 +152,11 @@ def machine_learning_curated(
     readings = (
         curated_readings(accelerometer_trusted_df, customer_curated_df)
         .where(F.col("timestamp").isNotNull())
-        .select(
-            F.col("timestamp").alias("__a_t"),
-            F.col("user").alias("join_email"),
-            "timestamp",
-            F.col("x").alias("accel_x"),
-            F.col("y").alias("accel_y"),
-            F.col("z").alias("accel_z"),
-        )
+        .select(F.col("timestamp").alias("__a_t"), F.col("user").alias("join_email"), "timestamp", "x", "y", "z")
     )
+    # The measurement columns get their prefix before the join, so no name can
+    # clash with a step-trainer column.
+    readings = prefix_columns(readings, "accel_", keep=("__a_t", "join_email", "timestamp"))
     if same_owner:
         # The owner's device joins the key: each reading meets only the step
         # rows of its owner's serial at that time, so the output is bounded
