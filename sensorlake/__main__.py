@@ -12,10 +12,10 @@ import sys
 
 from pyspark.sql import DataFrame
 
-from sensorlake.plans import incremental, ingest, jobs, models, reports
+from sensorlake.plans import incremental, ingest, jobs, models, reports, sessions
 from sensorlake.streaming import jobs as streams
 
-MODULES = (jobs, reports, incremental, ingest, models, streams)
+MODULES = (jobs, reports, incremental, ingest, models, sessions, streams)
 
 
 def job_table() -> dict:
