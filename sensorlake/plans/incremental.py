@@ -5,9 +5,10 @@ curated.  Instead of rebuilding the lake over all deliveries, each zone is
 refreshed from its stored version and the change of the zone it depends on:
 
 * ``customer_trusted``: survivors of (stored rows of the touched serials +
-  consenting delivered rows); untouched serials keep their row.  The survivor
-  order is total, so the survivor of a union is the survivor of the
-  survivors, and applying a delivery twice changes nothing.
+  consenting delivered rows) replace the touched serials' rows; untouched
+  serials keep their row.  The survivor order is total, so the survivor of a
+  union is the survivor of the survivors, and applying a delivery twice
+  changes nothing.
 * ``accelerometer_trusted``: drop readings of emails that left the trusted
   set, add landing readings of emails that joined it.
 * ``customer_curated``: recompute only emails whose trusted rows changed.
@@ -17,9 +18,12 @@ refreshed from its stored version and the change of the zone it depends on:
   pairs of added readings with all step rows and of kept readings with added
   step rows.  Every new pair is formed exactly once.
 
-Each refreshed zone is committed as a new version that records the version
-it replaced, so readers keep the old version until the switch, and a refresh
-that stopped part-way resumes with the same before/after states.
+Each zone is updated in place of a rewrite: the refresh writes a segment of
+added rows and tombstones of removed keys, and commits a version that lists
+them with the previous parts (see :meth:`ZoneStore.update`).  Readers keep
+the old version until that commit; the commit records the version it
+replaced, so a refresh that stopped part-way resumes with the same
+before/after states.
 """
 
 from __future__ import annotations
@@ -50,78 +54,89 @@ def _minus(a: DataFrame, b: DataFrame) -> DataFrame:
     return a.subtract(b)
 
 
-def merge_customer_trusted(stored: DataFrame, delivery: DataFrame) -> DataFrame:
-    """The trusted customer zone after merging ``delivery`` into ``stored``."""
+# Each refresh returns the rows to add and the keys to remove,
+# ``(added, [(column, keys, null_safe), ...])``, for ZoneStore.update.
+Change = tuple[DataFrame | None, list[tuple[str, DataFrame, bool]]]
+
+
+def customer_trusted_change(stored: DataFrame, delivery: DataFrame) -> Change:
+    """Survivors of the serials the delivery touches replace those serials' stored rows."""
     incoming = Z.consenting_customers(delivery)
     touched = incoming.select(F.col("serialnumber").alias("__s")).distinct()
     hit = stored.join(touched, stored["serialnumber"].eqNullSafe(touched["__s"]), "left_semi")
+    merged = keep_survivor(hit.unionByName(incoming), ["serialnumber"], survivor_order()).select(*CUSTOMER_COLUMNS)
+    return merged, [("serialnumber", touched, True)]
+
+
+def merge_customer_trusted(stored: DataFrame, delivery: DataFrame) -> DataFrame:
+    """The trusted customer zone after merging ``delivery`` into ``stored``, as one table."""
+    added, [(_, touched, _)] = customer_trusted_change(stored, delivery)
     kept = stored.join(touched, stored["serialnumber"].eqNullSafe(touched["__s"]), "left_anti")
-    merged = keep_survivor(hit.unionByName(incoming), ["serialnumber"], survivor_order())
-    return kept.unionByName(merged).select(*CUSTOMER_COLUMNS)
+    return kept.select(*CUSTOMER_COLUMNS).unionByName(added)
 
 
-def refresh_accelerometer_trusted(
-    stored: DataFrame, landing: DataFrame, trusted_before: DataFrame, trusted_after: DataFrame
-) -> DataFrame:
+def accelerometer_trusted_change(landing: DataFrame, trusted_before: DataFrame, trusted_after: DataFrame) -> Change:
+    """Readings of emails that joined the trusted set come in; those of emails that left go."""
     before = _keys(trusted_before, norm("email"))
     after = _keys(trusted_after, norm("email"))
     removed, added = _minus(before, after), _minus(after, before)
-    kept = anti_join(stored, F.col("user"), removed)
-    new = Z.accelerometer_trusted_by_keys(landing, added)
-    return kept.unionByName(new)
+    return Z.accelerometer_trusted_by_keys(landing, added), [("user", removed, False)]
 
 
-def refresh_customer_curated(
-    stored: DataFrame, trusted_before: DataFrame, trusted_after: DataFrame, accel_after: DataFrame
-) -> DataFrame:
+def customer_curated_change(trusted_before: DataFrame, trusted_after: DataFrame, accel_after: DataFrame) -> Change:
+    """Emails whose trusted rows changed are recomputed."""
     b = trusted_before.select(*CUSTOMER_COLUMNS)
     a = trusted_after.select(*CUSTOMER_COLUMNS)
     changed = b.exceptAll(a).unionByName(a.exceptAll(b))
     touched = changed.select(norm("email").alias("__e")).distinct()
-    kept = stored.join(touched, stored["email"].eqNullSafe(touched["__e"]), "left_anti")
     candidates = a.join(touched, norm(a["email"]).eqNullSafe(touched["__e"]), "left_semi")
     readers = semi_join(accel_after.select("user"), F.col("user"), touched.where(F.col("__e").isNotNull()))
-    return kept.unionByName(Z.customer_curated(candidates, readers))
+    return Z.customer_curated(candidates, readers), [("email", touched, True)]
 
 
-def refresh_step_trainer_trusted(
-    stored: DataFrame, landing: DataFrame, curated_before: DataFrame, curated_after: DataFrame
-) -> DataFrame:
+def step_trainer_trusted_change(landing: DataFrame, curated_before: DataFrame, curated_after: DataFrame) -> Change:
+    """Step rows of serials that joined the curated set come in; those of serials that left go."""
     before = _keys(curated_before, norm("serialnumber"))
     after = _keys(curated_after, norm("serialnumber"))
     removed, added = _minus(before, after), _minus(after, before)
-    kept = anti_join(stored, F.col("serialnumber"), removed)
     steps = landing.select("sensorreadingtime", norm("serialnumber").alias("serialnumber"), "distancefromobject")
-    return kept.unionByName(semi_join(steps, steps["serialnumber"], added))
+    return semi_join(steps, steps["serialnumber"], added), [("serialnumber", removed, False)]
 
 
-def refresh_machine_learning_curated(
-    stored: DataFrame,
+def machine_learning_curated_change(
     accel_after: DataFrame,
-    steps_before: DataFrame,
     steps_after: DataFrame,
     curated_before: DataFrame,
     curated_after: DataFrame,
     hot_times: DataFrame | None = None,
-) -> DataFrame:
+) -> Change:
+    """Pairs of removed owners or devices go; new pairs are formed exactly once.
+
+    New readings pair with all step rows; kept readings pair with new step
+    rows.  Pairs of kept readings with kept step rows are already stored.
+    """
     e_before, e_after = _keys(curated_before, norm("email")), _keys(curated_after, norm("email"))
     s_before, s_after = _keys(curated_before, norm("serialnumber")), _keys(curated_after, norm("serialnumber"))
     e_removed, e_added = _minus(e_before, e_after), _minus(e_after, e_before)
     s_removed, s_added = _minus(s_before, s_after), _minus(s_after, s_before)
-    kept = anti_join(anti_join(stored, F.col("join_email"), e_removed), F.col("serialnumber"), s_removed)
     readings_added = semi_join(accel_after, norm(accel_after["user"]), e_added)
     readings_kept = anti_join(accel_after, norm(accel_after["user"]), e_added)
     steps_added = semi_join(steps_after, norm(steps_after["serialnumber"]), s_added)
     new_readings_pairs = Z.machine_learning_curated(steps_after, readings_added, curated_after, hot_times=hot_times)
     new_steps_pairs = Z.machine_learning_curated(steps_added, readings_kept, curated_after, hot_times=hot_times)
-    return kept.unionByName(new_readings_pairs).unionByName(new_steps_pairs)
+    return new_readings_pairs.unionByName(new_steps_pairs), [
+        ("join_email", e_removed, False),
+        ("serialnumber", s_removed, False),
+    ]
 
 
 def refresh_lake(lake: Lake, delivery: DataFrame, run_id: str | None = None, upto: str = ZONE_TABLES[-1]) -> str:
     """Refresh the stored zones in dependency order, up to and including ``upto``.
 
-    Rerunning with the same ``run_id`` after a stop skips the zones already
-    refreshed by that run and reuses the before-states they recorded.
+    Each zone is updated in place (a segment of added rows and tombstones of
+    removed keys), not rewritten.  Rerunning with the same ``run_id`` after
+    a stop skips the zones already refreshed by that run and reuses the
+    before-states they recorded.
     """
     run_id = run_id or uuid.uuid4().hex
     store = lake.store
@@ -130,35 +145,33 @@ def refresh_lake(lake: Lake, delivery: DataFrame, run_id: str | None = None, upt
         c = store.current(name)
         if c.info.get("refresh_run") != run_id:
             raise RuntimeError(f"{name} was not refreshed by run {run_id}")
-        return store.read_version(name, c.info["replaced"]), store.read_version(name, c.version)
+        return store.read_commit(name, store.commit_at(name, c.info["replaced_seq"])), store.read_commit(name, c)
 
     for name in ZONE_TABLES[: ZONE_TABLES.index(upto) + 1]:
         current = store.current(name)
         if current.info.get("refresh_run") == run_id:
             continue
-        stored = store.read_version(name, current.version)
+        stored = store.read_commit(name, current)
         if name == "customer_trusted":
-            new = merge_customer_trusted(stored, delivery)
+            change = customer_trusted_change(stored, delivery)
         elif name == "accelerometer_trusted":
             before, after = states("customer_trusted")
-            new = refresh_accelerometer_trusted(stored, lake.landing["accelerometer_landing"], before, after)
+            change = accelerometer_trusted_change(lake.landing["accelerometer_landing"], before, after)
         elif name == "customer_curated":
             before, after = states("customer_trusted")
             _, accel_after = states("accelerometer_trusted")
-            new = refresh_customer_curated(stored, before, after, accel_after)
+            change = customer_curated_change(before, after, accel_after)
         elif name == "step_trainer_trusted":
             before, after = states("customer_curated")
-            new = refresh_step_trainer_trusted(stored, lake.landing["step_trainer_landing"], before, after)
+            change = step_trainer_trusted_change(lake.landing["step_trainer_landing"], before, after)
         else:
             _, accel_after = states("accelerometer_trusted")
-            steps_before, steps_after = states("step_trainer_trusted")
+            _, steps_after = states("step_trainer_trusted")
             curated_before, curated_after = states("customer_curated")
             busy = Z.busy_instants(lake.landing["accelerometer_landing"], lake.landing["step_trainer_landing"])
-            new = refresh_machine_learning_curated(
-                stored, accel_after, steps_before, steps_after, curated_before, curated_after, busy
-            )
-        version = store.stage(name, new)
-        store.publish(name, version, {"refresh_run": run_id, "replaced": current.version})
+            change = machine_learning_curated_change(accel_after, steps_after, curated_before, curated_after, busy)
+        added, removed = change
+        store.update(name, added, removed, {"refresh_run": run_id})
     return run_id
 
 

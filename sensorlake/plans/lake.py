@@ -90,7 +90,7 @@ class Lake:
     def run_job(self, name: str, run_id: str, before_commit: Callable[[str], None] | None = None) -> dict[str, int]:
         """Run one zone job: plan over stored inputs, write, then switch the zone."""
         inputs = {n: self.table(n) for n in ZONE_INPUTS[name]}
-        upstream = {n: self.store.current(n).version for n in ZONE_INPUTS[name] if n not in self.landing}
+        upstream = {n: self.store.current(n).seq for n in ZONE_INPUTS[name] if n not in self.landing}
         counts = StageCounts()
         df = plan_zone(name, inputs, counts)
         version = self.store.stage(name, df)

@@ -63,6 +63,7 @@ def register_lake(
         names[n] = qualified
     for n in ZONE_TABLES:
         qualified = f"spark_catalog.{database}.{n}"
+        store.compact(n)
         declare_table(spark, qualified, n, store.current_path(n), store.fmt)
         names[n] = qualified
     return names

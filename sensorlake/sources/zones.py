@@ -13,6 +13,14 @@ Creating a new file is atomic on every Hadoop file system, including object
 stores, so no rename or delete is needed.  Old versions are left in place for
 readers that are still on them; removing them is a retention decision for
 the operator of the lake.
+
+A zone can also be updated without rewriting it (``update``): the new commit
+lists the segments of the previous one plus a segment of added rows, and
+tombstones of removed keys.  A tombstone removes matching rows from the
+segments committed before it, not from later ones, so a key removed and
+added again in one update keeps its new rows.  Readers apply the tombstones
+with anti joins.  When the parts of a zone exceed ``max_parts``, the next
+update writes the merged rows as one segment instead (compaction).
 """
 
 from __future__ import annotations
@@ -23,6 +31,7 @@ import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from sensorlake.schemas import TABLE_SCHEMAS
@@ -40,8 +49,11 @@ class Commit:
 class ZoneStore:
     """Zones of one lake under ``root`` (any Hadoop-compatible URI)."""
 
-    def __init__(self, spark: SparkSession, root: str, fmt: str = "json"):
+    def __init__(
+        self, spark: SparkSession, root: str, fmt: str = "json", schemas: dict[str, T.StructType] | None = None
+    ):
         self.spark = spark
+        self._schemas = dict(TABLE_SCHEMAS, **(schemas or {}))
         self.root = root.rstrip("/")
         self.fmt = fmt
         jvm = spark.sparkContext._jvm
@@ -83,11 +95,21 @@ class ZoneStore:
         return self.current(name) is not None
 
     def current_path(self, name: str) -> str:
+        """The folder of a zone's current version, which must be a single segment."""
         c = self.current(name)
         if c is None:
             raise FileNotFoundError(f"zone {name!r} has no committed version under {self.root}")
+        if len(self._segments(c)) != 1 or c.info.get("tombstones"):
+            raise ValueError(f"zone {name!r} is made of several parts; compact it first")
         return f"{self.zone_dir(name)}/{c.version}"
 
+    def compact(self, name: str) -> Commit:
+        """Rewrite a zone made of several parts as one segment (a no-op otherwise)."""
+        c = self.current(name)
+        if len(self._segments(c)) == 1 and not c.info.get("tombstones"):
+            return c
+        return self.write(name, self.read_commit(name, c), {"replaced_seq": c.seq, "compacted": True})
+
     def _commit(self, name: str, version: str, info: dict) -> Commit:
         prev = self.current(name)
         seq = (prev.seq + 1) if prev else 1
@@ -103,9 +125,13 @@ class ZoneStore:
         return Commit(seq, version, payload)
 
     # -- data ------------------------------------------------------------
+    @staticmethod
+    def _new_name(prefix: str) -> str:
+        return f"{prefix}-{int(time.time() * 1000):013d}-{uuid.uuid4().hex[:8]}"
+
     def write(self, name: str, df: DataFrame, info: dict | None = None, partition_by: list[str] | None = None) -> Commit:
         """Write ``df`` as a new version of zone ``name`` and switch to it."""
-        version = f"v-{int(time.time() * 1000):013d}-{uuid.uuid4().hex[:8]}"
+        version = self._new_name("v")
         path = f"{self.zone_dir(name)}/{version}"
         writer = df.write.mode("errorifexists").format(self.fmt)
         if partition_by:
@@ -113,6 +139,69 @@ class ZoneStore:
         writer.save(path)
         return self._commit(name, version, info or {})
 
+    def update(
+        self,
+        name: str,
+        added: DataFrame | None,
+        removed: list[tuple[str, DataFrame, bool]],
+        info: dict | None = None,
+        max_parts: int = 24,
+    ) -> Commit:
+        """Add rows and remove keys without rewriting the zone; switch when all is written.
+
+        ``removed`` holds ``(column, one-column key table, null_safe)``: rows
+        whose ``column`` equals a key (null equal to null when ``null_safe``)
+        leave the zone.
+        """
+        prev = self.current(name)
+        if prev is None:
+            raise FileNotFoundError(f"zone {name!r} has no version to update")
+        seq = prev.seq + 1
+        segments = list(self._segments(prev))
+        tombstones = list(prev.info.get("tombstones", []))
+        if len(segments) + len(tombstones) + 1 + len(removed) > max_parts:
+            merged = self.read_commit(name, prev)
+            for column, keys, null_safe in removed:
+                merged = _drop_keys(merged, column, keys, null_safe)
+            if added is not None:
+                merged = merged.unionByName(added.select(*merged.columns))
+            return self.write(name, merged, dict(info or {}, replaced_seq=prev.seq, compacted=True))
+        for column, keys, null_safe in removed:
+            tpath = self._new_name("t")
+            keys.select(F.col(keys.columns[0]).alias("__k")).distinct().write.mode("errorifexists").parquet(
+                f"{self.zone_dir(name)}/{tpath}"
+            )
+            tombstones.append({"path": tpath, "seq": seq, "column": column, "null_safe": null_safe})
+        version = prev.version
+        if added is not None:
+            version = self._new_name("v")
+            added.write.mode("errorifexists").format(self.fmt).save(f"{self.zone_dir(name)}/{version}")
+            segments.append({"path": version, "seq": seq})
+        payload = dict(info or {}, segments=segments, tombstones=tombstones, replaced_seq=prev.seq)
+        return self._commit(name, version, payload)
+
+    def _segments(self, commit: Commit) -> list[dict]:
+        return commit.info.get("segments") or [{"path": commit.version, "seq": commit.seq}]
+
+    def commit_at(self, name: str, seq: int) -> Commit:
+        for c in self.commits(name):
+            if c.seq == seq:
+                return c
+        raise KeyError(f"zone {name!r} has no commit {seq}")
+
+    def read_commit(self, name: str, commit: Commit, schema: T.StructType | None = None) -> DataFrame:
+        """The rows of a zone as of ``commit``: its segments less their later tombstones."""
+        schema = schema or self.schema(name)
+        out = None
+        for seg in self._segments(commit):
+            df = self.spark.read.schema(schema).format(self.fmt).load(f"{self.zone_dir(name)}/{seg['path']}")
+            for tomb in commit.info.get("tombstones", []):
+                if tomb["seq"] > seg["seq"]:
+                    keys = self.spark.read.parquet(f"{self.zone_dir(name)}/{tomb['path']}")
+                    df = _drop_keys(df, tomb["column"], keys, tomb["null_safe"])
+            out = df if out is None else out.unionByName(df)
+        return out
+
     def stage(self, name: str, df: DataFrame) -> str:
         """Write a version without switching to it; ``publish`` makes it current."""
         version = f"v-{int(time.time() * 1000):013d}-{uuid.uuid4().hex[:8]}"
@@ -123,13 +212,17 @@ class ZoneStore:
         return self._commit(name, version, info or {})
 
     def schema(self, name: str) -> T.StructType:
-        return TABLE_SCHEMAS[name]
-
-    def read_version(self, name: str, version: str, schema: T.StructType | None = None) -> DataFrame:
-        """A given (committed or superseded) version of a zone."""
-        path = f"{self.zone_dir(name)}/{version}"
-        return self.spark.read.schema(schema or self.schema(name)).format(self.fmt).load(path)
+        return self._schemas[name]
 
     def read(self, name: str, schema: T.StructType | None = None) -> DataFrame:
         """The current version of a zone, read with its declared schema."""
-        return self.spark.read.schema(schema or self.schema(name)).format(self.fmt).load(self.current_path(name))
+        c = self.current(name)
+        if c is None:
+            raise FileNotFoundError(f"zone {name!r} has no committed version under {self.root}")
+        return self.read_commit(name, c, schema)
+
+
+def _drop_keys(df: DataFrame, column: str, keys: DataFrame, null_safe: bool) -> DataFrame:
+    k = keys.select(F.col(keys.columns[0]).alias("__drop_k"))
+    cond = df[column].eqNullSafe(k["__drop_k"]) if null_safe else df[column] == k["__drop_k"]
+    return df.join(k, cond, "left_anti")

@@ -47,7 +47,7 @@ def _bag(df):
 def test_refresh_twice_changes_nothing_and_old_version_stays_readable(spark, small_dir):
     lake = Lake(ZoneStore(spark, scratch_dir(spark, "test-lake")), read_landing(spark, small_dir))
     lake.run()
-    before = {n: lake.store.current(n).version for n in ZONE_TABLES}
+    before = {n: lake.store.current(n) for n in ZONE_TABLES}
     delivery = read_customer_delivery(spark, small_dir)
     refresh_lake(lake, delivery)
     once = {n: _bag(lake.store.read(n)) for n in ZONE_TABLES}
@@ -58,6 +58,28 @@ def test_refresh_twice_changes_nothing_and_old_version_stays_readable(spark, sma
     rebuilt = zone_frames(spark, small_dir, customers=union)
     for n in ZONE_TABLES:
         assert once[n] == _bag(rebuilt[n]), n
-    # the versions the refresh replaced are still there for readers that hold them
-    for n, v in before.items():
-        lake.store.read_version(n, v).count()
+    # the refresh added parts instead of rewriting the zones ...
+    for n in ZONE_TABLES:
+        info = lake.store.current(n).info
+        assert len(info.get("segments", [])) > 1 or info.get("tombstones"), n
+    # ... and the versions it replaced still read as before
+    for n, commit in before.items():
+        assert lake.store.read_commit(n, commit).count() == lake.store.read_commit(n, lake.store.commit_at(n, commit.seq)).count()
+
+
+def test_update_tombstones_only_older_segments(spark):
+    from sensorlake.schemas import ACCELEROMETER_SCHEMA
+
+    store = ZoneStore(spark, scratch_dir(spark, "test-update"))
+    # made-up readings of two owners
+    rows = [("a", 1, 0.0, 0.0, 0.0), ("b", 2, 0.0, 0.0, 0.0), ("a", 3, 0.0, 0.0, 0.0)]
+    store.write("accelerometer_trusted", spark.createDataFrame(rows, ACCELEROMETER_SCHEMA))
+    gone = spark.createDataFrame([("a",)], "k string")
+    back = spark.createDataFrame([("a", 9, 1.0, 1.0, 1.0)], ACCELEROMETER_SCHEMA)
+    store.update("accelerometer_trusted", back, [("user", gone, False)])
+    got = sorted((r.user, r.timestamp) for r in store.read("accelerometer_trusted").collect())
+    assert got == [("a", 9), ("b", 2)]
+    for _ in range(30):  # many updates end in a compaction, with the same rows
+        store.update("accelerometer_trusted", None, [("user", spark.createDataFrame([("zz",)], "k string"), False)])
+    assert sorted((r.user, r.timestamp) for r in store.read("accelerometer_trusted").collect()) == got
+    assert len(store.current("accelerometer_trusted").info.get("segments", [1])) <= 24
