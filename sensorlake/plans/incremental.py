@@ -83,14 +83,19 @@ def accelerometer_trusted_change(landing: DataFrame, trusted_before: DataFrame,
     return Z.accelerometer_trusted_by_keys(landing, added), [("user", removed, False)]
 
 
-def customer_curated_change(trusted_before: DataFrame, trusted_after: DataFrame, accel_after: DataFrame) -> Change:
-    """Emails whose trusted rows changed are recomputed."""
+def customer_curated_change(trusted_before: DataFrame, trusted_after: DataFrame, readings: DataFrame) -> Change:
+    """Emails whose trusted rows changed are recomputed.
+
+    ``readings`` may be the trusted readings or the landing readings: every
+    candidate email is a trusted email, so both give the same owners.
+    """
     b = trusted_before.select(*CUSTOMER_COLUMNS)
     a = trusted_after.select(*CUSTOMER_COLUMNS)
     changed = b.exceptAll(a).unionByName(a.exceptAll(b))
     touched = changed.select(norm("email").alias("__e")).distinct()
     candidates = a.join(touched, norm(a["email"]).eqNullSafe(touched["__e"]), "left_semi")
-    readers = semi_join(accel_after.select("user"), F.col("user"), touched.where(F.col("__e").isNotNull()))
+    owners = readings.select(norm("user").alias("user"))
+    readers = semi_join(owners, F.col("user"), touched.where(F.col("__e").isNotNull()))
     return Z.customer_curated(candidates, readers), [("email", touched, True)]
 
 
@@ -104,7 +109,7 @@ def step_trainer_trusted_change(landing: DataFrame, curated_before: DataFrame, c
 
 
 def machine_learning_curated_change(
-    accel_after: DataFrame,
+    readings: DataFrame,
     steps_after: DataFrame,
     curated_before: DataFrame,
     curated_after: DataFrame,
@@ -114,13 +119,15 @@ def machine_learning_curated_change(
 
     New readings pair with all step rows; kept readings pair with new step
     rows.  Pairs of kept readings with kept step rows are already stored.
+    ``readings`` may be the trusted or the landing readings: only readings of
+    curated (hence trusted) emails can pair.
     """
     e_before, e_after = _keys(curated_before, norm("email")), _keys(curated_after, norm("email"))
     s_before, s_after = _keys(curated_before, norm("serialnumber")), _keys(curated_after, norm("serialnumber"))
     e_removed, e_added = _minus(e_before, e_after), _minus(e_after, e_before)
     s_removed, s_added = _minus(s_before, s_after), _minus(s_after, s_before)
-    readings_added = semi_join(accel_after, norm(accel_after["user"]), e_added)
-    readings_kept = anti_join(accel_after, norm(accel_after["user"]), e_added)
+    readings_added = semi_join(readings, norm(readings["user"]), e_added)
+    readings_kept = anti_join(readings, norm(readings["user"]), e_added)
     steps_added = semi_join(steps_after, norm(steps_after["serialnumber"]), s_added)
     new_readings_pairs = Z.machine_learning_curated(steps_after, readings_added, curated_after, hot_times=hot_times)
     new_steps_pairs = Z.machine_learning_curated(steps_added, readings_kept, curated_after, hot_times=hot_times)
@@ -159,17 +166,18 @@ def refresh_lake(lake: Lake, delivery: DataFrame, run_id: str | None = None, upt
             change = accelerometer_trusted_change(lake.landing["accelerometer_landing"], before, after)
         elif name == "customer_curated":
             before, after = states("customer_trusted")
-            _, accel_after = states("accelerometer_trusted")
-            change = customer_curated_change(before, after, accel_after)
+            states("accelerometer_trusted")  # must be refreshed first
+            change = customer_curated_change(before, after, lake.landing["accelerometer_landing"])
         elif name == "step_trainer_trusted":
             before, after = states("customer_curated")
             change = step_trainer_trusted_change(lake.landing["step_trainer_landing"], before, after)
         else:
-            _, accel_after = states("accelerometer_trusted")
+            states("accelerometer_trusted")  # must be refreshed first
             _, steps_after = states("step_trainer_trusted")
             curated_before, curated_after = states("customer_curated")
             busy = Z.busy_instants(lake.landing["accelerometer_landing"], lake.landing["step_trainer_landing"])
-            change = machine_learning_curated_change(accel_after, steps_after, curated_before, curated_after, busy)
+            readings = lake.landing["accelerometer_landing"]
+            change = machine_learning_curated_change(readings, steps_after, curated_before, curated_after, busy)
         added, removed = change
         store.update(name, added, removed, {"refresh_run": run_id})
     return run_id
