@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sensorlake.plans import zones as Z
-from sensorlake.plans.lake import AUDIT_SCHEMA, Lake, LakeStopped
+from sensorlake.operators.audit import StageCounts
+from sensorlake.plans.lake import AUDIT_SCHEMA, ZONE_INPUTS, Lake, LakeStopped, plan_zone
 from sensorlake.schemas import LANDING_TABLES, TABLE_SCHEMAS, ZONE_TABLES
 from sensorlake.session import scratch_dir
 from sensorlake.sources.catalog import register_lake
@@ -64,10 +65,21 @@ def zone_frames(spark: SparkSession, tables_dir: str, customers: DataFrame | Non
 
 
 def _write_one_zone(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    """Plan zone ``name`` over in-memory upstream zones, store it, return the stored rows."""
+    """Plan zone ``name`` over in-memory upstream zones, store it, return the stored rows.
+
+    The two landing-to-trusted jobs count their stages (raw, consenting and
+    deduplicated customers; trusted emails, readings before and after the
+    owner check) while they write; the counts go into the zone's commit.
+    """
     frames = zone_frames(spark, tables_dir)
     store = ZoneStore(spark, scratch_dir(spark, name))
-    store.write(name, frames[name])
+    counts = StageCounts()
+    if name in ("customer_trusted", "accelerometer_trusted"):
+        df = plan_zone(name, {n: frames[n] for n in ZONE_INPUTS[name]}, counts)
+    else:
+        df = frames[name]
+    version = store.stage(name, df)
+    store.publish(name, version, {"counts": counts.values()})
     return store.read(name)
 
 
