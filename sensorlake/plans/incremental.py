@@ -29,6 +29,9 @@ before/after states.
 from __future__ import annotations
 
 import uuid
+from dataclasses import dataclass, field
+
+from pyspark import StorageLevel
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -54,33 +57,48 @@ def _minus(a: DataFrame, b: DataFrame) -> DataFrame:
     return a.subtract(b)
 
 
-# Each refresh returns the rows to add and the keys to remove,
-# ``(added, [(column, keys, null_safe), ...])``, for ZoneStore.update.
-Change = tuple[DataFrame | None, list[tuple[str, DataFrame, bool]]]
+def _held(df: DataFrame) -> DataFrame:
+    """Keep a table of changed keys (memory, then disk) while one update writes.
+
+    Such a table feeds both the tombstones and the added rows of an update,
+    so it is computed once instead of once per write; ``refresh_lake``
+    releases it after the update.
+    """
+    return df.persist(StorageLevel.MEMORY_AND_DISK)
+
+
+@dataclass
+class Change:
+    """What one refresh does to a zone: rows to add, keys to remove, key tables held meanwhile."""
+
+    added: DataFrame | None
+    removed: list[tuple[str, DataFrame, bool]]
+    held: list[DataFrame] = field(default_factory=list)
 
 
 def customer_trusted_change(stored: DataFrame, delivery: DataFrame) -> Change:
     """Survivors of the serials the delivery touches replace those serials' stored rows."""
     incoming = Z.consenting_customers(delivery)
-    touched = incoming.select(F.col("serialnumber").alias("__s")).distinct()
+    touched = _held(incoming.select(F.col("serialnumber").alias("__s")).distinct())
     hit = stored.join(touched, stored["serialnumber"].eqNullSafe(touched["__s"]), "left_semi")
     merged = keep_survivor(hit.unionByName(incoming), ["serialnumber"], survivor_order()).select(*CUSTOMER_COLUMNS)
-    return merged, [("serialnumber", touched, True)]
+    return Change(merged, [("serialnumber", touched, True)], [touched])
 
 
 def merge_customer_trusted(stored: DataFrame, delivery: DataFrame) -> DataFrame:
     """The trusted customer zone after merging ``delivery`` into ``stored``, as one table."""
-    added, [(_, touched, _)] = customer_trusted_change(stored, delivery)
+    change = customer_trusted_change(stored, delivery)
+    [(_, touched, _)] = change.removed
     kept = stored.join(touched, stored["serialnumber"].eqNullSafe(touched["__s"]), "left_anti")
-    return kept.select(*CUSTOMER_COLUMNS).unionByName(added)
+    return kept.select(*CUSTOMER_COLUMNS).unionByName(change.added)
 
 
 def accelerometer_trusted_change(landing: DataFrame, trusted_before: DataFrame, trusted_after: DataFrame) -> Change:
     """Readings of emails that joined the trusted set come in; those of emails that left go."""
     before = _keys(trusted_before, norm("email"))
     after = _keys(trusted_after, norm("email"))
-    removed, added = _minus(before, after), _minus(after, before)
-    return Z.accelerometer_trusted_by_keys(landing, added), [("user", removed, False)]
+    removed, added = _held(_minus(before, after)), _held(_minus(after, before))
+    return Change(Z.accelerometer_trusted_by_keys(landing, added), [("user", removed, False)], [removed, added])
 
 
 def customer_curated_change(trusted_before: DataFrame, trusted_after: DataFrame, readings: DataFrame) -> Change:
@@ -92,20 +110,20 @@ def customer_curated_change(trusted_before: DataFrame, trusted_after: DataFrame,
     b = trusted_before.select(*CUSTOMER_COLUMNS)
     a = trusted_after.select(*CUSTOMER_COLUMNS)
     changed = b.exceptAll(a).unionByName(a.exceptAll(b))
-    touched = changed.select(norm("email").alias("__e")).distinct()
+    touched = _held(changed.select(norm("email").alias("__e")).distinct())
     candidates = a.join(touched, norm(a["email"]).eqNullSafe(touched["__e"]), "left_semi")
     owners = readings.select(norm("user").alias("user"))
     readers = semi_join(owners, F.col("user"), touched.where(F.col("__e").isNotNull()))
-    return Z.customer_curated(candidates, readers), [("email", touched, True)]
+    return Change(Z.customer_curated(candidates, readers), [("email", touched, True)], [touched])
 
 
 def step_trainer_trusted_change(landing: DataFrame, curated_before: DataFrame, curated_after: DataFrame) -> Change:
     """Step rows of serials that joined the curated set come in; those of serials that left go."""
     before = _keys(curated_before, norm("serialnumber"))
     after = _keys(curated_after, norm("serialnumber"))
-    removed, added = _minus(before, after), _minus(after, before)
+    removed, added = _held(_minus(before, after)), _held(_minus(after, before))
     steps = landing.select("sensorreadingtime", norm("serialnumber").alias("serialnumber"), "distancefromobject")
-    return semi_join(steps, steps["serialnumber"], added), [("serialnumber", removed, False)]
+    return Change(semi_join(steps, steps["serialnumber"], added), [("serialnumber", removed, False)], [removed, added])
 
 
 def machine_learning_curated_change(
@@ -124,17 +142,18 @@ def machine_learning_curated_change(
     """
     e_before, e_after = _keys(curated_before, norm("email")), _keys(curated_after, norm("email"))
     s_before, s_after = _keys(curated_before, norm("serialnumber")), _keys(curated_after, norm("serialnumber"))
-    e_removed, e_added = _minus(e_before, e_after), _minus(e_after, e_before)
-    s_removed, s_added = _minus(s_before, s_after), _minus(s_after, s_before)
+    e_removed, e_added = _held(_minus(e_before, e_after)), _held(_minus(e_after, e_before))
+    s_removed, s_added = _held(_minus(s_before, s_after)), _held(_minus(s_after, s_before))
     readings_added = semi_join(readings, norm(readings["user"]), e_added)
     readings_kept = anti_join(readings, norm(readings["user"]), e_added)
     steps_added = semi_join(steps_after, norm(steps_after["serialnumber"]), s_added)
     new_readings_pairs = Z.machine_learning_curated(steps_after, readings_added, curated_after, hot_times=hot_times)
     new_steps_pairs = Z.machine_learning_curated(steps_added, readings_kept, curated_after, hot_times=hot_times)
-    return new_readings_pairs.unionByName(new_steps_pairs), [
-        ("join_email", e_removed, False),
-        ("serialnumber", s_removed, False),
-    ]
+    return Change(
+        new_readings_pairs.unionByName(new_steps_pairs),
+        [("join_email", e_removed, False), ("serialnumber", s_removed, False)],
+        [e_removed, e_added, s_removed, s_added],
+    )
 
 
 def refresh_lake(lake: Lake, delivery: DataFrame, run_id: str | None = None, upto: str = ZONE_TABLES[-1]) -> str:
@@ -178,8 +197,11 @@ def refresh_lake(lake: Lake, delivery: DataFrame, run_id: str | None = None, upt
             busy = Z.busy_instants(lake.landing["accelerometer_landing"], lake.landing["step_trainer_landing"])
             readings = lake.landing["accelerometer_landing"]
             change = machine_learning_curated_change(readings, steps_after, curated_before, curated_after, busy)
-        added, removed = change
-        store.update(name, added, removed, {"refresh_run": run_id})
+        try:
+            store.update(name, change.added, change.removed, {"refresh_run": run_id})
+        finally:
+            for keys in change.held:
+                keys.unpersist()
     return run_id
 
 
