@@ -15,7 +15,7 @@ from sensorlake.schemas import ZONE_TABLES
 from sensorlake.session import scratch_dir
 from sensorlake.sources.tables import read_customer_delivery, read_landing
 from sensorlake.sources.zones import ZoneStore
-from tests.oracle import assert_same
+from tests.compare import assert_same
 
 QUERIES = [
     "customer_trusted_upsert",

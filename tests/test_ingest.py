@@ -12,7 +12,7 @@ from sensorlake.plans.reference_sql import reference_sql
 from sensorlake.session import scratch_dir
 from sensorlake.sources import raw_lines as R
 from sensorlake.sources.ingest_log import IngestLog
-from tests.oracle import assert_same
+from tests.compare import assert_same
 
 QUERIES = [
     "customer_landing_ingest",

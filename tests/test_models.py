@@ -9,7 +9,7 @@ from sensorlake.operators.components import connected_components
 from sensorlake.plans import models
 from sensorlake.plans.jobs import zone_frames
 from sensorlake.plans.reference_sql import reference_sql
-from tests.oracle import assert_same
+from tests.compare import assert_same
 
 
 def test_identity_clusters_match_reference(spark, mid_dir):

@@ -8,7 +8,7 @@ import pytest
 
 from sensorlake.plans import reports
 from sensorlake.plans.reference_sql import reference_sql
-from tests.oracle import assert_same, duck
+from tests.compare import assert_same, duck
 
 EXACT = [
     "top_reading_users",

@@ -7,7 +7,7 @@ import random
 from sensorlake.plans import sessions
 from sensorlake.plans.reference_sql import reference_sql
 from sensorlake.schemas import ACCELEROMETER_SCHEMA
-from tests.oracle import assert_same
+from tests.compare import assert_same
 
 
 def brute_force(rows, gap):

@@ -11,7 +11,7 @@ from sensorlake.plans.reference_sql import reference_sql
 from sensorlake.session import scratch_dir
 from sensorlake.streaming import jobs as S
 from sensorlake.streaming.sinks import BatchSink
-from tests.oracle import assert_same
+from tests.compare import assert_same
 
 QUERIES = [
     "customer_trusted_stream",

@@ -6,7 +6,7 @@ import pytest
 
 from sensorlake.plans import jobs
 from sensorlake.plans.reference_sql import reference_sql
-from tests.oracle import assert_same
+from tests.compare import assert_same
 
 ZONE_QUERIES = [
     "consenting_customers",
