@@ -80,19 +80,22 @@ class IngestLog:
         self._Path = jvm.org.apache.hadoop.fs.Path
         self._fs = self._Path(self.root).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
-    def runs(self) -> list[dict]:
+    def _run_names(self) -> list[str]:
         p = self._Path(f"{self.root}/_runs")
         if not self._fs.exists(p):
             return []
+        return sorted(st.getPath().getName() for st in self._fs.listStatus(p) if st.getPath().getName().isdigit())
+
+    def runs(self) -> list[dict]:
+        """The committed runs, oldest first."""
         out = []
-        for st in self._fs.listStatus(p):
-            if st.getPath().getName().isdigit():
-                stream = self._fs.open(st.getPath())
-                try:
-                    out.append(json.loads(bytes(stream.readAllBytes()).decode("utf-8")))
-                finally:
-                    stream.close()
-        return sorted(out, key=lambda r: r["seq"])
+        for fname in self._run_names():
+            stream = self._fs.open(self._Path(f"{self.root}/_runs/{fname}"))
+            try:
+                out.append(json.loads(bytes(stream.readAllBytes()).decode("utf-8")))
+            finally:
+                stream.close()
+        return out
 
     def read(self, name: str) -> DataFrame:
         """All committed rows of one output."""
@@ -108,16 +111,23 @@ class IngestLog:
         return lines.join(done, "file_path", "left_anti")
 
     def write_batch(self, lines: DataFrame, batch_id: int) -> None:
-        """Ingest one micro-batch of raw lines; a batch id already committed is skipped."""
-        if any(r.get("batch_id") == batch_id for r in self.runs()):
+        """Ingest one micro-batch of raw lines as run ``batch_id + 1``; a committed batch is skipped.
+
+        A log fed by a stream takes its run numbers from the batch ids, so
+        the check is one existence test, however many batches came before.
+        """
+        seq = batch_id + 1
+        if self._fs.exists(self._Path(f"{self.root}/_runs/{seq:020d}")):
             return
-        self._ingest(lines, None, {"batch_id": batch_id})
+        self._ingest(lines, None, {"batch_id": batch_id}, seq)
 
     def run(self, lines: DataFrame, before_commit: Callable[[], None] | None = None) -> int:
         """Process the pending files of ``lines``; returns the number of files taken."""
         return self._ingest(self.pending(lines), before_commit, {})
 
-    def _ingest(self, batch: DataFrame, before_commit: Callable[[], None] | None, info: dict) -> int:
+    def _ingest(
+        self, batch: DataFrame, before_commit: Callable[[], None] | None, info: dict, seq: int | None = None
+    ) -> int:
         token = uuid.uuid4().hex
         classified = R.classify(batch).persist(StorageLevel.MEMORY_AND_DISK)
         try:
@@ -138,8 +148,9 @@ class IngestLog:
             classified.unpersist()
         if before_commit is not None:
             before_commit()
-        prev = self.runs()
-        seq = (prev[-1]["seq"] + 1) if prev else 1
+        if seq is None:
+            names = self._run_names()
+            seq = (int(names[-1]) + 1) if names else 1
         out = self._fs.create(self._Path(f"{self.root}/_runs/{seq:020d}"), False)
         try:
             out.write(bytearray(json.dumps(dict(info, seq=seq, token=token, files=n_files)).encode("utf-8")))

@@ -69,27 +69,28 @@ class ZoneStore:
         return f"{self.zone_dir(name)}/{COMMITS}"
 
     # -- commits ---------------------------------------------------------
-    def commits(self, name: str) -> list[Commit]:
+    def _commit_names(self, name: str) -> list[str]:
         p = self._Path(self._commit_dir(name))
         if not self._fs.exists(p):
             return []
-        out = []
-        for st in self._fs.listStatus(p):
-            fname = st.getPath().getName()
-            if not fname.isdigit():
-                continue
-            stream = self._fs.open(st.getPath())
-            try:
-                data = bytes(stream.readAllBytes()).decode("utf-8")
-            finally:
-                stream.close()
-            info = json.loads(data)
-            out.append(Commit(int(fname), info["version"], info))
-        return sorted(out, key=lambda c: c.seq)
+        return sorted(st.getPath().getName() for st in self._fs.listStatus(p) if st.getPath().getName().isdigit())
+
+    def _read_commit_file(self, name: str, fname: str) -> Commit:
+        stream = self._fs.open(self._Path(f"{self._commit_dir(name)}/{fname}"))
+        try:
+            info = json.loads(bytes(stream.readAllBytes()).decode("utf-8"))
+        finally:
+            stream.close()
+        return Commit(int(fname), info["version"], info)
+
+    def commits(self, name: str) -> list[Commit]:
+        """Every commit of a zone, oldest first."""
+        return [self._read_commit_file(name, f) for f in self._commit_names(name)]
 
     def current(self, name: str) -> Commit | None:
-        cs = self.commits(name)
-        return cs[-1] if cs else None
+        """The newest commit (one listing, one small read, however long the history)."""
+        names = self._commit_names(name)
+        return self._read_commit_file(name, names[-1]) if names else None
 
     def exists(self, name: str) -> bool:
         return self.current(name) is not None
@@ -184,10 +185,10 @@ class ZoneStore:
         return commit.info.get("segments") or [{"path": commit.version, "seq": commit.seq}]
 
     def commit_at(self, name: str, seq: int) -> Commit:
-        for c in self.commits(name):
-            if c.seq == seq:
-                return c
-        raise KeyError(f"zone {name!r} has no commit {seq}")
+        fname = f"{seq:020d}"
+        if not self._fs.exists(self._Path(f"{self._commit_dir(name)}/{fname}")):
+            raise KeyError(f"zone {name!r} has no commit {seq}")
+        return self._read_commit_file(name, fname)
 
     def read_commit(self, name: str, commit: Commit, schema: T.StructType | None = None) -> DataFrame:
         """The rows of a zone as of ``commit``: its segments less their later tombstones."""
