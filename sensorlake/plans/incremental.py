@@ -194,7 +194,7 @@ def refresh_lake(lake: Lake, delivery: DataFrame, run_id: str | None = None, upt
             states("accelerometer_trusted")  # must be refreshed first
             _, steps_after = states("step_trainer_trusted")
             curated_before, curated_after = states("customer_curated")
-            busy = Z.busy_instants(lake.landing["accelerometer_landing"], lake.landing["step_trainer_landing"])
+            busy = lake.busy_instants()
             readings = lake.landing["accelerometer_landing"]
             change = machine_learning_curated_change(readings, steps_after, curated_before, curated_after, busy)
         try:

@@ -51,8 +51,17 @@ class LakeStopped(RuntimeError):
     """Raised by a stop hook to end a run part-way (used to exercise resumes)."""
 
 
-def plan_zone(name: str, inputs: dict[str, DataFrame], counts: StageCounts | None = None) -> DataFrame:
-    """The plan of zone ``name`` over ``inputs``, with audit taps where the jobs count rows."""
+def plan_zone(
+    name: str,
+    inputs: dict[str, DataFrame],
+    counts: StageCounts | None = None,
+    busy: DataFrame | None = None,
+) -> DataFrame:
+    """The plan of zone ``name`` over ``inputs``, with audit taps where the jobs count rows.
+
+    ``busy`` is the busy-instant table of the time join; without it the
+    training table is planned as a plain equi-join.
+    """
     tap = counts.tap if counts is not None else (lambda df, _stage: df)
     if name == "customer_trusted":
         raw = tap(inputs["customer_landing"], "raw")
@@ -67,7 +76,6 @@ def plan_zone(name: str, inputs: dict[str, DataFrame], counts: StageCounts | Non
     if name == "step_trainer_trusted":
         return Z.step_trainer_trusted(inputs["step_trainer_landing"], inputs["customer_curated"])
     if name == "machine_learning_curated":
-        busy = Z.busy_instants(inputs["accelerometer_trusted"], inputs["step_trainer_trusted"])
         return Z.machine_learning_curated(
             inputs["step_trainer_trusted"], inputs["accelerometer_trusted"], inputs["customer_curated"], hot_times=busy
         )
@@ -81,6 +89,21 @@ class Lake:
         self.store = store
         self.spark: SparkSession = store.spark
         self.landing = dict(landing)
+        self._busy: tuple[DataFrame | None] | None = None
+
+    def busy_instants(self) -> DataFrame | None:
+        """Busy instants of the time join, sketched once from the landing readings.
+
+        Trusted readings are a subset of the landing readings, so an instant
+        that is busy among the trusted ones is busy here too (relative to the
+        larger total it may fall under the threshold, in which case AQE's
+        skew handling splits it instead).
+        """
+        if self._busy is None:
+            self._busy = (
+                Z.busy_instants(self.landing["accelerometer_landing"], self.landing["step_trainer_landing"]),
+            )
+        return self._busy[0]
 
     def table(self, name: str) -> DataFrame:
         if name in self.landing:
@@ -92,7 +115,8 @@ class Lake:
         inputs = {n: self.table(n) for n in ZONE_INPUTS[name]}
         upstream = {n: self.store.current(n).seq for n in ZONE_INPUTS[name] if n not in self.landing}
         counts = StageCounts()
-        df = plan_zone(name, inputs, counts)
+        busy = self.busy_instants() if name == "machine_learning_curated" else None
+        df = plan_zone(name, inputs, counts, busy)
         version = self.store.stage(name, df)
         observed = counts.values()
         if before_commit is not None:
