@@ -170,3 +170,29 @@ def inferred_schema(classified: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("lines"),
         F.sum(J.present(F.col("v"), J.kind_of(F.col("v"))).cast("long")).alias("non_null_lines"),
     )
+
+
+def read_landing_files(spark, root: str, pattern: str = "*/landing/*/*.json") -> DataFrame:
+    """Raw JSON Lines files under ``root`` as ``(file_path, line_no, line, file_modified)``.
+
+    ``file_path`` is relative to ``root`` (``<entity>/landing/<date>/<file>``),
+    so the entity is its first segment, as in a stored ``landing_lines``
+    table.  Lines are numbered from 1 within each file, in file order: the
+    text reader's row ids grow with the position in a file (splits of one
+    file come in offset order), so a window per file orders them without a
+    sort of the whole input.
+    """
+    from pyspark.sql import Window
+
+    base = root.rstrip("/")
+    raw = spark.read.text(f"{base}/{pattern}").select(
+        F.col("value").alias("line"),
+        F.col("_metadata.file_path").alias("abs_path"),
+        F.col("_metadata.file_modification_time").alias("file_modified"),
+        F.monotonically_increasing_id().alias("__pos"),
+    )
+    rel = F.regexp_extract(F.col("abs_path"), r"([^/]+/landing/[^/]+/[^/]+)$", 1)
+    line_no = F.row_number().over(Window.partitionBy("abs_path").orderBy("__pos"))
+    return raw.select(
+        rel.alias("file_path"), line_no.cast("bigint").alias("line_no"), "line", "file_modified"
+    )

@@ -111,3 +111,21 @@ def test_incremental_runs_load_every_line_once(spark, small_dir):
     assert sum(status.values()) == lines.count()
     loaded = Counter(map(tuple, log.read("customer_landing").collect()))
     assert loaded == Counter(map(tuple, ingest.customer_landing_ingest(spark, small_dir).collect()))
+
+
+def test_reading_landing_files_gives_the_same_rows(spark, small_dir, tmp_path):
+    from sensorlake.sources.tables import read_table
+
+    lines = read_table(spark, small_dir, "landing_lines").collect()
+    files = {}
+    for r in lines:
+        files.setdefault(r.file_path, []).append((r.line_no, r.line))
+    for path, numbered in files.items():
+        target = tmp_path / path
+        target.parent.mkdir(parents=True, exist_ok=True)
+        target.write_text("".join(text + "\n" for _, text in sorted(numbered)), encoding="utf-8")
+    read = R.read_landing_files(spark, str(tmp_path))
+    got = Counter((r.file_path, r.line_no, r.line) for r in read.collect())
+    assert got == Counter((r.file_path, r.line_no, r.line) for r in lines)
+    typed = Counter(map(tuple, R.typed_rows(R.classify(read), "customer").collect()))
+    assert typed == Counter(map(tuple, ingest.customer_landing_ingest(spark, small_dir).collect()))
