@@ -180,7 +180,7 @@ def catalog_zone_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
             raise AssertionError(f"{n}: bare and qualified names resolve to different tables")
         ncols = len(bare_rows.columns)
         parts.append(
-            spark.sql(f"SELECT COUNT(*) AS row_count FROM {qualified}").select(
+            _count_by_quoted_name(spark, qualified).select(
                 F.lit(n).alias("table_name"), F.lit(ncols).cast("int").alias("column_count"), "row_count"
             )
         )
@@ -190,6 +190,26 @@ def catalog_zone_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     return out
 
 
+def _count_by_quoted_name(spark: SparkSession, qualified: str) -> DataFrame:
+    """``SELECT COUNT(*)`` through the quoted three-part name.
+
+    Under ANSI mode the standard double-quoted form ``"catalog"."db"."t"`` is
+    used (with ``spark.sql.ansi.doubleQuotedIdentifiers`` on while the query
+    is parsed); otherwise back-quotes.
+    """
+    parts = qualified.split(".")
+    ansi = str(spark.conf.get("spark.sql.ansi.enabled", "true")).lower() == "true"
+    if not ansi:
+        return spark.sql("SELECT COUNT(*) AS row_count FROM " + ".".join(f"`{p}`" for p in parts))
+    key = "spark.sql.ansi.doubleQuotedIdentifiers"
+    before = spark.conf.get(key, "false")
+    spark.conf.set(key, "true")
+    try:
+        return spark.sql("SELECT COUNT(*) AS row_count FROM " + ".".join(f'"{p}"' for p in parts))
+    finally:
+        spark.conf.set(key, before)
+
+
 def landing_preview(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Five records of each landing table as JSON text, ranked 1 to 5 within the table.
 

@@ -32,15 +32,33 @@ def _same_location(a: str | None, b: str) -> bool:
     return a is not None and _bare_path(a) == _bare_path(b)
 
 
-def declare_table(spark: SparkSession, qualified: str, name: str, location: str, fmt: str) -> None:
-    """Declare ``qualified`` over ``location`` if absent; re-point it if it lives elsewhere."""
+def _properties(props: dict[str, str]) -> str:
+    return ", ".join(f"'{k}' = '{v}'" for k, v in sorted(props.items()))
+
+
+def declare_table(
+    spark: SparkSession,
+    qualified: str,
+    name: str,
+    location: str,
+    fmt: str,
+    properties: dict[str, str] | None = None,
+) -> None:
+    """Declare ``qualified`` over ``location`` if absent; re-point it if it lives elsewhere.
+
+    ``properties`` become table properties (and are updated on re-pointing).
+    """
+    props = properties or {}
     if not spark.catalog.tableExists(qualified):
+        tail = f" TBLPROPERTIES ({_properties(props)})" if props else ""
         spark.sql(
             f"CREATE TABLE IF NOT EXISTS {qualified} ({ddl(TABLE_SCHEMAS[name])}) "
-            f"USING {fmt} LOCATION '{location}'"
+            f"USING {fmt} LOCATION '{location}'{tail}"
         )
     elif not _same_location(table_location(spark, qualified), location):
         spark.sql(f"ALTER TABLE {qualified} SET LOCATION '{location}'")
+        if props:
+            spark.sql(f"ALTER TABLE {qualified} SET TBLPROPERTIES ({_properties(props)})")
         spark.sql(f"REFRESH TABLE {qualified}")
 
 
@@ -63,7 +81,8 @@ def register_lake(
         names[n] = qualified
     for n in ZONE_TABLES:
         qualified = f"spark_catalog.{database}.{n}"
-        store.compact(n)
-        declare_table(spark, qualified, n, store.current_path(n), store.fmt)
+        commit = store.compact(n)
+        props = {"sensorlake.zone": n, "sensorlake.commit": str(commit.seq)}
+        declare_table(spark, qualified, n, store.current_path(n), store.fmt, props)
         names[n] = qualified
     return names

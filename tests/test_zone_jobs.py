@@ -78,3 +78,11 @@ def test_failed_write_keeps_previous_zone(spark, small_dir):
         pass
     assert store.read("accelerometer_trusted").count() == 5
     assert len(store.commits("accelerometer_trusted")) == 1
+
+
+def test_catalog_tables_carry_zone_properties(spark, small_dir):
+    jobs.catalog_zone_tables(spark, small_dir).collect()
+    props = {r.key: r.value for r in spark.sql("SHOW TBLPROPERTIES spark_catalog.default.customer_curated").collect()}
+    assert props.get("sensorlake.zone") == "customer_curated"
+    assert int(props["sensorlake.commit"]) >= 1
+    assert spark.sql("SELECT * FROM customer_landing").count() == spark.table("spark_catalog.default.customer_landing").count()
