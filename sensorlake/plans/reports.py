@@ -453,29 +453,38 @@ def cross_owner_pair_share(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def curated_customer_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per curated customer: trusted readings, trusted step rows, training rows and same-owner rows."""
+    """Per curated customer: trusted readings, trusted step rows, training rows and same-owner rows.
+
+    Readings are counted once per (owner, instant) and step rows once per
+    (serial, instant); all four figures come from those two count tables,
+    so each fact table is scanned once and no pair is formed.
+    """
     t = zone_frames(spark, tables_dir)
     cc = t["customer_curated"].select("email", norm("serialnumber").alias("serialnumber"))
-    accel = _curated_owner_readings(t).groupBy(F.col("user").alias("email")).agg(_rows().alias("accel_rows"))
-    steps = (
-        t["step_trainer_trusted"]
-        .where(F.col("serialnumber").isNotNull())
-        .groupBy("serialnumber")
-        .agg(_rows().alias("step_rows"))
-    )
-    paired = _per_owner_pairs(t).withColumnRenamed("user", "email").withColumnRenamed("pairs", "paired_rows")
-    a, s = _fanout_inputs(t)
-    own = a.join(cc.withColumnRenamed("email", "user"), "user", "inner").where(F.col("timestamp").isNotNull())
-    own_counts = own.groupBy("user", "serialnumber", "timestamp").agg(_rows().alias("m"))
+    a_counts = _curated_owner_readings(t).groupBy("user", "timestamp").agg(_rows().alias("m"))
     s_counts = (
-        s.where(F.col("sensorreadingtime").isNotNull())
+        t["step_trainer_trusted"]
         .groupBy(F.col("serialnumber").alias("s_serial"), F.col("sensorreadingtime").alias("t"))
         .agg(_rows().alias("n"))
     )
+    accel = a_counts.groupBy(F.col("user").alias("email")).agg(F.sum("m").alias("accel_rows"))
+    steps = (
+        s_counts.where(F.col("s_serial").isNotNull())
+        .groupBy(F.col("s_serial").alias("serialnumber"))
+        .agg(F.sum("n").alias("step_rows"))
+    )
+    timed = a_counts.where(F.col("timestamp").isNotNull())
+    per_instant = s_counts.where(F.col("t").isNotNull()).groupBy("t").agg(F.sum("n").alias("n"))
+    paired = (
+        timed.join(per_instant, timed["timestamp"] == per_instant["t"], "inner")
+        .groupBy(F.col("user").alias("email"))
+        .agg(F.sum(F.col("m") * F.col("n")).alias("paired_rows"))
+    )
+    own = timed.join(cc.withColumnRenamed("email", "user"), "user", "inner")
     same = (
-        own_counts.join(
+        own.join(
             s_counts,
-            (own_counts["serialnumber"] == s_counts["s_serial"]) & (own_counts["timestamp"] == s_counts["t"]),
+            (own["serialnumber"] == s_counts["s_serial"]) & (own["timestamp"] == s_counts["t"]),
             "inner",
         )
         .groupBy(F.col("user").alias("email"))
