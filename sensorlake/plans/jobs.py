@@ -222,11 +222,13 @@ def landing_preview(spark: SparkSession, tables_dir: str) -> DataFrame:
     for n in LANDING_TABLES:
         cols = [F.col(f.name) for f in TABLE_SCHEMAS[n].fields]
         rows = t[n].limit(5).select(F.to_json(F.struct(*cols), {"ignoreNullFields": "false"}).alias("record"))
+        # number the (at most five) records through one small sorted array
+        ranked = rows.agg(F.sort_array(F.collect_list("record")).alias("a")).select(
+            F.posexplode("a").alias("i", "record")
+        )
         parts.append(
-            rows.select(
-                F.lit(n).alias("table_name"),
-                F.row_number().over(_by_record()).cast("int").alias("preview_rank"),
-                "record",
+            ranked.select(
+                F.lit(n).alias("table_name"), (F.col("i") + 1).cast("int").alias("preview_rank"), "record"
             )
         )
     out = parts[0]
@@ -234,8 +236,3 @@ def landing_preview(spark: SparkSession, tables_dir: str) -> DataFrame:
         out = out.unionByName(p)
     return out
 
-
-def _by_record():
-    from pyspark.sql import Window
-
-    return Window.orderBy("record")

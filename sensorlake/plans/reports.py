@@ -9,7 +9,7 @@ m x n pairs of the time join just to count them.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sensorlake.functions.keys import consents, norm, survivor_order
@@ -58,8 +58,13 @@ def top_reading_users(spark: SparkSession, tables_dir: str, k: int = 10) -> Data
         .agg(_rows().alias("readings"))
     )
     top = counts.orderBy(F.col("readings").desc(), F.col("user").asc()).limit(k)
-    rank = F.row_number().over(Window.orderBy(F.col("readings").desc(), F.col("user").asc()))
-    return top.select(rank.cast("int").alias("rank"), "user", "readings")
+    # rank the k rows: sort them as one small array (most readings first, then
+    # user) and number its elements
+    ordered = top.agg(F.sort_array(F.collect_list(F.struct((-F.col("readings")).alias("neg"), "user"))).alias("a"))
+    ranked = ordered.select(F.posexplode("a").alias("i", "r"))
+    return ranked.select(
+        (F.col("i") + 1).cast("int").alias("rank"), F.col("r.user").alias("user"), (-F.col("r.neg")).alias("readings")
+    )
 
 
 def distinct_reading_users(spark: SparkSession, tables_dir: str) -> DataFrame:
