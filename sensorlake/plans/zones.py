@@ -109,7 +109,9 @@ def curated_readings(accelerometer_trusted_df: DataFrame, customer_curated_df: D
     return semi_join(readings, readings["user"], emails)
 
 
-def busy_instants(accelerometer: DataFrame, step_trainer: DataFrame, share: float = 0.001) -> DataFrame | None:
+def busy_instants(
+    accelerometer: DataFrame, step_trainer: DataFrame, share: float = 0.001, pairs_per_task: int = 2_000_000
+) -> DataFrame | None:
     """Reading instants heavy enough to split in the time join, with their salt counts.
 
     Sketches the times of the two reading tables in one pass; see
@@ -119,6 +121,7 @@ def busy_instants(accelerometer: DataFrame, step_trainer: DataFrame, share: floa
         fold_column_names(accelerometer).select("timestamp"),
         fold_column_names(step_trainer).select("sensorreadingtime"),
         share=share,
+        pairs_per_task=pairs_per_task,
     )
 
 

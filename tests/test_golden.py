@@ -104,3 +104,26 @@ def test_hot_keys_find_a_key_with_a_third_of_the_rows(spark):
     hot = {r.key: r.salts for r in hot_join_keys(left, right, share=0.01, pairs_per_task=100000).collect()}
     assert set(hot) == {7}
     assert 95 <= hot[7] <= 105  # about 10,000 x 1,000 pairs / 100,000 per task
+
+
+def test_busy_instant_is_split_end_to_end(spark):
+    # made-up lake: one customer with a device; instant 5000 holds a third of both reading tables
+    cust = spark.createDataFrame([("c", "a@x.test", None, None, "SN-9", None, 1, 1, None)], CUSTOMER_SCHEMA)
+    readings = [("a@x.test", 5000 if i % 3 == 0 else 10_000 + i, float(i), 0.0, 0.0) for i in range(900)]
+    steps_rows = [(5000 if i % 3 == 0 else 10_000 + i, "sn-9", float(i)) for i in range(600)]
+    acc = spark.createDataFrame(readings, ACCELEROMETER_SCHEMA)
+    st_landing = spark.createDataFrame(steps_rows, STEP_TRAINER_SCHEMA)
+    ct = Z.customer_trusted(cust)
+    at = Z.accelerometer_trusted(acc, ct)
+    cc = Z.customer_curated(ct, at)
+    st = Z.step_trainer_trusted(st_landing, cc)
+    busy = Z.busy_instants(acc, st_landing, share=0.01, pairs_per_task=10_000)
+    hot = {r.key: r.salts for r in busy.collect()}
+    assert set(hot) == {5000} and hot[5000] > 1  # 300 x 200 pairs at that instant
+    salted = Z.machine_learning_curated(st, at, cc, hot_times=busy)
+    assert "Generate" in salted._jdf.queryExecution().executedPlan().toString()
+    plain = Z.machine_learning_curated(st, at, cc)
+    assert sorted(map(tuple, salted.collect())) == sorted(map(tuple, plain.collect()))
+    # 300 x 200 pairs at the busy instant, plus one pair at each of the 400
+    # other instants the two tables share
+    assert salted.count() == 300 * 200 + 400
