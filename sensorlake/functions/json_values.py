@@ -27,8 +27,12 @@ END_MARKER = "\u0000end-of-line\u0000"
 # White space removed around a raw line before it is classified.
 LINE_WHITESPACE = "^[ \\t\\n\\r\\f\\u000B]+|[ \\t\\n\\r\\f\\u000B]+$"
 
-INTEGER_TEXT = "^[+-]?[0-9]+$"
-NUMBER_TEXT = "^[+-]?([0-9]+\\.?[0-9]*|\\.[0-9]+)([eE][+-]?[0-9]+)?$"
+# Numbers as JSON writes them: no plus sign, no leading zero, digits on both sides of the point.
+INTEGER_TEXT = "^-?(0|[1-9][0-9]*)$"
+NUMBER_TEXT = "^-?(0|[1-9][0-9]*)(\\.[0-9]+)?([eE][+-]?[0-9]+)?$"
+
+# What Spark's JSON reader accepts beyond the standard and a landing line must not hold.
+STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 ISO_DATE_TEXT = "^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
 ISO_UTC_TIMESTAMP_TEXT = "^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}(:[0-9]{2}(\\.[0-9]+)?)?Z$"
 
@@ -43,7 +47,7 @@ def strip_line(line: Column) -> Column:
 def single_json_value(text: Column) -> Column:
     """True when ``text`` is exactly one JSON value (of any type)."""
     wrapped = F.concat(F.lit("["), text, F.lit(',"\\u0000end-of-line\\u0000"]'))
-    arr = F.from_json(wrapped, "array<string>")
+    arr = F.from_json(wrapped, "array<string>", STRICT)
     return F.coalesce((F.size(arr) == 2) & (F.get(arr, 1) == F.lit(END_MARKER)), F.lit(False))
 
 

@@ -1,44 +1,45 @@
-"""Connected components of a graph held as DataFrames.
-
-Labels start as the node itself and repeatedly take the smallest label among
-a node's neighbours (hooking), then the label of their label (shortcutting,
-which halves chains), until no label changes.  Each round is a few joins
-and a ``min`` aggregate, which Spark combines map-side, so a hub node linked
-to a large share of the edges is cut to one row per task before the shuffle.
-Each round's labels are checkpointed to the session's checkpoint folder, so
+"""Connected components of a graph held as DataFrames, by contraction.
+
+In each round every node joins the neighbour (or itself) that comes first in a
+random order, and edges inside what was joined disappear.  The order is drawn
+anew each time, so long chains shrink by a constant share like anything else,
+and a hub with its neighbours is gone after a round or two.  The rounds end
+when no edge is left.
+
+Edges and labels are checkpointed to the session's checkpoint folder, so
 lineage stays one round long and a lost executor recomputes one round only.
 """
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 100) -> DataFrame:
+def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """``(node, label)`` where label is the smallest node of the component.
 
     ``nodes`` has one column ``node``; ``edges`` has ``src`` and ``dst``
-    (undirected).  Node values are compared in Spark's order (code points for
+    (undirected).  Nodes are compared in Spark's order (code points for
     strings).
     """
-    both = edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-    both = both.where(F.col("src") != F.col("dst")).distinct().checkpoint()
+    left = edges.select("src", "dst").where("src <> dst").distinct().checkpoint()
     labels = nodes.select("node").distinct().withColumn("label", F.col("node")).checkpoint()
-    for _ in range(max_rounds):
-        # hooking: a node takes the smallest label among itself and its neighbours
-        proposals = both.join(labels.withColumnRenamed("node", "dst"), "dst").select(
-            F.col("src").alias("node"), "label"
-        )
-        hooked = labels.unionByName(proposals).groupBy("node").agg(F.min("label").alias("label"))
-        # shortcutting: follow the label one step further
-        parent = hooked.select(F.col("node").alias("label"), F.col("label").alias("grand"))
-        shortcut = hooked.join(parent, "label", "left").select(
-            "node", F.least(F.col("label"), F.coalesce(F.col("grand"), F.col("label"))).alias("label")
-        )
-        new = shortcut.checkpoint()
-        changed = new.join(labels.withColumnRenamed("label", "old"), "node").where(F.col("label") != F.col("old"))
-        if changed.limit(1).count() == 0:
-            return new
-        labels = new
-    raise RuntimeError(f"components did not converge in {max_rounds} rounds")
+    for number in count():
+        if left.isEmpty():
+            break
+        both = left.union(left.select("dst", "src"))
+        priority = lambda column: F.struct(F.xxhash64(F.lit(number), column).alias("order"), F.col(column).alias("to"))
+        first = both.groupBy("src").agg(F.min(priority("dst")).alias("near"))
+        joined = first.select(F.col("src").alias("node"), F.least("near", priority("src")).getField("to").alias("to")).checkpoint()
+        ends = left
+        for end in ("src", "dst"):
+            ends = ends.join(joined.withColumnRenamed("node", end), end).drop(end).withColumnRenamed("to", end)
+        left = ends.where("src <> dst").select(F.least("src", "dst").alias("src"), F.greatest("src", "dst").alias("dst"))
+        left = left.distinct().checkpoint()
+        moved = labels.join(joined.withColumnRenamed("node", "label"), "label", "left")
+        labels = moved.select("node", F.coalesce("to", "label").alias("label")).checkpoint()
+    smallest = labels.groupBy("label").agg(F.min("node").alias("smallest"))
+    return labels.join(smallest, "label").select("node", F.col("smallest").alias("label")).checkpoint()

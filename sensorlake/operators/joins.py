@@ -15,7 +15,7 @@ at the same millisecond) are split across tasks by salting, see
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 KEY = "__key"
@@ -40,49 +40,31 @@ def anti_join(left: DataFrame, left_key: Column, keys: DataFrame) -> DataFrame:
     return left.join(k, left_key == k[KEY], "left_anti")
 
 
-def salted_equi_join(
-    big: DataFrame,
-    big_key: str,
-    small: DataFrame,
-    small_key: str,
-    hot: DataFrame | None,
-    salt_columns: list[str] | None = None,
-) -> DataFrame:
-    """Inner equi-join that spreads the rows of hot keys over several tasks.
+def salted_equi_join(left: DataFrame, left_key: str, right: DataFrame, right_key: str, hot: DataFrame | None) -> DataFrame:
+    """Inner equi-join that spreads the pairs of hot keys over several tasks.
 
-    ``hot`` is a ``(key, salts)`` table with a proven size bound (see
-    :func:`sensorlake.operators.skew.hot_join_keys`); it is broadcast.  Rows
-    of ``big`` at a hot key get a salt in ``[0, salts)`` from a hash of their
-    own values (deterministic, so a task recomputed after a lost executor
-    sends every row to the same place again); rows of ``small`` at a hot key
-    are copied once per salt.  Every pair still meets exactly once.  Cold
-    keys use salt 0 on both sides and join as usual.
+    ``hot`` is the ``(key, left_parts, right_parts)`` table of
+    :func:`sensorlake.operators.skew.hot_join_keys`.  Rows at other keys join
+    as usual.  Those at a hot key get a part of their side, and a copy for each
+    part of the other side, so every pair still meets exactly once.  The part
+    comes from the row's values and, for identical rows, their number, so a task
+    that is run again sends the same rows to the same places.
     """
     if hot is None:
-        return big.join(small, big[big_key] == small[small_key], "inner")
-    hk = F.broadcast(hot.select(F.col("key").alias("__hot"), F.col("salts").alias("__salts")))
-    cols = salt_columns or big.columns
-    b = (
-        big.join(hk, big[big_key] == hk["__hot"], "left")
-        .withColumn(
-            "__salt",
-            F.when(
-                F.col("__hot").isNotNull(), F.pmod(F.xxhash64(*[F.col(c) for c in cols]), F.col("__salts"))
-            ).otherwise(F.lit(0)),
-        )
-        .drop("__hot", "__salts")
-    )
-    s = (
-        small.join(hk, small[small_key] == hk["__hot"], "left")
-        .withColumn(
-            "__salt",
-            F.explode(
-                F.when(F.col("__hot").isNotNull(), F.sequence(F.lit(0), F.col("__salts") - 1)).otherwise(
-                    F.array(F.lit(0))
-                )
-            ),
-        )
-        .drop("__hot", "__salts")
-    )
-    joined = b.join(s, (b[big_key] == s[small_key]) & (b["__salt"] == s["__salt"]), "inner")
-    return joined.drop(b["__salt"]).drop(s["__salt"])
+        return left.join(right, left[left_key] == right[right_key], "inner")
+    keys = hot.select("key")
+    plain = left.join(keys, left[left_key] == keys["key"], "left_anti")
+    plain = plain.join(right, plain[left_key] == right[right_key], "inner")
+
+    def parts(side: DataFrame, key: str, own: str, other: str) -> DataFrame:
+        row = F.xxhash64(*side.columns)
+        same = Window.partitionBy(key, row).orderBy(F.lit(0))
+        busy = side.join(hot, side[key] == hot["key"]).withColumn("__number", F.row_number().over(same))
+        busy = busy.withColumn(f"__{own}", F.pmod(F.xxhash64(row, "__number"), own))
+        busy = busy.withColumn(f"__{other}", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col(other) - 1)))
+        return busy.select(*side.columns, f"__{own}", f"__{other}")
+
+    split = ["__left_parts", "__right_parts"]
+    a, b = parts(left, left_key, "left_parts", "right_parts"), parts(right, right_key, "right_parts", "left_parts")
+    meet = (a[left_key] == b[right_key]) & (a[split[0]] == b[split[0]]) & (a[split[1]] == b[split[1]])
+    return plain.union(a.join(b, meet, "inner").select(*(a[c] for c in left.columns), *(b[c] for c in right.columns)))

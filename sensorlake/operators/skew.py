@@ -1,66 +1,35 @@
-"""Finding the hot keys of a many-to-many equi-join and how far to split them.
-
-Both inputs are reduced to a frequent-items sketch of their join key in one
-pass (``approx_top_k``: fixed memory per task, merged map-side).  A key is
-hot when it holds at least ``share`` of either side's rows; at most
-``2 / share`` keys can qualify, so the hot-key table has a proven size bound
-and may be broadcast.  For each hot key the pair count ``m * n`` is
-estimated, and the key is split into ``ceil(m * n / pairs_per_task)`` salts
-(never more than its row count on the split side), so every task of the join
-forms about ``pairs_per_task`` pairs whatever the skew.
+"""Finding the keys of a many-to-many equi-join that form too many pairs for one task.
+
+The rows of each side are counted per key (combined map-side, so a busy key
+moves one row per task) and the counts are joined.  Where ``m * n`` exceeds
+``pairs_per_task``, both sides are split: into parts of about the square root
+of that limit, or fewer rows of one side and more of the other where one is
+short.  So no task forms many more pairs than the limit, and each row is copied
+about as often as the square root of the number of splits.
 """
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-
-HOT_SCHEMA = T.StructType([T.StructField("key", T.LongType()), T.StructField("salts", T.IntegerType())])
 
 
-def hot_join_keys(
-    left_keys: DataFrame,
-    right_keys: DataFrame,
-    share: float = 0.001,
-    pairs_per_task: int = 2_000_000,
-    max_tracked: int = 10_000,
-) -> DataFrame | None:
-    """``(key, salts)`` for keys heavy on either side; ``salts > 1`` only, None if there are none.
+def hot_join_keys(left_keys: DataFrame, right_keys: DataFrame, pairs_per_task: int = 2_000_000) -> DataFrame | None:
+    """``(key, left_parts, right_parts)`` of every key to split, None if there is none.
 
-    ``left_keys`` and ``right_keys`` are one-column tables of the join key
-    (``bigint``); ``left`` is the side that is split, ``right`` the side that
-    is copied once per salt.
+    ``left_keys`` and ``right_keys`` are one-column tables of the join key.
+    Counts of a superset of the joined rows are safe: they only split further.
     """
-    k = int(math.ceil(1.0 / share)) + 1
-    tracked = max(max_tracked, 4 * k)
-    (lc,) = left_keys.columns
-    (rc,) = right_keys.columns
-    both = left_keys.select(F.col(lc).cast("bigint").alias("l"), F.lit(None).cast("bigint").alias("r")).unionByName(
-        right_keys.select(F.lit(None).cast("bigint").alias("l"), F.col(rc).cast("bigint").alias("r"))
+
+    def counts(keys: DataFrame, name: str) -> DataFrame:
+        return keys.toDF("key").where("key is not null").groupBy("key").agg(F.count("*").cast("double").alias(name))
+
+    both = counts(left_keys, "m").join(counts(right_keys, "n"), "key").where(F.col("m") * F.col("n") > pairs_per_task)
+    right_rows = F.least("n", F.greatest(F.lit(pairs_per_task**0.5), pairs_per_task / F.col("m")))
+    parts = both.withColumn("right_rows", right_rows).select(
+        "key",
+        F.ceil(F.col("m") * F.col("right_rows") / pairs_per_task).alias("left_parts"),
+        F.ceil(F.col("n") / F.col("right_rows")).alias("right_parts"),
     )
-    row = both.agg(
-        F.count("l").alias("nl"),
-        F.count("r").alias("nr"),
-        F.expr(f"approx_top_k(l, {k}, {tracked})").alias("tl"),
-        F.expr(f"approx_top_k(r, {k}, {tracked})").alias("tr"),
-    ).first()
-    spark = left_keys.sparkSession
-    nl, nr = int(row["nl"] or 0), int(row["nr"] or 0)
-    heavy_l = {int(t["item"]): int(t["count"]) for t in (row["tl"] or []) if t["item"] is not None}
-    heavy_r = {int(t["item"]): int(t["count"]) for t in (row["tr"] or []) if t["item"] is not None}
-    hot = []
-    for key in set(heavy_l) | set(heavy_r):
-        m = heavy_l.get(key, 0)
-        n = heavy_r.get(key, 0)
-        if m < share * nl and n < share * nr:
-            continue
-        # a key missing from a sketch holds at most share of that side
-        m = m or int(share * nl) + 1
-        n = n or int(share * nr) + 1
-        salts = min(m, int(math.ceil(m * n / pairs_per_task)))
-        if salts > 1:
-            hot.append((key, salts))
-    return spark.createDataFrame(hot, HOT_SCHEMA) if hot else None
+    hot = parts.checkpoint()
+    return None if hot.isEmpty() else hot

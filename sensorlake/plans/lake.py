@@ -92,12 +92,10 @@ class Lake:
         self._busy: tuple[DataFrame | None] | None = None
 
     def busy_instants(self) -> DataFrame | None:
-        """Busy instants of the time join, sketched once from the landing readings.
+        """Busy instants of the time join, counted once in the landing readings.
 
-        Trusted readings are a subset of the landing readings, so an instant
-        that is busy among the trusted ones is busy here too (relative to the
-        larger total it may fall under the threshold, in which case AQE's
-        skew handling splits it instead).
+        Trusted readings are a subset of them, so an instant that is busy
+        among the trusted ones is busy here too.
         """
         if self._busy is None:
             self._busy = (

@@ -16,7 +16,7 @@ WITH lines AS (
   SELECT * FROM classified WHERE text <> '' AND reason IS NULL
 )
 SELECT file_path, line_no,
-       CASE WHEN json_type(json_extract(text, '/' || list_filter(json_keys(text), lambda k: lower(trim(k, ' ')) = 'sensorreadingtime')[1])) IN ('BIGINT', 'UBIGINT') THEN TRY_CAST(json_extract_string(text, '/' || list_filter(json_keys(text), lambda k: lower(trim(k, ' ')) = 'sensorreadingtime')[1]) AS BIGINT) WHEN json_type(json_extract(text, '/' || list_filter(json_keys(text), lambda k: lower(trim(k, ' ')) = 'sensorreadingtime')[1])) = 'VARCHAR' AND regexp_full_match(trim(json_extract_string(text, '/' || list_filter(json_keys(text), lambda k: lower(trim(k, ' ')) = 'sensorreadingtime')[1]), ' '), '[+-]?[0-9]+') THEN TRY_CAST(trim(json_extract_string(text, '/' || list_filter(json_keys(text), lambda k: lower(trim(k, ' ')) = 'sensorreadingtime')[1]), ' ') AS BIGINT) END AS "sensorreadingtime",
+       CASE WHEN json_type(json_extract(text, '/' || list_filter(json_keys(text), lambda k: lower(trim(k, ' ')) = 'sensorreadingtime')[1])) IN ('BIGINT', 'UBIGINT') THEN TRY_CAST(json_extract_string(text, '/' || list_filter(json_keys(text), lambda k: lower(trim(k, ' ')) = 'sensorreadingtime')[1]) AS BIGINT) WHEN json_type(json_extract(text, '/' || list_filter(json_keys(text), lambda k: lower(trim(k, ' ')) = 'sensorreadingtime')[1])) = 'VARCHAR' AND regexp_full_match(trim(json_extract_string(text, '/' || list_filter(json_keys(text), lambda k: lower(trim(k, ' ')) = 'sensorreadingtime')[1]), ' '), '-?(0|[1-9][0-9]*)') THEN TRY_CAST(trim(json_extract_string(text, '/' || list_filter(json_keys(text), lambda k: lower(trim(k, ' ')) = 'sensorreadingtime')[1]), ' ') AS BIGINT) END AS "sensorreadingtime",
        CASE WHEN json_type(json_extract(text, '/' || list_filter(json_keys(text), lambda k: lower(trim(k, ' ')) = 'serialnumber')[1])) = 'VARCHAR' THEN json_extract_string(text, '/' || list_filter(json_keys(text), lambda k: lower(trim(k, ' ')) = 'serialnumber')[1]) END AS "serialnumber",
-       CASE WHEN json_type(json_extract(text, '/' || list_filter(json_keys(text), lambda k: lower(trim(k, ' ')) = 'distancefromobject')[1])) IN ('BIGINT', 'UBIGINT', 'DOUBLE') THEN TRY_CAST(json_extract_string(text, '/' || list_filter(json_keys(text), lambda k: lower(trim(k, ' ')) = 'distancefromobject')[1]) AS DOUBLE) WHEN json_type(json_extract(text, '/' || list_filter(json_keys(text), lambda k: lower(trim(k, ' ')) = 'distancefromobject')[1])) = 'VARCHAR' AND regexp_full_match(trim(json_extract_string(text, '/' || list_filter(json_keys(text), lambda k: lower(trim(k, ' ')) = 'distancefromobject')[1]), ' '), '[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?') THEN TRY_CAST(trim(json_extract_string(text, '/' || list_filter(json_keys(text), lambda k: lower(trim(k, ' ')) = 'distancefromobject')[1]), ' ') AS DOUBLE) END AS "distancefromobject"
+       CASE WHEN json_type(json_extract(text, '/' || list_filter(json_keys(text), lambda k: lower(trim(k, ' ')) = 'distancefromobject')[1])) IN ('BIGINT', 'UBIGINT', 'DOUBLE') THEN TRY_CAST(json_extract_string(text, '/' || list_filter(json_keys(text), lambda k: lower(trim(k, ' ')) = 'distancefromobject')[1]) AS DOUBLE) WHEN json_type(json_extract(text, '/' || list_filter(json_keys(text), lambda k: lower(trim(k, ' ')) = 'distancefromobject')[1])) = 'VARCHAR' AND regexp_full_match(trim(json_extract_string(text, '/' || list_filter(json_keys(text), lambda k: lower(trim(k, ' ')) = 'distancefromobject')[1]), ' '), '-?(0|[1-9][0-9]*)(\.[0-9]+)?([eE][+-]?[0-9]+)?') THEN TRY_CAST(trim(json_extract_string(text, '/' || list_filter(json_keys(text), lambda k: lower(trim(k, ' ')) = 'distancefromobject')[1]), ' ') AS DOUBLE) END AS "distancefromobject"
 FROM good WHERE entity = 'step_trainer'

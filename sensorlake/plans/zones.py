@@ -110,17 +110,14 @@ def curated_readings(accelerometer_trusted_df: DataFrame, customer_curated_df: D
 
 
 def busy_instants(
-    accelerometer: DataFrame, step_trainer: DataFrame, share: float = 0.001, pairs_per_task: int = 2_000_000
+    accelerometer: DataFrame, step_trainer: DataFrame, pairs_per_task: int = 2_000_000
 ) -> DataFrame | None:
-    """Reading instants heavy enough to split in the time join, with their salt counts.
-
-    Sketches the times of the two reading tables in one pass; see
+    """Reading instants with too many pairs for one task of the time join, and how to split them; see
     :func:`sensorlake.operators.skew.hot_join_keys`.
     """
     return hot_join_keys(
         fold_column_names(accelerometer).select("timestamp"),
         fold_column_names(step_trainer).select("sensorreadingtime"),
-        share=share,
         pairs_per_task=pairs_per_task,
     )
 
@@ -141,7 +138,7 @@ def machine_learning_curated(
     readings taken at the same millisecond, and m and n rows at one instant
     give m x n rows.  The join runs on the ``bigint`` times (null never
     matches); both times are output as decimal text.  ``hot_times``, a
-    ``(key, salts)`` table from :func:`sensorlake.operators.skew.hot_join_keys`,
+    table from :func:`sensorlake.operators.skew.hot_join_keys`,
     spreads the pairs of busy instants over several tasks.
     ``same_owner=True`` adds the condition that the device belongs to the
     reading's owner, which bounds the output by the readings.

@@ -29,6 +29,7 @@ from pyspark.sql import types as T
 
 from sensorlake.schemas import ENTITY_SCHEMAS
 from sensorlake.sources import raw_lines as R
+from sensorlake.sources.commits import CommitFiles
 
 OUTPUTS = ("landing_status", "landing_quarantine", "_files") + tuple(f"{e}_landing" for e in ENTITY_SCHEMAS)
 
@@ -76,26 +77,11 @@ class IngestLog:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
-        jvm = spark.sparkContext._jvm
-        self._Path = jvm.org.apache.hadoop.fs.Path
-        self._fs = self._Path(self.root).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-
-    def _run_names(self) -> list[str]:
-        p = self._Path(f"{self.root}/_runs")
-        if not self._fs.exists(p):
-            return []
-        return sorted(st.getPath().getName() for st in self._fs.listStatus(p) if st.getPath().getName().isdigit())
+        self._markers = CommitFiles(spark, f"{self.root}/_runs")
 
     def runs(self) -> list[dict]:
         """The committed runs, oldest first."""
-        out = []
-        for fname in self._run_names():
-            stream = self._fs.open(self._Path(f"{self.root}/_runs/{fname}"))
-            try:
-                out.append(json.loads(bytes(stream.readAllBytes()).decode("utf-8")))
-            finally:
-                stream.close()
-        return out
+        return [json.loads(text) for n in self._markers.numbers() if (text := self._markers.read(n))]
 
     def read(self, name: str) -> DataFrame:
         """All committed rows of one output."""
@@ -117,16 +103,19 @@ class IngestLog:
         the check is one existence test, however many batches came before.
         """
         seq = batch_id + 1
-        if self._fs.exists(self._Path(f"{self.root}/_runs/{seq:020d}")):
+        if self._markers.read(seq):
             return
         self._ingest(lines, None, {"batch_id": batch_id}, seq)
 
     def run(self, lines: DataFrame, before_commit: Callable[[], None] | None = None) -> int:
         """Process the pending files of ``lines``; returns the number of files taken."""
-        return self._ingest(self.pending(lines), before_commit, {})
+        # the number is taken before the files are looked up: of two runs at once, which
+        # may take the same files, only one can commit
+        seq = (self._markers.numbers() or [0])[-1] + 1
+        return self._ingest(self.pending(lines), before_commit, {}, seq)
 
     def _ingest(
-        self, batch: DataFrame, before_commit: Callable[[], None] | None, info: dict, seq: int | None = None
+        self, batch: DataFrame, before_commit: Callable[[], None] | None, info: dict, seq: int
     ) -> int:
         token = uuid.uuid4().hex
         classified = R.classify(batch).persist(StorageLevel.MEMORY_AND_DISK)
@@ -148,12 +137,5 @@ class IngestLog:
             classified.unpersist()
         if before_commit is not None:
             before_commit()
-        if seq is None:
-            names = self._run_names()
-            seq = (int(names[-1]) + 1) if names else 1
-        out = self._fs.create(self._Path(f"{self.root}/_runs/{seq:020d}"), False)
-        try:
-            out.write(bytearray(json.dumps(dict(info, seq=seq, token=token, files=n_files)).encode("utf-8")))
-        finally:
-            out.close()
+        self._markers.write(seq, json.dumps(dict(info, seq=seq, token=token, files=n_files)))
         return n_files

@@ -9,8 +9,7 @@ newest marker, so:
 * readers never see a partial zone (an uncommitted version is never named);
 * a rerun writes a new version and switches to it, so nothing is appended.
 
-Creating a new file is atomic on every Hadoop file system, including object
-stores, so no rename or delete is needed.  Old versions are left in place for
+Markers appear complete or not at all (``sources.commits``).  Old versions are left in place for
 readers that are still on them; removing them is a retention decision for
 the operator of the lake.
 
@@ -19,8 +18,8 @@ lists the segments of the previous one plus a segment of added rows, and
 tombstones of removed keys.  A tombstone removes matching rows from the
 segments committed before it, not from later ones, so a key removed and
 added again in one update keeps its new rows.  Readers apply the tombstones
-with anti joins.  When the parts of a zone exceed ``max_parts``, the next
-update writes the merged rows as one segment instead (compaction).
+with anti joins.  ``compact`` merges a zone of many parts into one segment; when
+to do so is the operator's decision.
 """
 
 from __future__ import annotations
@@ -35,6 +34,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from sensorlake.schemas import TABLE_SCHEMAS
+from sensorlake.sources.commits import CommitFiles
 
 COMMITS = "_commits"
 
@@ -56,10 +56,6 @@ class ZoneStore:
         self._schemas = dict(TABLE_SCHEMAS, **(schemas or {}))
         self.root = root.rstrip("/")
         self.fmt = fmt
-        jvm = spark.sparkContext._jvm
-        self._Path = jvm.org.apache.hadoop.fs.Path
-        self._conf = spark.sparkContext._jsc.hadoopConfiguration()
-        self._fs = self._Path(self.root).getFileSystem(self._conf)
 
     # -- paths -----------------------------------------------------------
     def zone_dir(self, name: str) -> str:
@@ -69,28 +65,27 @@ class ZoneStore:
         return f"{self.zone_dir(name)}/{COMMITS}"
 
     # -- commits ---------------------------------------------------------
-    def _commit_names(self, name: str) -> list[str]:
-        p = self._Path(self._commit_dir(name))
-        if not self._fs.exists(p):
-            return []
-        return sorted(st.getPath().getName() for st in self._fs.listStatus(p) if st.getPath().getName().isdigit())
-
-    def _read_commit_file(self, name: str, fname: str) -> Commit:
-        stream = self._fs.open(self._Path(f"{self._commit_dir(name)}/{fname}"))
-        try:
-            info = json.loads(bytes(stream.readAllBytes()).decode("utf-8"))
-        finally:
-            stream.close()
-        return Commit(int(fname), info["version"], info)
+    def _markers(self, name: str) -> CommitFiles:
+        return CommitFiles(self.spark, self._commit_dir(name))
+
+    def _next_seq(self, name: str) -> int:
+        return (self._markers(name).numbers() or [0])[-1] + 1
 
     def commits(self, name: str) -> list[Commit]:
         """Every commit of a zone, oldest first."""
-        return [self._read_commit_file(name, f) for f in self._commit_names(name)]
+        markers = self._markers(name)
+        return [self._parsed(n, text) for n in markers.numbers() if (text := markers.read(n))]
+
+    @staticmethod
+    def _parsed(seq: int, text: str) -> Commit:
+        info = json.loads(text)
+        return Commit(seq, info["version"], info)
 
     def current(self, name: str) -> Commit | None:
-        """The newest commit (one listing, one small read, however long the history)."""
-        names = self._commit_names(name)
-        return self._read_commit_file(name, names[-1]) if names else None
+        """The newest complete commit (one listing, one small read, however long the history)."""
+        markers = self._markers(name)
+        found = (self._parsed(n, text) for n in reversed(markers.numbers()) if (text := markers.read(n)))
+        return next(found, None)
 
     def exists(self, name: str) -> bool:
         return self.current(name) is not None
@@ -111,18 +106,15 @@ class ZoneStore:
             return c
         return self.write(name, self.read_commit(name, c), {"replaced_seq": c.seq, "compacted": True})
 
-    def _commit(self, name: str, version: str, info: dict) -> Commit:
-        prev = self.current(name)
-        seq = (prev.seq + 1) if prev else 1
+    def _commit(self, name: str, version: str, info: dict, seq: int | None = None) -> Commit:
+        """Make ``version`` current as commit ``seq``, or as the next one.
+
+        An update names the number that it was planned for; if another writer
+        took it meanwhile, this fails and the zone keeps the other's rows.
+        """
+        seq = seq or self._next_seq(name)
         payload = dict(info, version=version, committed_at_ms=int(time.time() * 1000))
-        path = self._Path(f"{self._commit_dir(name)}/{seq:020d}")
-        # overwrite=False: two writers racing for one sequence number cannot
-        # both succeed; the loser fails instead of silently replacing.
-        out = self._fs.create(path, False)
-        try:
-            out.write(bytearray(json.dumps(payload, sort_keys=True).encode("utf-8")))
-        finally:
-            out.close()
+        self._markers(name).write(seq, json.dumps(payload, sort_keys=True))
         return Commit(seq, version, payload)
 
     # -- data ------------------------------------------------------------
@@ -146,7 +138,6 @@ class ZoneStore:
         added: DataFrame | None,
         removed: list[tuple[str, DataFrame, bool]],
         info: dict | None = None,
-        max_parts: int = 24,
     ) -> Commit:
         """Add rows and remove keys without rewriting the zone; switch when all is written.
 
@@ -157,16 +148,9 @@ class ZoneStore:
         prev = self.current(name)
         if prev is None:
             raise FileNotFoundError(f"zone {name!r} has no version to update")
-        seq = prev.seq + 1
+        seq = self._next_seq(name)
         segments = list(self._segments(prev))
         tombstones = list(prev.info.get("tombstones", []))
-        if len(segments) + len(tombstones) + 1 + len(removed) > max_parts:
-            merged = self.read_commit(name, prev)
-            for column, keys, null_safe in removed:
-                merged = _drop_keys(merged, column, keys, null_safe)
-            if added is not None:
-                merged = merged.unionByName(added.select(*merged.columns))
-            return self.write(name, merged, dict(info or {}, replaced_seq=prev.seq, compacted=True))
         for column, keys, null_safe in removed:
             tpath = self._new_name("t")
             keys.select(F.col(keys.columns[0]).alias("__k")).distinct().write.mode("errorifexists").parquet(
@@ -179,16 +163,16 @@ class ZoneStore:
             added.write.mode("errorifexists").format(self.fmt).save(f"{self.zone_dir(name)}/{version}")
             segments.append({"path": version, "seq": seq})
         payload = dict(info or {}, segments=segments, tombstones=tombstones, replaced_seq=prev.seq)
-        return self._commit(name, version, payload)
+        return self._commit(name, version, payload, seq)
 
     def _segments(self, commit: Commit) -> list[dict]:
         return commit.info.get("segments") or [{"path": commit.version, "seq": commit.seq}]
 
     def commit_at(self, name: str, seq: int) -> Commit:
-        fname = f"{seq:020d}"
-        if not self._fs.exists(self._Path(f"{self._commit_dir(name)}/{fname}")):
+        text = self._markers(name).read(seq)
+        if text is None:
             raise KeyError(f"zone {name!r} has no commit {seq}")
-        return self._read_commit_file(name, fname)
+        return self._parsed(seq, text)
 
     def read_commit(self, name: str, commit: Commit, schema: T.StructType | None = None) -> DataFrame:
         """The rows of a zone as of ``commit``: its segments less their later tombstones."""

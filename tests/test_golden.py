@@ -89,7 +89,7 @@ def test_salted_time_join_equals_plain(spark):
     at = Z.accelerometer_trusted(readings(spark), ct)
     cc = Z.customer_curated(ct, at)
     st = Z.step_trainer_trusted(steps(spark), cc)
-    hot = spark.createDataFrame([Row(key=1000, salts=7)], "key bigint, salts int")
+    hot = spark.createDataFrame([Row(key=1000, left_parts=3, right_parts=2)], "key bigint, left_parts bigint, right_parts bigint")
     plain = sorted(map(tuple, Z.machine_learning_curated(st, at, cc).collect()))
     salted = sorted(map(tuple, Z.machine_learning_curated(st, at, cc, hot_times=hot).collect()))
     assert plain == salted
@@ -101,9 +101,22 @@ def test_hot_keys_find_a_key_with_a_third_of_the_rows(spark):
     # made-up key columns: key 7 holds a third of each side, the rest are unique
     left = spark.range(30000).selectExpr("CASE WHEN id % 3 = 0 THEN 7 ELSE id + 100 END AS t")
     right = spark.range(3000).selectExpr("CASE WHEN id % 3 = 0 THEN 7 ELSE id + 100 END AS t")
-    hot = {r.key: r.salts for r in hot_join_keys(left, right, share=0.01, pairs_per_task=100000).collect()}
-    assert set(hot) == {7}
-    assert 95 <= hot[7] <= 105  # about 10,000 x 1,000 pairs / 100,000 per task
+    hot = hot_join_keys(left, right, pairs_per_task=100000).collect()
+    # 10,000 x 1,000 pairs in blocks of at most 100,000, each about as long as wide
+    assert [(r.key, r.left_parts, r.right_parts) for r in hot] == [(7, 32, 4)]
+
+
+def test_busy_instants_are_split_however_large_the_tables_are(spark):
+    from sensorlake.operators.joins import salted_equi_join
+    from sensorlake.operators.skew import hot_join_keys
+
+    # made-up rows: 3,000 identical rows a side meet at one instant among 3 million others
+    left = spark.range(3_000_000).selectExpr("CASE WHEN id < 3000 THEN -1 ELSE id END AS a", "0 AS x")
+    right = spark.range(3_000_000).selectExpr("CASE WHEN id < 3000 THEN -1 ELSE id END AS b", "1 AS y")
+    hot = hot_join_keys(left.select("a"), right.select("b"), pairs_per_task=1_000_000)
+    assert [tuple(r) for r in hot.collect()] == [(-1, 3, 3)]
+    busy = salted_equi_join(left.where("a < 0"), "a", right.where("b < 0"), "b", hot)
+    assert busy.columns == ["a", "x", "b", "y"] and busy.count() == 9_000_000
 
 
 def test_busy_instant_is_split_end_to_end(spark):
@@ -117,9 +130,8 @@ def test_busy_instant_is_split_end_to_end(spark):
     at = Z.accelerometer_trusted(acc, ct)
     cc = Z.customer_curated(ct, at)
     st = Z.step_trainer_trusted(st_landing, cc)
-    busy = Z.busy_instants(acc, st_landing, share=0.01, pairs_per_task=10_000)
-    hot = {r.key: r.salts for r in busy.collect()}
-    assert set(hot) == {5000} and hot[5000] > 1  # 300 x 200 pairs at that instant
+    busy = Z.busy_instants(acc, st_landing, pairs_per_task=10_000)
+    assert [(r.key, r.left_parts, r.right_parts) for r in busy.collect()] == [(5000, 3, 2)]  # 300 x 200 pairs there
     salted = Z.machine_learning_curated(st, at, cc, hot_times=busy)
     assert "Generate" in salted._jdf.queryExecution().executedPlan().toString()
     plain = Z.machine_learning_curated(st, at, cc)
