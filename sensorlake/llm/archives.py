@@ -84,7 +84,7 @@ def write_archives(
 
         def start():
             try:
-                dictionary = zstandard.train_dictionary(dictionary_bytes, waiting, level=3).as_bytes()
+                dictionary = zstandard.train_dictionary(dictionary_bytes, waiting, k=256, d=8).as_bytes()
             except zstandard.ZstdError:  # too few records to learn from
                 dictionary = b"".join(waiting)[-dictionary_bytes:]
             file = storage.open_output(folder, name)
