@@ -21,14 +21,13 @@ refreshed from its stored version and the change of the zone it depends on:
 Each zone is updated in place of a rewrite: the refresh writes a segment of
 added rows and tombstones of removed keys, and commits a version that lists
 them with the previous parts (see :meth:`ZoneStore.update`).  Readers keep
-the old version until that commit; the commit records the version it
-replaced, so a refresh that stopped part-way resumes with the same
-before/after states.
+the old version until that commit; the commit records the versions of the
+zones it was built from, so a refresh that stopped part-way is finished by the
+next one, and one with nothing new commits nothing.
 """
 
 from __future__ import annotations
 
-import uuid
 from dataclasses import dataclass, field
 
 from pyspark import StorageLevel
@@ -40,7 +39,7 @@ from sensorlake.functions.keys import consents, norm, survivor_order
 from sensorlake.operators.dedup import keep_survivor
 from sensorlake.operators.joins import anti_join, semi_join
 from sensorlake.plans import zones as Z
-from sensorlake.plans.lake import Lake
+from sensorlake.plans.lake import ZONE_INPUTS, Lake
 from sensorlake.plans.reports import latest_version
 from sensorlake.schemas import CUSTOMER_COLUMNS, ZONE_TABLES
 from sensorlake.session import scratch_dir
@@ -77,18 +76,20 @@ class Change:
 
 
 def customer_trusted_change(stored: DataFrame, delivery: DataFrame) -> Change:
-    """Survivors of the serials the delivery touches replace those serials' stored rows."""
+    """New survivors of the serials the delivery touches replace those serials' stored rows."""
     incoming = Z.consenting_customers(delivery)
-    touched = _held(incoming.select(F.col("serialnumber").alias("__s")).distinct())
-    hit = stored.join(touched, stored["serialnumber"].eqNullSafe(touched["__s"]), "left_semi")
+    touched = incoming.select(F.col("serialnumber").alias("__s")).distinct()
+    hit = stored.join(touched, stored["serialnumber"].eqNullSafe(touched["__s"]), "left_semi").select(*CUSTOMER_COLUMNS)
     merged = keep_survivor(hit.unionByName(incoming), ["serialnumber"], survivor_order()).select(*CUSTOMER_COLUMNS)
-    return Change(merged, [("serialnumber", touched, True)], [touched])
+    new = _held(merged.exceptAll(hit))
+    return Change(new, [("serialnumber", new.select("serialnumber"), True)], [new])
 
 
 def merge_customer_trusted(stored: DataFrame, delivery: DataFrame) -> DataFrame:
     """The trusted customer zone after merging ``delivery`` into ``stored``, as one table."""
     change = customer_trusted_change(stored, delivery)
     [(_, touched, _)] = change.removed
+    touched = touched.withColumnRenamed("serialnumber", "__s")
     kept = stored.join(touched, stored["serialnumber"].eqNullSafe(touched["__s"]), "left_anti")
     return kept.select(*CUSTOMER_COLUMNS).unionByName(change.added)
 
@@ -156,53 +157,63 @@ def machine_learning_curated_change(
     )
 
 
-def refresh_lake(lake: Lake, delivery: DataFrame, run_id: str | None = None, upto: str = ZONE_TABLES[-1]) -> str:
-    """Refresh the stored zones in dependency order, up to and including ``upto``.
+def refresh_lake(lake: Lake, delivery: DataFrame, upto: str = ZONE_TABLES[-1]) -> list[str]:
+    """Refresh the stored zones in dependency order, up to and including ``upto``; the names of those committed.
 
-    Each zone is updated in place (a segment of added rows and tombstones of
-    removed keys), not rewritten.  Rerunning with the same ``run_id`` after
-    a stop skips the zones already refreshed by that run and reuses the
-    before-states they recorded.
+    Every commit records the versions of the zones that it was built from.  A
+    zone is brought from those to the current ones, so a refresh that
+    stopped, or was left out for a delivery, is made up for by the next one,
+    and a zone whose inputs stand where they were is left alone.  A zone is
+    updated in place (a segment of added rows and tombstones of removed
+    keys), not rewritten.
     """
-    run_id = run_id or uuid.uuid4().hex
-    store = lake.store
-
-    def states(name: str) -> tuple[DataFrame, DataFrame]:
-        c = store.current(name)
-        if c.info.get("refresh_run") != run_id:
-            raise RuntimeError(f"{name} was not refreshed by run {run_id}")
-        return store.read_commit(name, store.commit_at(name, c.info["replaced_seq"])), store.read_commit(name, c)
-
+    store, committed = lake.store, []
     for name in ZONE_TABLES[: ZONE_TABLES.index(upto) + 1]:
         current = store.current(name)
-        if current.info.get("refresh_run") == run_id:
+        built_from = current.info.get("inputs", {})
+        inputs = {n: store.current(n) for n in ZONE_INPUTS[name] if n not in lake.landing}
+        if inputs and all(built_from.get(n) == c.seq for n, c in inputs.items()):
             continue
-        stored = store.read_commit(name, current)
+
+        def before(zone: str) -> DataFrame:
+            return store.read_commit(zone, store.commit_at(zone, built_from[zone]))
+
+        def after(zone: str) -> DataFrame:
+            return store.read_commit(zone, inputs[zone])
+
         if name == "customer_trusted":
-            change = customer_trusted_change(stored, delivery)
+            change = customer_trusted_change(store.read_commit(name, current), delivery)
         elif name == "accelerometer_trusted":
-            before, after = states("customer_trusted")
-            change = accelerometer_trusted_change(lake.landing["accelerometer_landing"], before, after)
+            change = accelerometer_trusted_change(
+                lake.landing["accelerometer_landing"], before("customer_trusted"), after("customer_trusted")
+            )
         elif name == "customer_curated":
-            before, after = states("customer_trusted")
-            states("accelerometer_trusted")  # must be refreshed first
-            change = customer_curated_change(before, after, lake.landing["accelerometer_landing"])
+            change = customer_curated_change(
+                before("customer_trusted"), after("customer_trusted"), lake.landing["accelerometer_landing"]
+            )
         elif name == "step_trainer_trusted":
-            before, after = states("customer_curated")
-            change = step_trainer_trusted_change(lake.landing["step_trainer_landing"], before, after)
+            change = step_trainer_trusted_change(
+                lake.landing["step_trainer_landing"], before("customer_curated"), after("customer_curated")
+            )
         else:
-            states("accelerometer_trusted")  # must be refreshed first
-            _, steps_after = states("step_trainer_trusted")
-            curated_before, curated_after = states("customer_curated")
-            busy = lake.busy_instants()
-            readings = lake.landing["accelerometer_landing"]
-            change = machine_learning_curated_change(readings, steps_after, curated_before, curated_after, busy)
+            change = machine_learning_curated_change(
+                lake.landing["accelerometer_landing"],
+                after("step_trainer_trusted"),
+                before("customer_curated"),
+                after("customer_curated"),
+                lake.busy_instants(),
+            )
         try:
-            store.update(name, change.added, change.removed, {"refresh_run": run_id})
+            changed = any(not keys.isEmpty() for keys in change.held)
+            if changed or inputs:  # without a change, only the versions of the inputs are recorded anew
+                info = {"inputs": {n: c.seq for n, c in inputs.items()}}
+                added, removed = (change.added, change.removed) if changed else (None, [])
+                store.update(name, added, removed, info, current)
+                committed.append(name)
         finally:
             for keys in change.held:
                 keys.unpersist()
-    return run_id
+    return committed
 
 
 def _built_lake(spark: SparkSession, tables_dir: str) -> Lake:
@@ -212,7 +223,8 @@ def _built_lake(spark: SparkSession, tables_dir: str) -> Lake:
 
 
 def _refreshed(spark: SparkSession, tables_dir: str, zone: str) -> DataFrame:
-    lake = _built_lake(spark, tables_dir)
+    lake = Lake(ZoneStore(spark, scratch_dir(spark, "lake")), read_landing(spark, tables_dir))
+    lake.run(zones=ZONE_TABLES[: ZONE_TABLES.index(zone) + 1])
     refresh_lake(lake, read_customer_delivery(spark, tables_dir), upto=zone)
     return lake.store.read(zone)
 
@@ -245,14 +257,32 @@ def machine_learning_curated_refresh(spark: SparkSession, tables_dir: str) -> Da
 def lake_incremental_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Refresh all five zones after the later delivery; stopped once and resumed.
 
-    The first attempt stops after refreshing two zones; the resumed run with
-    the same run id finishes the other three.  Returns row counts per zone.
+    The first attempt stops after refreshing two zones; the next one finds
+    them up to date and finishes the other three.  Returns row counts per zone.
     """
+    return _lake_after_delivery(spark, tables_dir).row_counts()
+
+
+def _lake_after_delivery(spark: SparkSession, tables_dir: str) -> Lake:
     lake = _built_lake(spark, tables_dir)
     delivery = read_customer_delivery(spark, tables_dir)
-    run_id = refresh_lake(lake, delivery, upto="accelerometer_trusted")
-    refresh_lake(lake, delivery, run_id=run_id)
-    return lake.row_counts()
+    refresh_lake(lake, delivery, upto="accelerometer_trusted")
+    refresh_lake(lake, delivery)
+    return lake
+
+
+def zone_compaction(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Merge the parts that refreshes left in the stored zones; rows and files of each zone.
+
+    Returns ``table_name``, ``row_count``, ``files_before`` and ``files_after``.
+    """
+    lake = _lake_after_delivery(spark, tables_dir)
+    before = {n: lake.store.files(n)[0] for n in ZONE_TABLES}
+    for name in ZONE_TABLES:
+        lake.store.compact(name)
+    files = [(n, before[n], lake.store.files(n)[0]) for n in ZONE_TABLES]
+    counted = spark.createDataFrame(files, "table_name string, files_before bigint, files_after bigint")
+    return lake.row_counts().join(counted, "table_name").select("table_name", "row_count", "files_before", "files_after")
 
 
 # --- change reports -------------------------------------------------------------

@@ -99,12 +99,27 @@ class ZoneStore:
             raise ValueError(f"zone {name!r} is made of several parts; compact it first")
         return f"{self.zone_dir(name)}/{c.version}"
 
-    def compact(self, name: str) -> Commit:
-        """Rewrite a zone made of several parts as one segment (a no-op otherwise)."""
+    def files(self, name: str, commit: Commit | None = None) -> tuple[int, int]:
+        """Number and total size of the files that hold the rows of a commit (the current one by default)."""
+        paths = [f"{self.zone_dir(name)}/{s['path']}" for s in self._segments(commit or self.current(name))]
+        rows = self.spark.read.schema(self.schema(name)).format(self.fmt).load(paths)
+        files = rows.select("_metadata.file_path", "_metadata.file_size").distinct()
+        return tuple(files.agg(F.count("*"), F.coalesce(F.sum("file_size"), F.lit(0))).first())
+
+    def compact(self, name: str, file_bytes: int = 256 << 20) -> Commit:
+        """Rewrite a zone made of several parts as one segment of files of about ``file_bytes``.
+
+        A zone of one part stays as it is.  The parts stay readable, and an
+        update committed meanwhile makes this fail instead of being undone.
+        """
+        seq = self._next_seq(name)
         c = self.current(name)
         if len(self._segments(c)) == 1 and not c.info.get("tombstones"):
             return c
-        return self.write(name, self.read_commit(name, c), {"replaced_seq": c.seq, "compacted": True})
+        _, size = self.files(name, c)
+        rows = self.read_commit(name, c).repartition(max(1, -(-size // file_bytes)))
+        info = {"replaced_seq": c.seq, "compacted": True, "inputs": c.info.get("inputs", {})}
+        return self.write(name, rows, info, seq=seq)
 
     def _commit(self, name: str, version: str, info: dict, seq: int | None = None) -> Commit:
         """Make ``version`` current as commit ``seq``, or as the next one.
@@ -122,15 +137,22 @@ class ZoneStore:
     def _new_name(prefix: str) -> str:
         return f"{prefix}-{int(time.time() * 1000):013d}-{uuid.uuid4().hex[:8]}"
 
-    def write(self, name: str, df: DataFrame, info: dict | None = None, partition_by: list[str] | None = None) -> Commit:
-        """Write ``df`` as a new version of zone ``name`` and switch to it."""
+    def write(
+        self,
+        name: str,
+        df: DataFrame,
+        info: dict | None = None,
+        partition_by: list[str] | None = None,
+        seq: int | None = None,
+    ) -> Commit:
+        """Write ``df`` as a new version of zone ``name`` and switch to it, as commit ``seq`` if given."""
         version = self._new_name("v")
         path = f"{self.zone_dir(name)}/{version}"
         writer = df.write.mode("errorifexists").format(self.fmt)
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.save(path)
-        return self._commit(name, version, info or {})
+        return self._commit(name, version, info or {}, seq)
 
     def update(
         self,
@@ -138,17 +160,23 @@ class ZoneStore:
         added: DataFrame | None,
         removed: list[tuple[str, DataFrame, bool]],
         info: dict | None = None,
+        base: Commit | None = None,
     ) -> Commit:
         """Add rows and remove keys without rewriting the zone; switch when all is written.
 
+        ``base`` is the commit that the change was planned on (by default the
+        current one); if the zone has moved on since, this fails.
+
         ``removed`` holds ``(column, one-column key table, null_safe)``: rows
         whose ``column`` equals a key (null equal to null when ``null_safe``)
         leave the zone.
         """
+        seq = self._next_seq(name)  # taken before the zone is read, so a later commit makes this one fail
         prev = self.current(name)
         if prev is None:
             raise FileNotFoundError(f"zone {name!r} has no version to update")
-        seq = self._next_seq(name)
+        if base is not None and base.seq != prev.seq:
+            raise FileExistsError(f"zone {name!r} was changed since commit {base.seq}")
         segments = list(self._segments(prev))
         tombstones = list(prev.info.get("tombstones", []))
         for column, keys, null_safe in removed:
