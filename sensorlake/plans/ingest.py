@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sensorlake.session import scratch_dir
 from sensorlake.sources import raw_lines as R
 from sensorlake.sources.tables import read_table
 
@@ -33,8 +34,8 @@ def step_trainer_landing_ingest(spark: SparkSession, tables_dir: str) -> DataFra
 
 
 def landing_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Raw lines that cannot become a row, with the reason."""
-    return R.quarantine(_classified(spark, tables_dir))
+    """Raw lines that cannot become a row, with the reason, stored with their counts per entity."""
+    return R.store_quarantine(_classified(spark, tables_dir), scratch_dir(spark, "quarantine"))
 
 
 def landing_cast_failures(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -64,7 +65,6 @@ def landing_lines_incremental_ingest(spark: SparkSession, tables_dir: str, runs:
     outputs but before its commit, and the run after it takes its files
     again.  Returns the status of every line over all committed runs.
     """
-    from sensorlake.session import scratch_dir
     from sensorlake.sources.ingest_log import IngestLog
 
     lines = read_table(spark, tables_dir, "landing_lines")

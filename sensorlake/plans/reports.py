@@ -543,9 +543,16 @@ def null_key_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def trusted_reading_sample(spark: SparkSession, tables_dir: str, fraction: float = 0.01, seed: int = 17) -> DataFrame:
-    """A Bernoulli sample of trusted readings; the seed makes it repeatable."""
-    at = zone_frames(spark, tables_dir)["accelerometer_trusted"]
-    return at.sample(withReplacement=False, fraction=fraction, seed=seed)
+    """Each trusted reading with probability ``fraction``; the same seed picks the same rows.
+
+    A row is picked by a hash of its place in the landing files, before the
+    owner check, so neither partitioning nor the join plan changes the sample.
+    """
+    place = F.xxhash64(F.lit(seed), "_metadata.file_name", "_metadata.row_index")
+    picked = read_table(spark, tables_dir, "accelerometer_landing").where(
+        F.pmod(place, F.lit(1 << 40)) < F.lit(int(fraction * (1 << 40)))
+    )
+    return Z.accelerometer_trusted(picked, zone_frames(spark, tables_dir)["customer_trusted"])
 
 
 QUANTILE_POINTS = (0.01, 0.05, 0.25, 0.5, 0.75, 0.95, 0.99)

@@ -56,6 +56,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     if not root and current.isDefined():
         root = current.get()
     if not root:
+        if not sc.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         root = tempfile.mkdtemp(prefix="sensorlake-checkpoints-")
     if not current.isDefined():
         sc.setCheckpointDir(root)

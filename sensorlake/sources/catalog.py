@@ -10,6 +10,8 @@ name and the qualified ``spark_catalog.<database>.<name>``.
 
 from __future__ import annotations
 
+from hashlib import sha256
+
 from pyspark.sql import SparkSession
 
 from sensorlake.schemas import LANDING_TABLES, TABLE_SCHEMAS, ZONE_TABLES, ddl
@@ -44,9 +46,10 @@ def declare_table(
     fmt: str,
     properties: dict[str, str] | None = None,
 ) -> None:
-    """Declare ``qualified`` over ``location`` if absent; re-point it if it lives elsewhere.
+    """Declare ``qualified`` over ``location`` if absent.
 
-    ``properties`` become table properties (and are updated on re-pointing).
+    A zone's table, which has ``properties``, is re-pointed if it lives
+    elsewhere; any other existing table is left alone.
     """
     props = properties or {}
     if not spark.catalog.tableExists(qualified):
@@ -55,10 +58,9 @@ def declare_table(
             f"CREATE TABLE IF NOT EXISTS {qualified} ({ddl(TABLE_SCHEMAS[name])}) "
             f"USING {fmt} LOCATION '{location}'{tail}"
         )
-    elif not _same_location(table_location(spark, qualified), location):
+    elif props and not _same_location(table_location(spark, qualified), location):
         spark.sql(f"ALTER TABLE {qualified} SET LOCATION '{location}'")
-        if props:
-            spark.sql(f"ALTER TABLE {qualified} SET TBLPROPERTIES ({_properties(props)})")
+        spark.sql(f"ALTER TABLE {qualified} SET TBLPROPERTIES ({_properties(props)})")
         spark.sql(f"REFRESH TABLE {qualified}")
 
 
@@ -66,12 +68,16 @@ def register_lake(
     spark: SparkSession,
     store: ZoneStore,
     landing_locations: dict[str, tuple[str, str]],
-    database: str = "default",
+    database: str | None = None,
 ) -> dict[str, str]:
     """Register the landing tables (``name -> (location, format)``) and the five zones.
 
+    Each set of landing tables has a database of its own unless one is named,
+    so two lakes in one catalog never take each other's tables.
     Returns name -> qualified name.
     """
+    if database is None:
+        database = f"lake_{sha256(repr(sorted(landing_locations.items())).encode()).hexdigest()[:12]}"
     spark.sql(f"CREATE DATABASE IF NOT EXISTS spark_catalog.{database}")
     names: dict[str, str] = {}
     for n in LANDING_TABLES:

@@ -102,6 +102,15 @@ def quarantine(classified: DataFrame) -> DataFrame:
     return classified.where(F.col("status") == "quarantined").select(*QUARANTINE_COLUMNS)
 
 
+def store_quarantine(classified: DataFrame, folder: str) -> DataFrame:
+    """Write the bad lines as a table, and their number per entity as another beside it; returns the first."""
+    spark = classified.sparkSession
+    quarantine(classified).write.parquet(f"{folder}/quarantine")
+    stored = spark.read.parquet(f"{folder}/quarantine")
+    stored.groupBy("entity").agg(F.count("*").alias("lines")).write.parquet(f"{folder}/quarantine_counts")
+    return stored
+
+
 def statuses(classified: DataFrame) -> DataFrame:
     return classified.select(*STATUS_COLUMNS)
 
@@ -155,18 +164,22 @@ def key_spellings(classified: DataFrame) -> DataFrame:
 
 
 def inferred_schema(classified: DataFrame) -> DataFrame:
-    """Per entity and raw key: the merged JSON type of its values over all parseable objects.
+    """Per entity and raw key: the type that Spark's JSON reader infers from all good lines.
 
-    Like Spark's JSON schema inference, keys are taken as written and types
-    are merged across lines (``schema_of_variant_agg``); the aggregation is
-    partial per task, so only one row per key and task is shuffled.
+    Keys are taken as written and types are merged across lines; the
+    aggregation is partial per task, so only one row per key and task is
+    shuffled.  As in the reader, numbers with a fraction are ``double``, and
+    values without a common type, or all null, are ``string``.
     """
+    merged = F.schema_of_variant_agg("v")
+    for pattern, name in (("DECIMAL\\(\\d+,[1-9]\\d*\\)", "DOUBLE"), ("VARIANT|VOID", "STRING"), ("OBJECT<", "STRUCT<")):
+        merged = F.regexp_replace(merged, pattern, name)
     objects = classified.where(F.col("reason").isNull() & (F.col("status") == "loaded"))
     fields = objects.select(
         "entity", F.explode(F.variant_get(F.try_parse_json(F.col("text")), "$", "map<string,variant>")).alias("k", "v")
     )
     return fields.groupBy("entity", F.col("k").alias("column_name")).agg(
-        F.schema_of_variant_agg("v").alias("inferred_type"),
+        F.lower(merged).alias("inferred_type"),
         F.count(F.lit(1)).alias("lines"),
         F.sum(J.present(F.col("v"), J.kind_of(F.col("v"))).cast("long")).alias("non_null_lines"),
     )

@@ -129,3 +129,22 @@ def test_reading_landing_files_gives_the_same_rows(spark, small_dir, tmp_path):
     assert got == Counter((r.file_path, r.line_no, r.line) for r in lines)
     typed = Counter(map(tuple, R.typed_rows(R.classify(read), "customer").collect()))
     assert typed == Counter(map(tuple, ingest.customer_landing_ingest(spark, small_dir).collect()))
+
+
+def test_inferred_types_are_those_of_the_json_reader(spark, tmp_path):
+    # made-up lines: fractions, whole numbers, mixed and missing values
+    texts = ['{"a":1,"b":0.5,"c":1,"d":null,"e":{"f":1.5}}', '{"a":2,"b":3,"c":"x","d":null,"e":{"f":2}}']
+    rows = [("customer/landing/d/x.json", i, t, T0) for i, t in enumerate(texts)]
+    lines = spark.createDataFrame(rows, "file_path string, line_no bigint, line string, file_modified timestamp")
+    (tmp_path / "x.json").write_text("\n".join(texts))
+    read = {f.name: f.dataType.simpleString() for f in spark.read.json(str(tmp_path / "x.json")).schema}
+    got = {r.column_name: r.inferred_type.replace(": ", ":") for r in R.inferred_schema(R.classify(lines)).collect()}
+    assert got == read
+
+
+def test_quarantine_is_stored_and_counted(spark):
+    folder = scratch_dir(spark, "test-quarantine")
+    stored = R.store_quarantine(R.classify(made_up_lines(spark)), folder)
+    counts = {r.entity: r.lines for r in spark.read.parquet(f"{folder}/quarantine_counts").collect()}
+    assert counts == Counter(r.entity for r in stored.collect())
+    assert counts["accelerometer"] == 4

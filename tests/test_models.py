@@ -41,6 +41,17 @@ def test_linear_fit_equals_numpy(spark, small_dir):
     assert abs(row.r2 - r2) < 1e-6
 
 
+def test_fit_of_a_far_target_with_a_small_spread(spark):
+    # made-up rows: repeated keys on both sides, a null key, and a target far from zero
+    left = spark.createDataFrame([(i % 5, 1e6 + 0.001 * (i % 5)) for i in range(20)] + [(None, 1.0)], "t long, y double")
+    right = spark.createDataFrame([(i % 5, float(i % 5), float(i)) for i in range(15)], "t long, a double, b double")
+    n, (intercept, a, b), r2 = models.paired_least_squares(left, "t", "y", right, "t", ["a", "b"])
+    assert n == 60
+    assert np.allclose([intercept, a, b], [1e6, 0.001, 0], atol=1e-7)
+    assert r2 > 0.999
+    assert models.paired_least_squares(left.limit(0), "t", "y", right, "t", ["a", "b"]) == (0, None, None)
+
+
 def test_classifier_beats_base_rate_on_held_out_pairs(spark, mid_dir):
     scored = models.near_object_classifier(spark, mid_dir)
     stats = scored.agg(

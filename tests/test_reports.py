@@ -112,7 +112,12 @@ def test_sample_is_repeatable_sub_bag(spark, mid_dir):
 
     population = Counter(map(tuple, zone_frames(spark, mid_dir)["accelerometer_trusted"].collect()))
     a = Counter(map(tuple, reports.trusted_reading_sample(spark, mid_dir).collect()))
+    partitions = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "5")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     b = Counter(map(tuple, reports.trusted_reading_sample(spark, mid_dir).collect()))
+    spark.conf.set("spark.sql.shuffle.partitions", partitions)
+    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
     assert a == b
     assert all(population[r] >= k for r, k in a.items())
     n = sum(population.values())

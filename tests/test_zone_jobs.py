@@ -5,7 +5,12 @@ from __future__ import annotations
 import pytest
 
 from sensorlake.plans import jobs
+from sensorlake.plans.lake import Lake
 from sensorlake.plans.reference_sql import reference_sql
+from sensorlake.session import scratch_dir
+from sensorlake.sources.catalog import register_lake
+from sensorlake.sources.tables import read_landing
+from sensorlake.sources.zones import ZoneStore
 from tests.compare import assert_same
 
 ZONE_QUERIES = [
@@ -80,9 +85,13 @@ def test_failed_write_keeps_previous_zone(spark, small_dir):
     assert len(store.commits("accelerometer_trusted")) == 1
 
 
-def test_catalog_tables_carry_zone_properties(spark, small_dir):
-    jobs.catalog_zone_tables(spark, small_dir).collect()
-    props = {r.key: r.value for r in spark.sql("SHOW TBLPROPERTIES spark_catalog.default.customer_curated").collect()}
-    assert props.get("sensorlake.zone") == "customer_curated"
-    assert int(props["sensorlake.commit"]) >= 1
-    assert spark.sql("SELECT * FROM customer_landing").count() == spark.table("spark_catalog.default.customer_landing").count()
+def test_each_lake_has_its_own_catalog_tables(spark, small_dir, mid_dir):
+    names = {}
+    for folder in (small_dir, mid_dir):
+        store = ZoneStore(spark, scratch_dir(spark, "test-lake"))
+        Lake(store, read_landing(spark, folder)).run()
+        names[folder] = register_lake(spark, store, jobs.landing_locations(folder))
+    for folder, tables in names.items():
+        assert spark.table(tables["customer_landing"]).count() == read_landing(spark, folder)["customer_landing"].count()
+        props = {r.key: r.value for r in spark.sql(f"SHOW TBLPROPERTIES {tables['customer_curated']}").collect()}
+        assert props["sensorlake.zone"] == "customer_curated"
