@@ -61,8 +61,11 @@ def fit_ordinal_model(
 ) -> OrdinalModel:
     """Fit on texts with whole grades from 0, or on ``max_rows`` of them chosen by their hash.
 
-    Tokens of fewer than ``min_rows`` texts get no weight.  Rows with a null text or grade are left out.  Without two grades, every
-    text has the grade that there is.
+    A token counts by how many standard errors the grades of its texts are off
+    those of all texts, less three: few texts are toxic, by a word or two, and
+    many harmless words would otherwise outweigh these.  Tokens of fewer than
+    ``min_rows`` texts get no weight.  Rows with a null text or grade are left
+    out.  Without two grades, every text has the grade that there is.
     """
 
     def features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -82,10 +85,15 @@ def fit_ordinal_model(
     sizes = np.diff(tokens.offsets.to_numpy())
     column, row = tokens.flatten().to_numpy(), np.repeat(np.arange(len(sizes)), sizes)
     value = np.repeat(1 / np.log1p(sizes), sizes)
-    known = (np.bincount(column, minlength=buckets) >= min_rows)[column]
-    column, row, value = column[known], row[known], value[known]
     reached = grades[:, None] > np.arange(levels)
     share = np.clip(reached.mean(0), 1e-3, 1 - 1e-3)
+    texts, telling = np.bincount(column, minlength=buckets), np.zeros(buckets)
+    for level in range(levels):
+        off = np.bincount(column, reached[row, level], buckets) - texts * share[level]
+        telling = np.maximum(telling, np.abs(off) / np.sqrt(texts * share[level] * (1 - share[level]) + 1) - 3)
+    telling[texts < min_rows] = 0
+    known = telling[column] > 0
+    column, row, value = column[known], row[known], (value * telling[column])[known]
     thresholds = np.log(1 / share - 1)
     squares, steps = np.full(buckets, 1e-10), np.full(levels, 1e-10)
     for _ in range(epochs):  # full-batch AdaGrad on the likelihood of each grade's interval
@@ -104,7 +112,7 @@ def fit_ordinal_model(
         np.add.at(by_level, grades + 1, -d_lower / len(sizes))
         steps += by_level[1:-1] ** 2
         thresholds = np.maximum.accumulate(thresholds - 0.1 * by_level[1:-1] / np.sqrt(steps))
-    return OrdinalModel(weights, thresholds)
+    return OrdinalModel(weights * telling, thresholds)
 
 
 def grade_texts(

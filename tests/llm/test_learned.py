@@ -37,9 +37,10 @@ def test_grades_of_held_out_documents(spark, data_root):
     assert (model.thresholds[1:] >= model.thresholds[:-1]).all()
     found = grade_texts(rated.where("doc_id % 3 = 1"), model, at_least=2, carried=["grade"]).toPandas()
     good = found.tail_probability >= 0.5
-    assert (good == (found.grade == 2)).mean() > 0.9
+    assert (good == (found.grade == 2)).mean() > 0.97
+    assert good[found.grade == 0].mean() < 0.12
     means = found.groupby("grade").expected_grade.mean()
-    assert max(means[0], means[1]) < means[2] - 0.3  # this sample has too few toxic texts to part them from poor ones
+    assert means[0] < 0.6 < means[1] < 1.4 < means[2]
 
 
 def test_grading_odd_tables(spark):
