@@ -13,6 +13,7 @@ from __future__ import annotations
 import os
 import re
 import uuid
+from array import array
 from collections.abc import Iterable, Iterator
 from itertools import accumulate
 
@@ -34,46 +35,62 @@ PIECE = re.compile(
 LATIN = re.compile(r"[\t\n\r\x20-\x7e\xa1-\xac\xae-ɏ–-…€]*+")
 
 
+class ByteSigns(dict):
+    """The printable signs that stand for a character's bytes in a byte-level vocabulary."""
+
+    def __init__(self, byte_level):
+        self.byte_level = byte_level
+
+    def __missing__(self, code: int) -> str:
+        self[code] = found = self.byte_level.pre_tokenize_str(chr(code))[0][0]
+        return found
+
+
+class PieceIds(dict):
+    """The ids of each piece of text, merged when first asked for; up to ``remember`` pieces are kept."""
+
+    def __init__(self, model, signs: ByteSigns, code: str, remember: int):
+        self.model, self.signs, self.code, self.remember = model, signs, code, remember
+
+    def __missing__(self, piece: str) -> bytes:
+        if len(self) >= self.remember:
+            self.clear()
+        found = array(self.code, [t.id for t in self.model.tokenize(piece.translate(self.signs))]).tobytes()
+        self[piece] = found
+        return found
+
+
 class TextEncoder:
-    """Ids of texts by a byte-level tokenizer file, remembering up to ``remember`` pieces.
+    """Ids of texts by a tokenizer file, remembering up to ``remember`` pieces.
 
-    The pieces of a language repeat, so each is merged once.  The ids are those
-    of the whole text: no merge crosses a piece's edge.
+    With a byte-level vocabulary each piece is merged once, as those of a
+    language repeat.  The ids are those of the whole text: no merge crosses a
+    piece's edge.
     """
 
     def __init__(self, tokenizer_file: str, remember: int = 1_000_000):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark already runs a task per core
         from tokenizers import Tokenizer
+        from tokenizers.pre_tokenizers import ByteLevel
 
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
-        self.size = self.tokenizer.get_vocab_size()
+        split = self.tokenizer.pre_tokenizer
+        self.in_pieces = self.tokenizer.normalizer is None and isinstance(split, ByteLevel) and not split.add_prefix_space
         self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
-        self.dtype = np.dtype("<u2" if self.size <= 1 << 16 else "<u4")
-        self.remember = remember
-        self.known: dict[str, bytes] = {}
+        self.dtype = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
+        signs = ByteSigns(ByteLevel(add_prefix_space=False, use_regex=False))
+        self.known = PieceIds(self.tokenizer.model, signs, self.dtype.char, remember)
 
     def encode(self, texts: Iterable[str | None]) -> Iterator[np.ndarray]:
         """One array of ids per text; a null text has none."""
         for text in texts:
             if not text:
                 yield np.empty(0, self.dtype)
-            elif LATIN.fullmatch(text) and not any(t in text for t in self.special):
-                yield np.frombuffer(self._pieces(PIECE.findall(text)), self.dtype)
+            elif self.in_pieces and LATIN.fullmatch(text) and not any(t in text for t in self.special):
+                yield np.frombuffer(b"".join(map(self.known.__getitem__, PIECE.findall(text))), self.dtype)
             else:
                 yield np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, self.dtype)
 
-    def _pieces(self, pieces: list[str]) -> bytes:
-        try:
-            return b"".join(map(self.known.__getitem__, pieces))
-        except KeyError:
-            pass
-        if len(self.known) > self.remember:
-            self.known.clear()
-        new = list(set(pieces).difference(self.known))
-        for piece, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False), strict=True):
-            self.known[piece] = np.array(found.ids, self.dtype).tobytes()
-        return b"".join(map(self.known.__getitem__, pieces))
-
 
 _encoders: dict[str, TextEncoder] = {}
 

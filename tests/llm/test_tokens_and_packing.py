@@ -29,7 +29,9 @@ def plain(tokenizer_file, text, end):
     return np.array([*ids, end], "<u4").tobytes()
 
 
-def test_encoder_gives_the_ids_of_whole_texts(spark, small_dir, tokenizer_file):
+@pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
+def test_encoder_gives_the_ids_of_whole_texts(spark, small_dir, name):
+    tokenizer_file = os.path.join(os.environ["TOKENIZER_DIR"], name)
     texts = [r.text for r in spark.read.parquet(f"{small_dir}/documents.parquet").select("text").collect()] + ODD
     whole = Tokenizer.from_file(tokenizer_file).encode_batch(texts, add_special_tokens=False)
     for text, expected, found in zip(texts, whole, text_encoder(tokenizer_file).encode(texts), strict=True):
