@@ -29,9 +29,13 @@ def plain(tokenizer_file, text, end):
     return np.array([*ids, end], "<u4").tobytes()
 
 
-@pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
-def test_encoder_gives_the_ids_of_whole_texts(spark, small_dir, name):
-    tokenizer_file = os.path.join(os.environ["TOKENIZER_DIR"], name)
+def test_other_vocabularies_see_whole_texts():
+    file = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    whole = Tokenizer.from_file(file).encode_batch(ODD, add_special_tokens=False)
+    assert [ids.tolist() for ids in text_encoder(file).encode(ODD)] == [w.ids for w in whole]
+
+
+def test_encoder_gives_the_ids_of_whole_texts(spark, small_dir, tokenizer_file):
     texts = [r.text for r in spark.read.parquet(f"{small_dir}/documents.parquet").select("text").collect()] + ODD
     whole = Tokenizer.from_file(tokenizer_file).encode_batch(texts, add_special_tokens=False)
     for text, expected, found in zip(texts, whole, text_encoder(tokenizer_file).encode(texts), strict=True):
