@@ -196,6 +196,11 @@ class ZoneStore:
     def _segments(self, commit: Commit) -> list[dict]:
         return commit.info.get("segments") or [{"path": commit.version, "seq": commit.seq}]
 
+    def folders(self, name: str, commit: Commit) -> list[str]:
+        """The folders that hold a commit's rows and removed keys."""
+        parts = [*self._segments(commit), *commit.info.get("tombstones", [])]
+        return [f"{self.zone_dir(name)}/{part['path']}" for part in parts]
+
     def commit_at(self, name: str, seq: int) -> Commit:
         text = self._markers(name).read(seq)
         if text is None:

@@ -13,6 +13,9 @@ LANDING = (
     "accelerometer_landing",
     "step_trainer_landing",
     "landing_lines",
+    "customer_landing_delta_2",
+    "zone_versions",
+    "zone_reads",
 )
 
 
@@ -35,6 +38,8 @@ def _norm_value(v):
         return v.date().isoformat() if v == v.normalize() else v.isoformat()
     if hasattr(v, "isoformat"):
         return v.isoformat()
+    if hasattr(v, "tolist") and getattr(v, "ndim", 0):
+        return tuple(_norm_value(x) for x in v.tolist())
     if hasattr(v, "item"):
         return _norm_value(v.item())
     return v
