@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 from collections import defaultdict
+from functools import cache
 
 import numpy as np
 import pytest
@@ -24,8 +25,11 @@ def tokenizer_file() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 
 
+tokenizer = cache(Tokenizer.from_file)
+
+
 def plain(tokenizer_file, text, end):
-    ids = Tokenizer.from_file(tokenizer_file).encode(text or "", add_special_tokens=False).ids
+    ids = tokenizer(tokenizer_file).encode(text or "", add_special_tokens=False).ids
     return np.array([*ids, end], "<u4").tobytes()
 
 
