@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 
 import duckdb
+import numpy as np
 import pandas as pd
 
 LANDING = (
@@ -38,8 +39,8 @@ def _norm_value(v):
         return v.date().isoformat() if v == v.normalize() else v.isoformat()
     if hasattr(v, "isoformat"):
         return v.isoformat()
-    if hasattr(v, "tolist") and getattr(v, "ndim", 0):
-        return tuple(_norm_value(x) for x in v.tolist())
+    if isinstance(v, (list, np.ndarray)):
+        return tuple(_norm_value(x) for x in v)
     if hasattr(v, "item"):
         return _norm_value(v.item())
     return v
