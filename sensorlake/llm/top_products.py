@@ -90,10 +90,12 @@ def _blocks(table: pa.Table, k: int) -> dict[int, QueryBlock]:
 
 
 def _meet(blocks: dict[int, QueryBlock], batch: pa.RecordBatch | pa.Table, bucket_rows: int) -> None:
+    """Offer the vectors of a batch by falling length; a batch can hold rows of several files, in any order."""
     keys, vectors = batch.column("key").to_numpy(), batch.column("vector")
+    order = np.argsort(-batch.column("length").to_numpy(), kind="stable")
     sizes = np.asarray(pa.compute.list_value_length(vectors))
     for d, block in blocks.items():
-        own = np.flatnonzero(sizes == d)
+        own = order[sizes[order] == d]
         for first in range(0, len(own), bucket_rows):
             some = own[first : first + bucket_rows]
             values = vectors.take(pa.array(some))
@@ -130,7 +132,7 @@ def top_inner_products(
     ordered = clean(vectors).withColumn("length", length).repartitionByRange(F.desc("length"), "key")
     every = storage.save_table(ordered.sortWithinPartitions(F.desc("length"), "key"), f"{folder}/vectors")
     asked = storage.save_table(clean(queries), f"{folder}/queries")
-    longest = every.orderBy(F.desc("length"), "key").limit(bucket_rows).select("key", "vector").toArrow()
+    longest = every.orderBy(F.desc("length"), "key").limit(bucket_rows).toArrow()
     parts = max(1, ceil(asked.count() / query_block))
 
     def search(part: int) -> DataFrame:
@@ -152,7 +154,7 @@ def top_inner_products(
                 columns = [block.queries[row] + (part << 32), block.keys[row], partner, product]
                 yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["query", "query_id", "key", "score"])
 
-        return every.select("key", "vector").mapInArrow(find, "query long, query_id long, key long, score double")
+        return every.mapInArrow(find, "query long, query_id long, key long, score double")
 
     found = reduce(DataFrame.unionByName, [search(part) for part in range(parts)])
     order = Window.partitionBy("query").orderBy(F.desc("score"), "key")

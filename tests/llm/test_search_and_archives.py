@@ -30,6 +30,30 @@ def test_top_products_equal_brute_force(spark, spread):
     assert top_inner_products(vectors.limit(0), vectors).count() == 0
 
 
+def test_top_products_with_several_stored_files_in_one_partition(spark):
+    draw = np.random.default_rng(3)
+    short = draw.integers(-(2**20), 2**20, (600, 8))  # many different values, so these make the largest files, which are read first
+    long = 2**22 * draw.integers(-1, 2, (600, 8))
+    matrix = np.concatenate([short, long]).astype(float)
+    vectors = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(matrix)], "vec_id long, embedding array<double>")
+    settings = {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.files.minPartitionNum": "1"}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    try:
+        found = top_inner_products(vectors, vectors.where("vec_id % 20 = 0"), k=5, bucket_rows=64).collect()
+    finally:
+        for name in settings:
+            spark.conf.unset(name)
+    expected = []
+    for q in range(0, 1200, 20):
+        products = matrix @ matrix[q]
+        best = sorted((-products[i], i) for i in range(1200) if i != q)[:5]
+        expected += [(q, n + 1, i, -p) for n, (p, i) in enumerate(best)]
+    missing = set(expected) - set(map(tuple, found))
+    assert not missing, f"{len(missing)} of {len(expected)} partners missing"
+    assert len(found) == len(expected)
+
+
 def test_archives_return_every_page(spark):
     long = "<p>é" * 60
     rows = [(i, f"http://a/{i}", f"<html>page {i % 40} " + "text " * (i % 40)) for i in range(200)]
