@@ -20,7 +20,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sensorlake.llm import storage
@@ -137,58 +137,92 @@ def linked(items: list[np.ndarray], threshold: float) -> np.ndarray:
         label = new
 
 
-def near_duplicate_classes(
+def text_digest(text: str) -> Column:
+    """128 bits that tell texts apart; a null text is empty."""
+    return F.unhex(F.md5(F.coalesce(F.col(text).cast("string"), F.lit("")).cast("binary")))
+
+
+def near_duplicate_classes(docs: DataFrame, key: str = "doc_id", text: str = "text", **settings) -> DataFrame:
+    """``key`` and ``class_id``, the smallest key of its class, for each row of ``docs``.
+
+    Rows with a null key belong to a class too, but never name it unless it has
+    no other key.  ``find_classes`` says what a class is, and takes the settings.
+    """
+    signed, classes = find_classes(docs, key, text, **settings)
+    smallest = classes.groupBy("label").agg(F.min("first").alias("first"))
+    by_text = classes.select("fingerprint", "label").join(smallest, "label").select("fingerprint", F.col("first.key").alias("class_id"))
+    return signed.select("key", "fingerprint").join(by_text, "fingerprint").select(F.col("key").alias(key), "class_id")
+
+
+def one_of_each_class(docs: DataFrame, key: str = "doc_id", text: str = "text", **settings) -> DataFrame:
+    """One row of ``docs`` for each class: the one with the smallest key, null keys last.
+
+    Rows are told apart by key and text, so null and repeated keys are as good
+    as others.  ``find_classes`` says what a class is, and takes the settings.
+    """
+    _, classes = find_classes(docs, key, text, **settings)
+    kept = classes.groupBy("label").agg(F.min("first").alias("first")).select("first.key", "first.digest")
+    rows = docs.select(F.struct(*docs.columns).alias("row"), F.col(key).cast("long").alias("own_key"), text_digest(text).alias("own_digest"))
+    same = F.col("own_key").eqNullSafe(F.col("key")) & (F.col("own_digest") == F.col("digest"))
+    return rows.join(kept, same, "left_semi").dropDuplicates(["own_key", "own_digest"]).select("row.*")
+
+
+def find_classes(
     docs: DataFrame,
-    key: str = "doc_id",
-    text: str = "text",
+    key: str,
+    text: str,
     width: int = 5,
     threshold: float = 0.8,
     bands: int = 32,
     rows: int = 4,
     block_rows: int = 256,
     block_items: int = 4_000_000,
-) -> DataFrame:
-    """``key`` and ``class_id``, the smallest key of its class, for each row of ``docs``.
+) -> tuple[DataFrame, DataFrame]:
+    """The ``key`` and ``fingerprint`` of each row, and the class (``label``) of each fingerprint.
 
     Two texts are linked if the weighted Jaccard similarity of their shingles
     is at least ``threshold``; a class is all that links connect.  With the
     default bands, a pair at 0.8 is missed with a chance below one in ten
-    million.  Texts without a word are copies of each other.  Rows with a null
-    key belong to a class too, but never name it unless it has no other key.
+    million.  Texts without a word are copies of each other.  ``first`` is the
+    key and the text's digest of the fingerprint's first row, null keys last.
     """
     spark = docs.sparkSession
     folder = storage.new_folder(spark, "near-duplicates")
-    source = docs.select(F.col(key).cast("long").alias("key"), F.col(text).cast("string").alias("text"))
+    source = docs.select(
+        F.col(key).cast("long").alias("key"), text_digest(text).alias("digest"), F.col(text).cast("string").alias("text")
+    )
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def signed(keys, bags):
+        def signed(keys, digests, bags):
             signature = band_keys(bag_minhash(bags, bands * rows), rows)
             columns = [
                 pa.array(keys, pa.int64()),
+                pa.array(digests, pa.binary()),
                 pa.array([fingerprint(b) for b in bags], pa.binary()),
                 pa.array([int(c.sum()) for _, c in bags], pa.int64()),
                 pa.array([s if len(b[0]) else [] for s, b in zip(signature, bags)], pa.list_(pa.int64())),
             ]
-            return pa.RecordBatch.from_arrays(columns, names=["key", "fingerprint", "items", "bands"])
+            return pa.RecordBatch.from_arrays(columns, names=["key", "digest", "fingerprint", "items", "bands"])
 
         for batch in batches:
-            keys, bags, held = [], [], 0
-            for name, value in zip(batch.column(0).to_pylist(), batch.column(1)):
+            keys, digests, bags, held = [], [], [], 0
+            for name, digest, value in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), batch.column(2)):
                 keys.append(name)
+                digests.append(digest)
                 bags.append(shingles(value.as_py(), width))
                 held += len(bags[-1][0])
                 if held > 500_000:
-                    yield signed(keys, bags)
-                    keys, bags, held = [], [], 0
+                    yield signed(keys, digests, bags)
+                    keys, digests, bags, held = [], [], [], 0
             if keys:
-                yield signed(keys, bags)
+                yield signed(keys, digests, bags)
 
     signed = storage.save_table(
-        source.mapInArrow(sign, "key long, fingerprint binary, items long, bands array<long>"), f"{folder}/signatures"
+        source.mapInArrow(sign, "key long, digest binary, fingerprint binary, items long, bands array<long>"), f"{folder}/signatures"
     )
     # equal multisets are one text from here on
     distinct = signed.groupBy("fingerprint").agg(
-        F.min("key").alias("first"), F.first("items").alias("items"), F.first("bands").alias("bands")
+        F.min(F.struct(F.col("key").isNull().alias("unnamed"), "key", "digest")).alias("first"), F.first("items").alias("items"), F.first("bands").alias("bands")
     )
     texts = storage.save_table(distinct.withColumn("node", F.monotonically_increasing_id()), f"{folder}/texts")
 
@@ -220,7 +254,7 @@ def near_duplicate_classes(
             columns = [batch.column(c) for c in ("node", "label", "parts", "part")]
             yield pa.RecordBatch.from_arrays([*columns, pa.array(found, pa.binary())], names=["node", "label", "parts", "part", "items"])
 
-    candidates = source.join(placed, source["key"].eqNullSafe(placed["first"])).select(
+    candidates = source.join(placed, source["key"].eqNullSafe(placed["first.key"])).select(
         "text", "fingerprint", "node", "label", "parts", "part"
     )
     spelled = candidates.mapInArrow(spell_out, "node long, label long, parts long, part long, items binary")
@@ -257,7 +291,4 @@ def near_duplicate_classes(
     ends = links.select(F.col("src").alias("node")).union(links.select("dst"))
     classes = connected_components(ends, links)
     named = texts.select("fingerprint", "first", "node").join(classes, "node", "left")
-    named = named.withColumn("label", F.coalesce("label", "node"))
-    smallest = named.groupBy("label").agg(F.min("first").alias("class_id"))
-    by_text = named.join(smallest, "label").select("fingerprint", "class_id")
-    return signed.select("key", "fingerprint").join(by_text, "fingerprint").select(F.col("key").alias(key), "class_id")
+    return signed.select("key", "fingerprint"), named.select("fingerprint", "first", F.coalesce("label", "node").alias("label"))
