@@ -79,7 +79,11 @@ def learn_profiles(
 
 
 def predict_language(
-    docs: DataFrame, profiles: dict[str, np.ndarray], text: str = "text", carried: list[str] | None = None
+    docs: DataFrame,
+    profiles: dict[str, np.ndarray],
+    text: str = "text",
+    carried: list[str] | None = None,
+    unlearned: str | None = UNDETERMINED,
 ) -> DataFrame:
     """The ``carried`` columns of ``docs`` (all, by default) with ``lang_pred`` and ``score``.
 
@@ -88,17 +92,19 @@ def predict_language(
     An n-gram that a profile lacks counts as the profile's length out of place.
     The score is 1 where all n-grams stand in their places and 0 where the
     profile has none of them.  A text that is null or has no letter is
-    ``und`` with score 0, as is every text when no language was learned.  Of
-    languages as near, the first by name wins.
+    ``und`` with score 0.  When no language was learned, all others are
+    ``unlearned`` with score 0.  Of languages as near, the first by name wins.
     """
     kept = [c for c in carried or docs.columns if c.lower() not in ("lang_pred", "score")]
     names, size = list(profiles), max((len(p) for p in profiles.values()), default=1)
     places = [(np.sort(p), np.argsort(p)) for p in profiles.values()]
 
-    def guess(value: str | None) -> tuple[str, float]:
+    def guess(value: str | None) -> tuple[str | None, float]:
         codes, counts = ngram_counts(value)
-        if not len(codes) or not names:
+        if not len(codes):
             return UNDETERMINED, 0.0
+        if not names:
+            return unlearned, 0.0
         top = ranked(codes, counts, size)
         distances = []
         for codes, rank in places:
