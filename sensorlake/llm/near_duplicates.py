@@ -167,6 +167,12 @@ def one_of_each_class(docs: DataFrame, key: str = "doc_id", text: str = "text",
     return rows.join(kept, same, "left_semi").dropDuplicates(["own_key", "own_digest"]).select("row.*")
 
 
+def fetch_texts(source: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The rows of ``wanted`` with the ``text`` whose key and digest ``first`` names; repeated rows of ``source`` repeat."""
+    same = source["key"].eqNullSafe(wanted["first.key"]) & (source["digest"] == wanted["first.digest"])
+    return source.join(wanted, same).select("text", *(wanted[c] for c in wanted.columns if c != "first"))
+
+
 def find_classes(
     docs: DataFrame,
     key: str,
@@ -238,29 +244,27 @@ def find_classes(
     members = families.join(texts.drop("bands"), "node")
     parts = F.greatest(F.ceil(F.count("*") / block_rows), F.ceil(F.sum("items") / block_items))
     placed = members.join(members.groupBy("label").agg(parts.alias("parts")), "label").select(
-        "first", "fingerprint", "node", "label", "parts", F.pmod(F.xxhash64("node"), "parts").alias("part")
+        "first", "node", "label", "parts", F.pmod(F.xxhash64("node"), "parts").alias("part")
     )
 
     def spell_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        met = set()  # a row given several times is one text
         for batch in batches:
-            found = []
-            for value, wanted in zip(batch.column("text"), batch.column("fingerprint").to_pylist()):
-                hashes, counts = bag = shingles(value.as_py(), width)
-                if fingerprint(bag) != wanted:  # another text under the same key
-                    found.append(None)
+            own, found = [], []
+            for i, (node, value) in enumerate(zip(batch.column("node").to_pylist(), batch.column("text"))):
+                if node in met:
                     continue
+                met.add(node)
+                own.append(i)
+                hashes, counts = shingles(value.as_py(), width)
                 copy = np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
                 found.append(mix(np.repeat(hashes, counts) + copy.astype(np.uint64) * GOLDEN).tobytes())
-            columns = [batch.column(c) for c in ("node", "label", "parts", "part")]
+            columns = [batch.column(c).take(pa.array(own, pa.int64())) for c in ("node", "label", "parts", "part")]
             yield pa.RecordBatch.from_arrays([*columns, pa.array(found, pa.binary())], names=["node", "label", "parts", "part", "items"])
 
-    candidates = source.join(placed, source["key"].eqNullSafe(placed["first.key"])).select(
-        "text", "fingerprint", "node", "label", "parts", "part"
-    )
-    spelled = candidates.mapInArrow(spell_out, "node long, label long, parts long, part long, items binary")
+    spelled = fetch_texts(source, placed).mapInArrow(spell_out, "node long, label long, parts long, part long, items binary")
     blocks = (
-        spelled.where("items is not null")
-        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
+        spelled.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
         .select("node", "items", "label", F.least("part", "other").alias("a"), F.greatest("part", "other").alias("b"))
         .repartition("label", "a", "b")
         .sortWithinPartitions("label", "a", "b", "node")
@@ -282,6 +286,8 @@ def find_classes(
                     if len(nodes) > 1:
                         yield links()
                     block, nodes, items = now, [], []
+                if nodes and nodes[-1] == node:  # the same text from another task
+                    continue
                 nodes.append(node)
                 items.append(np.frombuffer(value.as_py(), np.uint64))
         if len(nodes) > 1:

@@ -7,7 +7,7 @@ from collections import Counter
 
 import numpy as np
 
-from sensorlake.llm.near_duplicates import bag_minhash, near_duplicate_classes
+from sensorlake.llm.near_duplicates import bag_minhash, fetch_texts, near_duplicate_classes, text_digest
 
 
 def test_signatures_estimate_weighted_jaccard_similarity():
@@ -63,3 +63,11 @@ def test_odd_keys_and_empty_tables(spark):
     found = near_duplicate_classes(docs).collect()
     assert Counter((r.doc_id, r.class_id) for r in found) == Counter({(None, 5): 1, (5, 5): 3, (None, None): 1})
     assert near_duplicate_classes(docs.limit(0)).count() == 0
+
+
+def test_texts_without_a_key_are_fetched_once_each(spark):
+    rows = [(None, f"text {i}") for i in range(200)] + [(1, f"text {i}") for i in range(200)]
+    source = spark.createDataFrame(rows, "key long, text string").withColumn("digest", text_digest("text"))
+    wanted = source.selectExpr("struct(key, digest) as first", "text as expected")
+    found = fetch_texts(source, wanted).collect()
+    assert len(found) == 400 and all(r.text == r.expected for r in found)
