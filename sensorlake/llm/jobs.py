@@ -25,6 +25,7 @@ from sensorlake.llm.repeats import remove_repeats
 from sensorlake.llm.tokens import read_token_files, write_token_files
 from sensorlake.llm.top_products import top_inner_products
 from sensorlake.llm.urls import Rule, fit_url_model, host_of, judge_urls, match_rule, path_of
+from sensorlake.llm.word_windows import remove_repeated_windows
 
 URL_RULES = (
     Rule("allow", "com", "/"),
@@ -123,3 +124,9 @@ def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     rated = docs.join(_table(spark, tables_dir, "labels").select("doc_id", grade.alias("grade")), "doc_id")
     found = grade_texts(docs, fit_ordinal_model(rated), at_least=2, carried=["doc_id"])
     return found.withColumn("selected", F.col("tail_probability") >= 0.5)
+
+
+def repeated_word_windows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What remains of each document without runs of 13 words that a document with a smaller id holds."""
+    found = remove_repeated_windows(_table(spark, tables_dir, "documents").select("doc_id", "text"))
+    return found.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
