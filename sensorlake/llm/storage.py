@@ -8,6 +8,9 @@ that was lost or repeated never reach it, so neither do its files.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 
@@ -39,3 +42,15 @@ def save_table(df: DataFrame, folder: str) -> DataFrame:
     """Write the rows once and read them back, which also cuts the lineage."""
     df.write.parquet(folder)
     return df.sparkSession.read.schema(df.schema).parquet(folder)
+
+
+@contextmanager
+def shuffles_freed(spark: SparkSession) -> Iterator[None]:
+    """Within it, a query's shuffle files go as soon as it has ended, not when the driver collects its garbage."""
+    setting = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before = spark.conf.get(setting, "false")
+    spark.conf.set(setting, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, before)

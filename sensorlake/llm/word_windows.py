@@ -29,8 +29,6 @@ from sensorlake.llm import storage
 
 BASES = (0x9E3779B97F4A7C15, 0xD6E8FEB86659FD93)  # odd
 NO_KEY = -(1 << 63)  # documents without a key come first
-SLICE_BYTES = 8 << 20  # text that a task looks at together
-BUCKET_BYTES = 32 << 20  # text whose windows one bucket holds, on average
 
 
 def split_words(texts: pa.Array) -> tuple[np.ndarray, pa.DictionaryArray]:
@@ -69,12 +67,12 @@ def window_hashes(texts: pa.Array, size: int) -> tuple[np.ndarray, pa.Dictionary
     return edges, words, first, hashes[first], (checks[first] >> np.uint64(32)).astype(np.uint32)
 
 
-def _slices(batch: pa.RecordBatch, text: int) -> Iterator[pa.RecordBatch]:
-    """Parts of a batch with about ``SLICE_BYTES`` of text, one row at least."""
+def _slices(batch: pa.RecordBatch, text: int, slice_bytes: int) -> Iterator[pa.RecordBatch]:
+    """Parts of a batch with about ``slice_bytes`` of text, one row at least."""
     ends = np.cumsum(np.asarray(pc.fill_null(pc.binary_length(batch.column(text)), 0)).astype(np.int64))
     start = 0
     while start < batch.num_rows:
-        full = (ends[start - 1] if start else 0) + SLICE_BYTES
+        full = (ends[start - 1] if start else 0) + slice_bytes
         end = max(start + 1, int(np.searchsorted(ends, full, "right")))
         yield batch.slice(start, end - start)
         start = end
@@ -98,7 +96,14 @@ def _runs(*columns: np.ndarray) -> np.ndarray:
     return np.flatnonzero(new)
 
 
-def remove_repeated_windows(docs: DataFrame, size: int = 13, key: str = "doc_id", text: str = "text") -> DataFrame:
+def remove_repeated_windows(
+    docs: DataFrame,
+    size: int = 13,
+    key: str = "doc_id",
+    text: str = "text",
+    slice_bytes: int = 4 << 20,
+    bucket_bytes: int = 16 << 20,
+) -> DataFrame:
     """Each document without the words covered by ``size`` successive words that also stand in one with a smaller key.
 
     Returns the columns of ``docs`` and ``kept`` (the remaining words, joined by
@@ -107,6 +112,10 @@ def remove_repeated_windows(docs: DataFrame, size: int = 13, key: str = "doc_id"
     are judged on the input, not on what is left.  A null text has no words, and
     a text with fewer words than ``size`` stays whole.  Null keys come before all
     others.  Rows with equal keys never remove each other's words.
+
+    A task looks at ``slice_bytes`` of text together, and a bucket holds the
+    windows of about ``bucket_bytes``; both take some twenty times that in memory.
+    Executors with more of it send fewer and fuller rows with larger values.
     """
     spark = docs.sparkSession
     content = F.col(text).cast("string")
@@ -114,10 +123,10 @@ def remove_repeated_windows(docs: DataFrame, size: int = 13, key: str = "doc_id"
     identity = [F.coalesce(F.col(key).cast("long"), F.lit(NO_KEY)).alias("_key"), F.pmod(F.xxhash64(content), F.lit(256)).cast("short").alias("_part")]
     source = docs.select(*identity, content.alias("_text"))
     total = source.agg(F.sum(F.octet_length("_text"))).first()[0] or 0
-    buckets = max(ceil(total / BUCKET_BYTES), int(spark.conf.get("spark.sql.shuffle.partitions")))
+    buckets = max(ceil(total / bucket_bytes), int(spark.conf.get("spark.sql.shuffle.partitions")))
 
     def collect_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for piece in (piece for batch in batches for piece in _slices(batch, 2)):
+        for piece in (piece for batch in batches for piece in _slices(batch, 2, slice_bytes)):
             piece = piece.take(pc.sort_indices(piece.column(0)))
             edges, _, first, hashes, checks = window_hashes(piece.column(2), size)
             # sort by hash and place at once: places fill the lowest bits
@@ -140,7 +149,8 @@ def remove_repeated_windows(docs: DataFrame, size: int = 13, key: str = "doc_id"
                 begin = _runs(bucket)
                 for a, b in zip(begin, np.append(begin[1:], len(some))):
                     own = some[a:b]
-                    rows.append((int(bucket[a]), known, *(_pack(c[own]) for c in (hashes, checks, keys, parts))))
+                    check = b"" if known else _pack(checks[own])
+                    rows.append((int(bucket[a]), known, _pack(hashes[own]), check, _pack(keys[own]), _pack(parts[own])))
             names = ["bucket", "known", "hashes", "checks", "keys", "parts"]
             kinds = [pa.int64(), pa.bool_()] + [pa.binary()] * 4
             yield pa.RecordBatch.from_arrays([pa.array([r[i] for r in rows], k) for i, k in enumerate(kinds)], names=names)
@@ -169,14 +179,15 @@ def remove_repeated_windows(docs: DataFrame, size: int = 13, key: str = "doc_id"
 
     windows = source.mapInArrow(collect_windows, "bucket long, known boolean, hashes binary, checks binary, keys binary, parts binary")
     repeats = windows.groupBy("bucket").applyInArrow(find_repeats, "_key long, _part short, hashes array<long>")
-    repeats = storage.save_table(repeats, f"{storage.new_folder(spark, 'word-windows')}/repeats")
+    with storage.shuffles_freed(spark):
+        repeats = storage.save_table(repeats, f"{storage.new_folder(spark, 'word-windows')}/repeats")
     by_document = repeats.groupBy("_key", "_part").agg(F.flatten(F.collect_list("hashes")).alias("_hashes"))
 
     added = ("kept", "n_words", "n_removed", "spans")
     names = [c for c in docs.columns if c.lower() not in added]
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for piece in (piece for batch in batches for piece in _slices(batch, len(names))):
+        for piece in (piece for batch in batches for piece in _slices(batch, len(names), slice_bytes)):
             edges, words, first, hashes, _ = window_hashes(piece.column(len(names)), size)
             row = np.searchsorted(edges, first, "right") - 1
             lists = piece.column(len(names) + 1)
