@@ -15,6 +15,7 @@ themselves aren't compared.  A text is held whole by one task, however long.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import pairwise
 from math import ceil
 
 import numpy as np
@@ -58,7 +59,10 @@ def polynomials(codes: np.ndarray, size: int, base: int) -> np.ndarray:
 def window_hashes(texts: pa.Array, size: int) -> tuple[np.ndarray, pa.DictionaryArray, np.ndarray, np.ndarray, np.ndarray]:
     """Edges and words as ``split_words`` gives them; first word, hash and check of each window within a text."""
     edges, words = split_words(texts)
-    digests = b"".join(map(xxh3_128_digest, words.dictionary.to_pylist()))
+    _, offsets, data = words.dictionary.buffers()
+    data = memoryview(data or b"")
+    ends = np.frombuffer(offsets, np.int32)[: len(words.dictionary) + 1].tolist() if len(words) else []
+    digests = b"".join(xxh3_128_digest(data[a:b]) for a, b in pairwise(ends))
     codes = np.frombuffer(digests, np.uint64).reshape(-1, 2)[np.asarray(words.indices)]
     hashes, checks = (polynomials(codes[:, i], size, base) for i, base in enumerate(BASES))
     sizes = np.diff(edges)
@@ -123,7 +127,8 @@ def remove_repeated_windows(
     identity = [F.coalesce(F.col(key).cast("long"), F.lit(NO_KEY)).alias("_key"), F.pmod(F.xxhash64(content), F.lit(256)).cast("short").alias("_part")]
     source = docs.select(*identity, content.alias("_text"))
     total = source.agg(F.sum(F.octet_length("_text"))).first()[0] or 0
-    buckets = max(ceil(total / bucket_bytes), int(spark.conf.get("spark.sql.shuffle.partitions")))
+    # several for each task, so that tasks get about equal shares
+    buckets = max(ceil(total / bucket_bytes), 4 * int(spark.conf.get("spark.sql.shuffle.partitions")))
 
     def collect_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for piece in (piece for batch in batches for piece in _slices(batch, 2, slice_bytes)):
@@ -170,18 +175,14 @@ def remove_repeated_windows(
         hashes = np.concatenate([hashes[order], _unpack(known["hashes"], np.uint64)])
         keys = np.concatenate([keys[order], _unpack(known["keys"], np.int64)])
         parts = np.concatenate([parts[order], _unpack(known["parts"], np.uint8)])
-        order = np.lexsort((parts, keys))
-        hashes, keys, parts = hashes[order], keys[order], parts[order]
-        starts = _runs(keys, parts)
-        offsets = pa.array(np.append(starts, len(keys)), pa.int32())
-        lists = pa.ListArray.from_arrays(offsets, pa.array(hashes.view(np.int64)))
-        return pa.table({"_key": keys[starts], "_part": parts[starts].astype(np.int16), "hashes": lists})
+        order = np.argsort(keys, kind="stable")
+        return pa.table({"_key": keys[order], "_part": parts[order].astype(np.int16), "hash": hashes[order].view(np.int64)})
 
     windows = source.mapInArrow(collect_windows, "bucket long, known boolean, hashes binary, checks binary, keys binary, parts binary")
-    repeats = windows.groupBy("bucket").applyInArrow(find_repeats, "_key long, _part short, hashes array<long>")
+    repeats = windows.groupBy("bucket").applyInArrow(find_repeats, "_key long, _part short, hash long")
     with storage.shuffles_freed(spark):
         repeats = storage.save_table(repeats, f"{storage.new_folder(spark, 'word-windows')}/repeats")
-    by_document = repeats.groupBy("_key", "_part").agg(F.flatten(F.collect_list("hashes")).alias("_hashes"))
+    by_document = repeats.groupBy("_key", "_part").agg(F.collect_list("hash").alias("_hashes"))
 
     added = ("kept", "n_words", "n_removed", "spans")
     names = [c for c in docs.columns if c.lower() not in added]
