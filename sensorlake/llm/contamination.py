@@ -17,8 +17,9 @@ from itertools import combinations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from sensorlake.session import checkpoint_root
+
 WIDTH = 5
-BROADCAST_ROWS = 1_000_000
 SIMHASH = """aggregate(sequence(0, 63), 0L, (bits, b) ->
     bits | if(2 * size(filter(grams, g -> getbit(g, b) = 1)) > size(grams), shiftleft(1L, b), 0L))"""
 OVERLAP = """aggregate(array_distinct(grams), 0, (total, g) ->
@@ -60,6 +61,7 @@ def contaminated_documents(
     threshold: float = 0.8,
     radius: int = 20,
     blocks: int = 8,
+    broadcast_rows: int = 1_000_000,
 ) -> DataFrame:
     """One row per document and benchmark item that it holds.
 
@@ -69,21 +71,28 @@ def contaminated_documents(
     weighted by how often it occurs.  At 0.8 about one pair in five thousand
     lies outside the default radius; nearer pairs hardly ever do.  Case and
     punctuation don't count.  Items of fewer than five words, and null texts, match nothing.  Null
-    keys are returned like others; repeated rows give one row.
+    keys are returned like others; repeated rows give one row.  The shingles of the
+    items are sent to all tasks if they are at most ``broadcast_rows``.
     """
     words = words_of(F.col(item_text).cast("string")).alias("words")
     items = benchmark.select(F.col(item).alias("item"), words).where(F.size("words") >= WIDTH).distinct()
     items = items.withColumn("n_words", F.size("words"))
     places = _shingle_rows(items, "n_words").distinct()
     places = places.withColumnRenamed("position", "offset")
-    if places.count() <= BROADCAST_ROWS:
-        places = F.broadcast(places)
 
     source = docs.select(F.col(key).alias("key"), words_of(F.col(text).cast("string")).alias("words"))
-    seeds = _shingle_rows(source, "key", "words").join(places, "gram")
-    start = F.greatest(F.lit(0), F.least(F.col("position") - F.col("offset"), F.size("words") - F.col("n_words")))
+    ahead = F.col("position") - F.col("offset")
+    if places.count() <= broadcast_rows:
+        seeds = _shingle_rows(source, "key", "words").join(F.broadcast(places), "gram").select("key", "words", "n_words", ahead.alias("ahead"))
+    else:  # shingles travel without their texts, which are fetched once for each document with a hit
+        source = source.withColumn("document", F.struct("key", F.xxhash64("words").alias("words")))
+        hits = _shingle_rows(source, "document").join(places, "gram").select("document", "n_words", ahead.alias("ahead"))
+        hits = hits.groupBy("document").agg(F.collect_set(F.struct("n_words", "ahead")).alias("hits"))
+        seeds = source.join(hits, "document").select("key", "words", F.inline("hits"))
+    start = F.greatest(F.lit(0), F.least(F.col("ahead"), F.size("words") - F.col("n_words")))
     window = F.slice("words", start + 1, F.col("n_words")).alias("words")  # all words, if there are fewer
     windows = seeds.select("key", start.alias("start"), "n_words", window).distinct()
+    checkpoint_root(docs.sparkSession)
     windows = windows.checkpoint()  # used twice below
 
     width = 64 // blocks

@@ -20,7 +20,7 @@ from sensorlake.llm.contamination import contaminated_documents
 from sensorlake.llm.languages import held_out, learn_profiles, predict_language
 from sensorlake.llm.near_duplicates import near_duplicate_classes
 from sensorlake.llm.packing import pack_sequences
-from sensorlake.llm.quality import fit_ordinal_model, grade_texts
+from sensorlake.llm.quality import fit_ordinal_model, grade_texts, rated_texts
 from sensorlake.llm.repeats import remove_repeats
 from sensorlake.llm.tokens import read_token_files, write_token_files
 from sensorlake.llm.top_products import top_inner_products
@@ -121,7 +121,7 @@ def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The expected grade of every document (0 toxic, 1 poor, 2 good), and whether it is likely good."""
     docs = _table(spark, tables_dir, "documents").select("doc_id", "text")
     grade = F.when(F.col("toxic") == 1, 0).when(F.col("quality") == 0, 1).when(F.col("quality") == 1, 2)
-    rated = docs.join(_table(spark, tables_dir, "labels").select("doc_id", grade.alias("grade")), "doc_id")
+    rated = rated_texts(docs, _table(spark, tables_dir, "labels").select("doc_id", grade.alias("grade")))
     found = grade_texts(docs, fit_ordinal_model(rated), at_least=2, carried=["doc_id"])
     return found.withColumn("selected", F.col("tail_probability") >= 0.5)
 

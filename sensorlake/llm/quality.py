@@ -49,17 +49,34 @@ class OrdinalModel:
         return float(self.weights[tokens].sum() / np.log1p(len(tokens)))
 
 
+def rated_texts(
+    docs: DataFrame, ratings: DataFrame, max_rows: int = 8000, key: str = "doc_id", text: str = "text", grade: str = "grade"
+) -> DataFrame:
+    """``text`` and ``grade`` of all rated documents, or of ``max_rows`` ratings chosen by a hash of their keys.
+
+    The choice is made among keys and grades alone; texts are fetched for the
+    chosen ones.  Ratings with a null key or grade, or without a document, are
+    left out; equal ones count once.
+    """
+    order = F.xxhash64(key)
+    ratings = ratings.select(key, F.col(grade).cast("int").alias("grade")).dropna().distinct()
+    share = 2 * max_rows / max(1, ratings.count())
+    if share < 1:  # twice as many as wanted, so that few rows are left to sort
+        ratings = ratings.where(order < int((share - 0.5) * 2**64))
+    chosen = ratings.orderBy(order, "grade").limit(max_rows)
+    return docs.select(key, F.col(text).alias("text")).join(F.broadcast(chosen), key).select("text", "grade")
+
+
 def fit_ordinal_model(
     rated: DataFrame,
     text: str = "text",
     grade: str = "grade",
-    max_rows: int = 8000,
     buckets: int = 1 << 18,
     min_rows: int = 5,
     epochs: int = 300,
     penalty: float = 1e-5,
 ) -> OrdinalModel:
-    """Fit on texts with whole grades from 0, or on ``max_rows`` of them chosen by their hash.
+    """Fit on texts with whole grades from 0, as many as the driver can hold the tokens of (see ``rated_texts``).
 
     A token counts by how many standard errors the grades of its texts are off
     those of all texts, less three: few texts are toxic, by a word or two, and
@@ -74,8 +91,7 @@ def fit_ordinal_model(
             yield pa.RecordBatch.from_arrays([pa.array(tokens, pa.list_(pa.int32())), batch.column(1)], names=["tokens", "grade"])
 
     rows = rated.select(F.col(text).cast("string").alias("text"), F.col(grade).cast("int").alias("grade")).dropna()
-    sample = rows.orderBy(F.xxhash64("text", "grade")).limit(max_rows)
-    found = sample.mapInArrow(features, "tokens array<int>, grade int").toArrow()
+    found = rows.mapInArrow(features, "tokens array<int>, grade int").toArrow()
     grades = found.column("grade").to_numpy()
     levels = int(grades.max()) if len(grades) else 0
     weights = np.zeros(buckets)

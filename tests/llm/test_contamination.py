@@ -41,8 +41,10 @@ def test_finds_what_all_windows_find(spark):
         docs.append((100 + i, ", ".join([*make(pick.randint(0, 9)), *own, *make(pick.randint(0, 9))]).upper()))
     docs += [(500, None), (501, ""), (502, "la " * 29), (503, "la " * 300)]
     frame = spark.createDataFrame(docs, "doc_id long, text string").selectExpr("*", "1 as words", "2 as gram")
-    found = contaminated_documents(frame, spark.createDataFrame(items, "item_id long, text string")).collect()
-    assert {(r.doc_id, r.item_id): round(r.similarity, 9) for r in found} == {k: round(v, 9) for k, v in brute_force(docs, items).items()}
+    expected = {k: round(v, 9) for k, v in brute_force(docs, items).items()}
+    for rows in (1_000_000, 10):  # shingles sent to all tasks, and joined
+        found = contaminated_documents(frame, spark.createDataFrame(items, "item_id long, text string"), broadcast_rows=rows).collect()
+        assert {(r.doc_id, r.item_id): round(r.similarity, 9) for r in found} == expected
 
 
 def test_odd_keys_and_empty_tables(spark):
@@ -52,5 +54,6 @@ def test_odd_keys_and_empty_tables(spark):
     assert sorted(str((r.doc_id, r.item_id)) for r in contaminated_documents(docs, items).collect()) == [
         "(5, 1)", "(5, None)", "(None, 1)", "(None, None)",
     ]
+    assert contaminated_documents(docs, items, broadcast_rows=0).count() == 4
     assert contaminated_documents(docs.limit(0), items).count() == 0
     assert contaminated_documents(docs, items.limit(0)).count() == 0

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from sensorlake.llm import jobs
 from sensorlake.llm.languages import learn_profiles, predict_language
-from sensorlake.llm.quality import fit_ordinal_model, grade_texts
+from sensorlake.llm.quality import fit_ordinal_model, grade_texts, rated_texts
 from sensorlake.llm.urls import Rule, fit_url_model, judge_urls
 
 
@@ -50,6 +50,16 @@ def test_grading_odd_tables(spark):
     assert all(r.expected_grade > 1.99 for r in grade_texts(rated, fit_ordinal_model(rated.where("grade = 2")), 1).collect())
 
 
+def test_sample_of_rated_texts(spark):
+    docs = spark.createDataFrame([(i, f"text {i}", 5) for i in range(3000)], "doc_id long, text string, grade int")
+    ratings = spark.createDataFrame([(i, i % 3) for i in range(1000, 4000)] + [(1000, 1), (None, 1), (1, None)], "doc_id long, grade int")
+    everything = {(f"text {i}", i % 3) for i in range(1000, 3000)}
+    assert {tuple(r) for r in rated_texts(docs, ratings).collect()} == everything
+    some = [tuple(r) for r in rated_texts(docs.where("doc_id >= 1000"), ratings.where("doc_id < 3000"), max_rows=100).collect()]
+    assert len(set(some)) == 100 and set(some) <= everything
+    assert rated_texts(docs, ratings.limit(0)).count() == 0
+
+
 def test_url_rules_and_model(spark):
     urls = {
         "http://EXAMPLE.com/en/1?x=/": ("example.com", "/en/1", "example.com/en/", "block"),
