@@ -94,37 +94,68 @@ def merge_customer_trusted(stored: DataFrame, delivery: DataFrame) -> DataFrame:
     return kept.select(*CUSTOMER_COLUMNS).unionByName(change.added)
 
 
-def accelerometer_trusted_change(landing: DataFrame, trusted_before: DataFrame, trusted_after: DataFrame) -> Change:
-    """Readings of emails that joined the trusted set come in; those of emails that left go."""
+def accelerometer_trusted_change(
+    landing: DataFrame, trusted_before: DataFrame, trusted_after: DataFrame, arrived: DataFrame | None = None
+) -> Change:
+    """Readings of emails that joined the trusted set come in; those of emails that left go.
+
+    ``arrived`` are the landing readings (all in ``landing`` too) that the zone
+    hasn't seen yet; those of emails trusted before and after come in as well.
+    """
     before = _keys(trusted_before, norm("email"))
     after = _keys(trusted_after, norm("email"))
     removed, added = _held(_minus(before, after)), _held(_minus(after, before))
-    return Change(Z.accelerometer_trusted_by_keys(landing, added), [("user", removed, False)], [removed, added])
+    rows = Z.accelerometer_trusted_by_keys(landing, added)
+    if arrived is not None:
+        rows = rows.unionByName(Z.accelerometer_trusted_by_keys(arrived, after.intersect(before)))
+    return Change(rows, [("user", removed, False)], [removed, added])
 
 
-def customer_curated_change(trusted_before: DataFrame, trusted_after: DataFrame, readings: DataFrame) -> Change:
+def customer_curated_change(
+    trusted_before: DataFrame,
+    trusted_after: DataFrame,
+    readings: DataFrame,
+    arrived: DataFrame | None = None,
+    curated: DataFrame | None = None,
+) -> Change:
     """Emails whose trusted rows changed are recomputed.
 
     ``readings`` may be the trusted readings or the landing readings: every
-    candidate email is a trusted email, so both give the same owners.
+    candidate email is a trusted email, so both give the same owners.  With
+    ``arrived``, the readings not seen yet, their owners that aren't ``curated``
+    so far are recomputed too.
     """
     b = trusted_before.select(*CUSTOMER_COLUMNS)
     a = trusted_after.select(*CUSTOMER_COLUMNS)
-    changed = b.exceptAll(a).unionByName(a.exceptAll(b))
-    touched = _held(changed.select(norm("email").alias("__e")).distinct())
+    changed = b.exceptAll(a).unionByName(a.exceptAll(b)).select(norm("email").alias("__e"))
+    if arrived is not None:
+        changed = changed.unionByName(_minus(_keys(arrived, norm("user"), "__e"), _keys(curated, norm("email"), "__e")))
+    touched = _held(changed.distinct())
     candidates = a.join(touched, norm(a["email"]).eqNullSafe(touched["__e"]), "left_semi")
     owners = readings.select(norm("user").alias("user"))
     readers = semi_join(owners, F.col("user"), touched.where(F.col("__e").isNotNull()))
     return Change(Z.customer_curated(candidates, readers), [("email", touched, True)], [touched])
 
 
-def step_trainer_trusted_change(landing: DataFrame, curated_before: DataFrame, curated_after: DataFrame) -> Change:
-    """Step rows of serials that joined the curated set come in; those of serials that left go."""
+def step_trainer_trusted_change(
+    landing: DataFrame, curated_before: DataFrame, curated_after: DataFrame, arrived: DataFrame | None = None
+) -> Change:
+    """Step rows of serials that joined the curated set come in; those of serials that left go.
+
+    ``arrived`` are the landing rows (all in ``landing`` too) that the zone hasn't seen yet.
+    """
     before = _keys(curated_before, norm("serialnumber"))
     after = _keys(curated_after, norm("serialnumber"))
     removed, added = _held(_minus(before, after)), _held(_minus(after, before))
-    steps = landing.select("sensorreadingtime", norm("serialnumber").alias("serialnumber"), "distancefromobject")
-    return Change(semi_join(steps, steps["serialnumber"], added), [("serialnumber", removed, False)], [removed, added])
+
+    def of(rows: DataFrame, serials: DataFrame) -> DataFrame:
+        steps = rows.select("sensorreadingtime", norm("serialnumber").alias("serialnumber"), "distancefromobject")
+        return semi_join(steps, steps["serialnumber"], serials)
+
+    rows = of(landing, added)
+    if arrived is not None:
+        rows = rows.unionByName(of(arrived, after.intersect(before)))
+    return Change(rows, [("serialnumber", removed, False)], [removed, added])
 
 
 def machine_learning_curated_change(
@@ -133,13 +164,17 @@ def machine_learning_curated_change(
     curated_before: DataFrame,
     curated_after: DataFrame,
     hot_times: DataFrame | None = None,
+    readings_arrived: DataFrame | None = None,
+    steps_arrived: DataFrame | None = None,
 ) -> Change:
     """Pairs of removed owners or devices go; new pairs are formed exactly once.
 
     New readings pair with all step rows; kept readings pair with new step
     rows.  Pairs of kept readings with kept step rows are already stored.
     ``readings`` may be the trusted or the landing readings: only readings of
-    curated (hence trusted) emails can pair.
+    curated (hence trusted) emails can pair.  ``readings`` are those that the
+    table has seen; landing rows of both kinds that it hasn't are given as
+    ``readings_arrived`` and ``steps_arrived``.
     """
     e_before, e_after = _keys(curated_before, norm("email")), _keys(curated_after, norm("email"))
     s_before, s_after = _keys(curated_before, norm("serialnumber")), _keys(curated_after, norm("serialnumber"))
@@ -148,6 +183,11 @@ def machine_learning_curated_change(
     readings_added = semi_join(readings, norm(readings["user"]), e_added)
     readings_kept = anti_join(readings, norm(readings["user"]), e_added)
     steps_added = semi_join(steps_after, norm(steps_after["serialnumber"]), s_added)
+    if readings_arrived is not None:
+        readings_added = readings_added.unionByName(readings_arrived)
+    if steps_arrived is not None:
+        kept = s_after.intersect(s_before).withColumnRenamed("k", "serialnumber")
+        steps_added = steps_added.unionByName(Z.step_trainer_trusted(steps_arrived, kept))
     new_readings_pairs = Z.machine_learning_curated(steps_after, readings_added, curated_after, hot_times=hot_times)
     new_steps_pairs = Z.machine_learning_curated(steps_added, readings_kept, curated_after, hot_times=hot_times)
     return Change(
@@ -157,13 +197,19 @@ def machine_learning_curated_change(
     )
 
 
-def refresh_lake(lake: Lake, delivery: DataFrame, upto: str = ZONE_TABLES[-1]) -> list[str]:
+def refresh_lake(
+    lake: Lake, delivery: DataFrame | None = None, upto: str = ZONE_TABLES[-1], info: dict | None = None
+) -> list[str]:
     """Refresh the stored zones in dependency order, up to and including ``upto``; the names of those committed.
 
-    Every commit records the versions of the zones that it was built from.  A
-    zone is brought from those to the current ones, so a refresh that
-    stopped, or was left out for a delivery, is made up for by the next one,
-    and a zone whose inputs stand where they were is left alone.  A zone is
+    ``delivery`` holds new customer records if the lake's landing tables are
+    given as they are.  Landing tables in the store may have grown, each by any
+    rows: what a zone hasn't seen of them is found from their commits.
+
+    Every commit records the versions of the tables that it was built from, and
+    ``info``.  A zone is brought from those to the current ones, so a refresh
+    that stopped, or was left out for a delivery, is made up for by the next
+    one, and a zone whose inputs stand where they were is left alone.  A zone is
     updated in place (a segment of added rows and tombstones of removed
     keys), not rewritten.
     """
@@ -171,44 +217,63 @@ def refresh_lake(lake: Lake, delivery: DataFrame, upto: str = ZONE_TABLES[-1]) -
     for name in ZONE_TABLES[: ZONE_TABLES.index(upto) + 1]:
         current = store.current(name)
         built_from = current.info.get("inputs", {})
-        inputs = {n: store.current(n) for n in ZONE_INPUTS[name] if n not in lake.landing}
+        inputs = lake.stored_inputs(name)
         if inputs and all(built_from.get(n) == c.seq for n, c in inputs.items()):
             continue
 
-        def before(zone: str) -> DataFrame:
-            return store.read_commit(zone, store.commit_at(zone, built_from[zone]))
+        def before(table: str) -> DataFrame:
+            if table in lake.landing:
+                return lake.landing[table]
+            return store.read_commit(table, store.commit_at(table, built_from[table]))
 
-        def after(zone: str) -> DataFrame:
-            return store.read_commit(zone, inputs[zone])
+        def after(table: str) -> DataFrame:
+            return lake.landing[table] if table in lake.landing else store.read_commit(table, inputs[table])
 
+        def arrived(table: str) -> DataFrame | None:
+            return None if table in lake.landing else store.added_since(table, built_from[table], inputs[table])
+
+        new_rows = [rows for n in inputs if n.endswith("_landing") and (rows := arrived(n)) is not None]
         if name == "customer_trusted":
-            change = customer_trusted_change(store.read_commit(name, current), delivery)
+            incoming = delivery if "customer_landing" in lake.landing else arrived("customer_landing")
+            change = customer_trusted_change(store.read_commit(name, current), incoming)
         elif name == "accelerometer_trusted":
             change = accelerometer_trusted_change(
-                lake.landing["accelerometer_landing"], before("customer_trusted"), after("customer_trusted")
+                after("accelerometer_landing"),
+                before("customer_trusted"),
+                after("customer_trusted"),
+                arrived("accelerometer_landing"),
             )
         elif name == "customer_curated":
             change = customer_curated_change(
-                before("customer_trusted"), after("customer_trusted"), lake.landing["accelerometer_landing"]
+                before("customer_trusted"),
+                after("customer_trusted"),
+                after("accelerometer_landing"),
+                arrived("accelerometer_landing"),
+                store.read_commit(name, current),
             )
         elif name == "step_trainer_trusted":
             change = step_trainer_trusted_change(
-                lake.landing["step_trainer_landing"], before("customer_curated"), after("customer_curated")
+                after("step_trainer_landing"),
+                before("customer_curated"),
+                after("customer_curated"),
+                arrived("step_trainer_landing"),
             )
         else:
             change = machine_learning_curated_change(
-                lake.landing["accelerometer_landing"],
+                before("accelerometer_landing"),
                 after("step_trainer_trusted"),
                 before("customer_curated"),
                 after("customer_curated"),
                 lake.busy_instants(),
+                arrived("accelerometer_landing"),
+                arrived("step_trainer_landing"),
             )
         try:
-            changed = any(not keys.isEmpty() for keys in change.held)
+            changed = bool(new_rows) or any(not keys.isEmpty() for keys in change.held)
             if changed or inputs:  # without a change, only the versions of the inputs are recorded anew
-                info = {"inputs": {n: c.seq for n, c in inputs.items()}}
+                recorded = dict(info or {}, inputs={n: c.seq for n, c in inputs.items()})
                 added, removed = (change.added, change.removed) if changed else (None, [])
-                store.update(name, added, removed, info, current)
+                store.update(name, added, removed, recorded, current)
                 committed.append(name)
         finally:
             for keys in change.held:

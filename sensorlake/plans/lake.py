@@ -27,7 +27,7 @@ from sensorlake.functions.keys import norm
 from sensorlake.operators.audit import StageCounts, distinct_count_with_null
 from sensorlake.plans import zones as Z
 from sensorlake.schemas import ZONE_TABLES
-from sensorlake.sources.zones import ZoneStore
+from sensorlake.sources.zones import Commit, ZoneStore
 
 AUDIT_SCHEMA = T.StructType(
     [
@@ -83,7 +83,10 @@ def plan_zone(
 
 
 class Lake:
-    """The landing tables plus a zone store: runs the five jobs in order."""
+    """The landing tables plus a zone store: runs the five jobs in order.
+
+    Landing tables that aren't given are read from the store, like the zones.
+    """
 
     def __init__(self, store: ZoneStore, landing: dict[str, DataFrame]):
         self.store = store
@@ -98,9 +101,7 @@ class Lake:
         among the trusted ones is busy here too.
         """
         if self._busy is None:
-            self._busy = (
-                Z.busy_instants(self.landing["accelerometer_landing"], self.landing["step_trainer_landing"]),
-            )
+            self._busy = (Z.busy_instants(self.table("accelerometer_landing"), self.table("step_trainer_landing")),)
         return self._busy[0]
 
     def table(self, name: str) -> DataFrame:
@@ -108,10 +109,28 @@ class Lake:
             return self.landing[name]
         return self.store.read(name)
 
+    def stored_inputs(self, name: str) -> dict[str, Commit]:
+        """The newest commit of each table that a zone is built from, except landing tables given as they are.
+
+        Where it is built from trusted readings, also that of the landing readings they come from.
+        """
+        commits = {n: self.store.current(n) for n in ZONE_INPUTS[name] if n not in self.landing}
+        for kind in ("accelerometer", "step_trainer"):
+            trusted, landing = commits.get(f"{kind}_trusted"), f"{kind}_landing"
+            if trusted and landing not in self.landing:
+                commits[landing] = self.store.commit_at(landing, trusted.info["inputs"][landing])
+        return commits
+
     def run_job(self, name: str, run_id: str, before_commit: Callable[[str], None] | None = None) -> dict[str, int]:
-        """Run one zone job: plan over stored inputs, write, then switch the zone."""
-        inputs = {n: self.table(n) for n in ZONE_INPUTS[name]}
-        upstream = {n: self.store.current(n).seq for n in ZONE_INPUTS[name] if n not in self.landing}
+        """Run one zone job: plan over stored inputs, write, then switch the zone.
+
+        The inputs are read as of the commits that the new one names.  If the
+        zone itself changes meanwhile, this fails instead of undoing the change.
+        """
+        number = self.store.next_number(name)
+        commits = self.stored_inputs(name)
+        stored = {n: self.store.read_commit(n, c) for n, c in commits.items()}
+        inputs = {n: stored[n] if n in stored else self.landing[n] for n in ZONE_INPUTS[name]}
         counts = StageCounts()
         busy = self.busy_instants() if name == "machine_learning_curated" else None
         df = plan_zone(name, inputs, counts, busy)
@@ -119,7 +138,8 @@ class Lake:
         observed = counts.values()
         if before_commit is not None:
             before_commit(name)
-        self.store.publish(name, version, {"run_id": run_id, "inputs": upstream, "counts": observed})
+        info = {"run_id": run_id, "inputs": {n: c.seq for n, c in commits.items()}, "counts": observed}
+        self.store.publish(name, version, info, number)
         return observed
 
     def audit_counts(self) -> DataFrame:

@@ -68,7 +68,8 @@ class ZoneStore:
     def _markers(self, name: str) -> CommitFiles:
         return CommitFiles(self.spark, self._commit_dir(name))
 
-    def _next_seq(self, name: str) -> int:
+    def next_number(self, name: str) -> int:
+        """The number of a zone's next commit; taken before its inputs are read, it guards against changes meanwhile."""
         return (self._markers(name).numbers() or [0])[-1] + 1
 
     def commits(self, name: str) -> list[Commit]:
@@ -112,7 +113,7 @@ class ZoneStore:
         A zone of one part stays as it is.  The parts stay readable, and an
         update committed meanwhile makes this fail instead of being undone.
         """
-        seq = self._next_seq(name)
+        seq = self.next_number(name)
         c = self.current(name)
         if len(self._segments(c)) == 1 and not c.info.get("tombstones"):
             return c
@@ -127,7 +128,7 @@ class ZoneStore:
         An update names the number that it was planned for; if another writer
         took it meanwhile, this fails and the zone keeps the other's rows.
         """
-        seq = seq or self._next_seq(name)
+        seq = seq or self.next_number(name)
         payload = dict(info, version=version, committed_at_ms=int(time.time() * 1000))
         self._markers(name).write(seq, json.dumps(payload, sort_keys=True))
         return Commit(seq, version, payload)
@@ -171,7 +172,7 @@ class ZoneStore:
         whose ``column`` equals a key (null equal to null when ``null_safe``)
         leave the zone.
         """
-        seq = self._next_seq(name)  # taken before the zone is read, so a later commit makes this one fail
+        seq = self.next_number(name)  # taken before the zone is read, so a later commit makes this one fail
         prev = self.current(name)
         if prev is None:
             raise FileNotFoundError(f"zone {name!r} has no version to update")
@@ -220,14 +221,23 @@ class ZoneStore:
             out = df if out is None else out.unionByName(df)
         return out
 
+    def added_since(self, name: str, seq: int, commit: Commit) -> DataFrame | None:
+        """The rows that a zone which only grows gained after commit ``seq``, up to ``commit``; None if there are none."""
+        segments = self._segments(commit)
+        if commit.info.get("tombstones") or segments[: len(old := self._segments(self.commit_at(name, seq)))] != old:
+            raise ValueError(f"zone {name!r} was rewritten since commit {seq}")
+        paths = [f"{self.zone_dir(name)}/{s['path']}" for s in segments[len(old) :]]
+        return self.spark.read.schema(self.schema(name)).format(self.fmt).load(paths) if paths else None
+
     def stage(self, name: str, df: DataFrame) -> str:
         """Write a version without switching to it; ``publish`` makes it current."""
         version = f"v-{int(time.time() * 1000):013d}-{uuid.uuid4().hex[:8]}"
         df.write.mode("errorifexists").format(self.fmt).save(f"{self.zone_dir(name)}/{version}")
         return version
 
-    def publish(self, name: str, version: str, info: dict | None = None) -> Commit:
-        return self._commit(name, version, info or {})
+    def publish(self, name: str, version: str, info: dict | None = None, seq: int | None = None) -> Commit:
+        """Make a staged version current, as commit ``seq`` if given; fails if another writer took that number."""
+        return self._commit(name, version, info or {}, seq)
 
     def schema(self, name: str) -> T.StructType:
         return self._schemas[name]

@@ -44,7 +44,7 @@ def test_an_unfinished_marker_hides_nothing_and_blocks_nothing(spark):
 def test_of_two_writers_one_fails_and_no_row_is_lost(spark):
     store = store_with(spark, [("a", 1)])
     other = ZoneStore(spark, store.root, schemas=store._schemas)
-    planned = other._next_seq("z")
+    planned = other.next_number("z")
     store.update("z", spark.createDataFrame([("b", 2)], SCHEMA), [])
     with pytest.raises((Py4JJavaError, PySparkException)):
         other._commit("z", "v-other", {}, planned)
