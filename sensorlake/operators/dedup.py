@@ -24,8 +24,14 @@ def keep_survivor(df: DataFrame, keys: Sequence[str | Column], order: Sequence[C
 
 
 def distinct_rows(df: DataFrame) -> DataFrame:
-    """Remove fully identical rows (null equals null).  Aggregates map-side first."""
-    return df.distinct()
+    """Remove fully identical rows (null equals null).  Aggregates map-side first.
+
+    Grouping takes 0.0 and -0.0 for one value, so the sign of a zero is a key of its own.
+    """
+    numbers = [c for c, kind in df.dtypes if kind in ("double", "float")]
+    signs = {f"__minus_{i}": (F.col(c) == 0) & F.col(c).cast("string").startswith("-") for i, c in enumerate(numbers)}
+    signed = {c: F.when(F.col(sign), F.lit(-0.0)).otherwise(F.col(c)).cast(df.schema[c].dataType) for c, sign in zip(numbers, signs)}
+    return df.withColumns(signs).distinct().withColumns(signed).drop(*signs) if numbers else df.distinct()
 
 
 def count_copies(df: DataFrame, columns: Sequence[str]) -> DataFrame:

@@ -325,10 +325,11 @@ def lake_incremental_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
     The first attempt stops after refreshing two zones; the next one finds
     them up to date and finishes the other three.  Returns row counts per zone.
     """
-    return _lake_after_delivery(spark, tables_dir).row_counts()
+    return refreshed_lake(spark, tables_dir).row_counts()
 
 
-def _lake_after_delivery(spark: SparkSession, tables_dir: str) -> Lake:
+def refreshed_lake(spark: SparkSession, tables_dir: str) -> Lake:
+    """A stored lake built from the landing tables and refreshed with the later delivery, in two steps."""
     lake = _built_lake(spark, tables_dir)
     delivery = read_customer_delivery(spark, tables_dir)
     refresh_lake(lake, delivery, upto="accelerometer_trusted")
@@ -341,7 +342,7 @@ def zone_compaction(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     Returns ``table_name``, ``row_count``, ``files_before`` and ``files_after``.
     """
-    lake = _lake_after_delivery(spark, tables_dir)
+    lake = refreshed_lake(spark, tables_dir)
     before = {n: lake.store.files(n)[0] for n in ZONE_TABLES}
     for name in ZONE_TABLES:
         lake.store.compact(name)

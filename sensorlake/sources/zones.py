@@ -27,7 +27,9 @@ from __future__ import annotations
 import json
 import time
 import uuid
+from collections.abc import Callable
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -56,6 +58,7 @@ class ZoneStore:
         self._schemas = dict(TABLE_SCHEMAS, **(schemas or {}))
         self.root = root.rstrip("/")
         self.fmt = fmt
+        self._written: set[str] = set()  # folders that this object wrote; it removes no others
 
     # -- paths -----------------------------------------------------------
     def zone_dir(self, name: str) -> str:
@@ -134,9 +137,10 @@ class ZoneStore:
         return Commit(seq, version, payload)
 
     # -- data ------------------------------------------------------------
-    @staticmethod
-    def _new_name(prefix: str) -> str:
-        return f"{prefix}-{int(time.time() * 1000):013d}-{uuid.uuid4().hex[:8]}"
+    def _new_name(self, name: str, prefix: str) -> str:
+        part = f"{prefix}-{int(time.time() * 1000):013d}-{uuid.uuid4().hex[:8]}"
+        self._written.add(f"{self.zone_dir(name)}/{part}")
+        return part
 
     def write(
         self,
@@ -147,7 +151,7 @@ class ZoneStore:
         seq: int | None = None,
     ) -> Commit:
         """Write ``df`` as a new version of zone ``name`` and switch to it, as commit ``seq`` if given."""
-        version = self._new_name("v")
+        version = self._new_name(name, "v")
         path = f"{self.zone_dir(name)}/{version}"
         writer = df.write.mode("errorifexists").format(self.fmt)
         if partition_by:
@@ -181,14 +185,14 @@ class ZoneStore:
         segments = list(self._segments(prev))
         tombstones = list(prev.info.get("tombstones", []))
         for column, keys, null_safe in removed:
-            tpath = self._new_name("t")
+            tpath = self._new_name(name, "t")
             keys.select(F.col(keys.columns[0]).alias("__k")).distinct().write.mode("errorifexists").parquet(
                 f"{self.zone_dir(name)}/{tpath}"
             )
             tombstones.append({"path": tpath, "seq": seq, "column": column, "null_safe": null_safe})
         version = prev.version
         if added is not None:
-            version = self._new_name("v")
+            version = self._new_name(name, "v")
             added.write.mode("errorifexists").format(self.fmt).save(f"{self.zone_dir(name)}/{version}")
             segments.append({"path": version, "seq": seq})
         payload = dict(info or {}, segments=segments, tombstones=tombstones, replaced_seq=prev.seq)
@@ -210,16 +214,53 @@ class ZoneStore:
 
     def read_commit(self, name: str, commit: Commit, schema: T.StructType | None = None) -> DataFrame:
         """The rows of a zone as of ``commit``: its segments less their later tombstones."""
-        schema = schema or self.schema(name)
-        out = None
-        for seg in self._segments(commit):
-            df = self.spark.read.schema(schema).format(self.fmt).load(f"{self.zone_dir(name)}/{seg['path']}")
-            for tomb in commit.info.get("tombstones", []):
-                if tomb["seq"] > seg["seq"]:
-                    keys = self.spark.read.parquet(f"{self.zone_dir(name)}/{tomb['path']}")
-                    df = _drop_keys(df, tomb["column"], keys, tomb["null_safe"])
-            out = df if out is None else out.unionByName(df)
-        return out
+        parts = [self._visible(name, commit, seg, self._stored(name, seg, schema)) for seg in self._segments(commit)]
+        return reduce(DataFrame.unionByName, parts)
+
+    def _stored(self, name: str, segment: dict, schema: T.StructType | None = None) -> DataFrame:
+        """All rows in the files of a segment, removed ones too."""
+        return self.spark.read.schema(schema or self.schema(name)).format(self.fmt).load(f"{self.zone_dir(name)}/{segment['path']}")
+
+    def _visible(self, name: str, commit: Commit, segment: dict, rows: DataFrame) -> DataFrame:
+        """The rows of a segment that no later tombstone removes."""
+        for tomb in commit.info.get("tombstones", []):
+            if tomb["seq"] > segment["seq"]:
+                keys = self.spark.read.parquet(f"{self.zone_dir(name)}/{tomb['path']}")
+                rows = _drop_keys(rows, tomb["column"], keys, tomb["null_safe"])
+        return rows
+
+    def erase(self, name: str, kept: Callable[[DataFrame], DataFrame]) -> Commit:
+        """Commit a version whose files hold only what ``kept`` leaves of the zone's rows, and no removed keys.
+
+        Only segments whose files hold other rows are written anew.  Readers
+        keep the version before; ``remove_replaced`` takes its files away.
+        """
+        seq, current = self.next_number(name), self.current(name)
+        segments, changed = [], bool(current.info.get("tombstones"))
+        for segment in self._segments(current):
+            stored = self._stored(name, segment)
+            rows = kept(self._visible(name, current, segment, stored))
+            if rows.count() != stored.count():
+                path, changed = self._new_name(name, "v"), True
+                rows.write.mode("errorifexists").format(self.fmt).save(f"{self.zone_dir(name)}/{path}")
+                segment = dict(segment, path=path)
+            segments.append(segment)
+        if not changed:
+            return current
+        info = {"segments": segments, "replaced_seq": current.seq, "inputs": current.info.get("inputs", {})}
+        return self._commit(name, segments[-1]["path"], info, seq)
+
+    def remove_replaced(self, name: str) -> list[str]:
+        """Remove the folders that only older versions of a zone use; those left, as another run wrote them.
+
+        Readers of older versions fail from then on.
+        """
+        in_use = set(self.folders(name, self.current(name)))
+        replaced = {folder for commit in self.commits(name) for folder in self.folders(name, commit)} - in_use
+        for folder in replaced & self._written:
+            path = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+            path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
+        return sorted(replaced - self._written)
 
     def added_since(self, name: str, seq: int, commit: Commit) -> DataFrame | None:
         """The rows that a zone which only grows gained after commit ``seq``, up to ``commit``; None if there are none."""
@@ -231,7 +272,7 @@ class ZoneStore:
 
     def stage(self, name: str, df: DataFrame) -> str:
         """Write a version without switching to it; ``publish`` makes it current."""
-        version = f"v-{int(time.time() * 1000):013d}-{uuid.uuid4().hex[:8]}"
+        version = self._new_name(name, "v")
         df.write.mode("errorifexists").format(self.fmt).save(f"{self.zone_dir(name)}/{version}")
         return version
 

@@ -92,7 +92,7 @@ def test_update_planned_on_an_older_version_fails(spark):
 
 
 def test_compaction_keeps_every_row(spark, small_dir):
-    lake = incremental._lake_after_delivery(spark, small_dir)
+    lake = incremental.refreshed_lake(spark, small_dir)
     rows = {n: _bag(lake.store.read(n)) for n in ZONE_TABLES}
     for n in ZONE_TABLES:
         before, _ = lake.store.files(n)
