@@ -7,13 +7,13 @@ cosine limits each coordinate of a fitting vector, so those outside the range
 of the query's largest coordinate are skipped; a low one limits its length.
 The products of all that remain are computed.
 
-Queries are taken in blocks of bounded size; each block is sent to all tasks.
+Queries are taken in blocks of bounded size, one after another.  Each block is
+sent to all tasks, and its result is stored before the next begins.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import reduce
 from math import ceil
 
 import numpy as np
@@ -156,7 +156,8 @@ def top_inner_products(
 
         return every.mapInArrow(find, "query long, query_id long, key long, score double")
 
-    found = reduce(DataFrame.unionByName, [search(part) for part in range(parts)])
     order = Window.partitionBy("query").orderBy(F.desc("score"), "key")
-    best = found.distinct().withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
-    return best.select("query_id", "rank", "key", "score")
+    for part in range(parts):
+        best = search(part).distinct().withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
+        best.select("query_id", "rank", "key", "score").write.parquet(f"{folder}/found/block={part}")
+    return spark.read.schema("query_id long, rank int, key long, score double").parquet(f"{folder}/found/block=*")
