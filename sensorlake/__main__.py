@@ -12,10 +12,31 @@ import sys
 
 from pyspark.sql import DataFrame
 
-from sensorlake.plans import incremental, ingest, jobs, models, reports, sessions
+from sensorlake.plans import (
+    clocks,
+    erasure,
+    features,
+    histories,
+    incremental,
+    ingest,
+    jobs,
+    linkage,
+    models,
+    motions,
+    nearest,
+    rebuilds,
+    release,
+    reports,
+    retention,
+    sessions,
+    summaries,
+)
 from sensorlake.streaming import jobs as streams
 
-MODULES = (jobs, reports, incremental, ingest, models, sessions, streams)
+MODULES = (
+    jobs, reports, incremental, ingest, models, sessions, streams, histories, retention, rebuilds,
+    release, nearest, clocks, erasure, summaries, linkage, motions, features,
+)
 
 
 def job_table() -> dict:

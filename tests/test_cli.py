@@ -7,7 +7,7 @@ from sensorlake.__main__ import job_table, main
 
 def test_job_table_has_the_lake_jobs():
     table = job_table()
-    for name in ("lake_end_to_end", "customer_trusted", "machine_learning_curated", "reading_sessions"):
+    for name in ("lake_end_to_end", "customer_trusted", "machine_learning_curated", "reading_sessions", "customer_history", "zone_rebuild_plan"):
         assert name in table
     assert "zone_frames" not in table
 
