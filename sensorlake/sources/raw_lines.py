@@ -34,7 +34,13 @@ def entity_of(file_path) -> F.Column:
 
 
 def classify(lines: DataFrame) -> DataFrame:
-    """Lines with ``entity``, ``text`` (stripped), ``keys``, ``reason`` and ``status`` added."""
+    """Lines with ``entity``, ``text`` (stripped), ``keys``, ``reason`` and ``status`` added.
+
+    Turns ``spark.sql.variant.allowDuplicateKeys`` on for the session: Spark
+    otherwise refuses a whole line for a key repeated in a nested object,
+    which no landing column reads.  Repeated top-level keys are found here.
+    """
+    lines.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     text = J.strip_line(F.col("line"))
     keys = J.object_keys(F.col("text"))
     reason = (

@@ -97,6 +97,19 @@ def test_customer_birthday_is_a_date(spark):
     assert row.birthday == date(1990, 1, 2)
 
 
+def test_keys_repeated_inside_an_ignored_object_cost_no_value(spark):
+    # a made-up line
+    text = '{"serialNumber":"SN-1","distanceFromObject":2,"meta":{"a":1,"a":{"b":1,"b":2}}}'
+    schema = "file_path string, line_no bigint, line string, file_modified timestamp"
+    lines = R.classify(spark.createDataFrame([("step_trainer/landing/d/x.json", 1, text, T0)], schema))
+    assert [r.status for r in lines.collect()] == ["loaded"]
+    (row,) = R.typed_rows(lines, "step_trainer").collect()
+    assert (row.serialnumber, row.distancefromobject) == ("SN-1", 2.0)
+    present = {r.column_name: r.present for r in R.cast_failures(lines).collect() if r.entity == "step_trainer"}
+    assert present == {"sensorreadingtime": 0, "serialnumber": 1, "distancefromobject": 1}
+    assert {r.column_name for r in R.inferred_schema(lines).collect()} == {"serialNumber", "distanceFromObject", "meta"}
+
+
 def test_incremental_runs_load_every_line_once(spark, small_dir):
     from sensorlake.sources.tables import read_table
 
