@@ -2,7 +2,8 @@
 
 A delivery of customer records changes which customers are trusted and
 curated.  Instead of rebuilding the lake over all deliveries, each zone is
-refreshed from its stored version and the change of the zone it depends on:
+refreshed from its stored version and the change of the zone it depends on,
+which is read from the parts that the last refresh of that zone committed:
 
 * ``customer_trusted``: survivors of (stored rows of the touched serials +
   consenting delivered rows) replace the touched serials' rows; untouched
@@ -44,7 +45,7 @@ from sensorlake.plans.reports import latest_version
 from sensorlake.schemas import CUSTOMER_COLUMNS, ZONE_TABLES
 from sensorlake.session import scratch_dir
 from sensorlake.sources.tables import read_customer_delivery, read_landing
-from sensorlake.sources.zones import ZoneStore
+from sensorlake.sources.zones import Moved, ZoneStore
 
 
 def _keys(df: DataFrame, expr, name: str = "k") -> DataFrame:
@@ -56,6 +57,20 @@ def _minus(a: DataFrame, b: DataFrame) -> DataFrame:
     return a.subtract(b)
 
 
+def _changed_keys(customers: Moved, column: str) -> tuple[DataFrame, DataFrame]:
+    """Normalised keys that left a customer zone and those that joined it.
+
+    Only keys of rows that moved can have; they are looked up in the other
+    version, since another row may hold the same key.
+    """
+
+    def absent(moved: DataFrame, version: DataFrame) -> DataFrame:
+        keys = _keys(moved, norm(column))
+        return _held(_minus(keys, _keys(semi_join(version, norm(version[column]), keys), norm(column))))
+
+    return absent(customers.lost, customers.after), absent(customers.gained, customers.before)
+
+
 def _held(df: DataFrame) -> DataFrame:
     """Keep a table of changed keys (memory, then disk) while one update writes.
 
@@ -94,26 +109,22 @@ def merge_customer_trusted(stored: DataFrame, delivery: DataFrame) -> DataFrame:
     return kept.select(*CUSTOMER_COLUMNS).unionByName(change.added)
 
 
-def accelerometer_trusted_change(
-    landing: DataFrame, trusted_before: DataFrame, trusted_after: DataFrame, arrived: DataFrame | None = None
-) -> Change:
+def accelerometer_trusted_change(landing: DataFrame, trusted: Moved, arrived: DataFrame | None = None) -> Change:
     """Readings of emails that joined the trusted set come in; those of emails that left go.
 
     ``arrived`` are the landing readings (all in ``landing`` too) that the zone
     hasn't seen yet; those of emails trusted before and after come in as well.
     """
-    before = _keys(trusted_before, norm("email"))
-    after = _keys(trusted_after, norm("email"))
-    removed, added = _held(_minus(before, after)), _held(_minus(after, before))
+    removed, added = _changed_keys(trusted, "email")
     rows = Z.accelerometer_trusted_by_keys(landing, added)
     if arrived is not None:
-        rows = rows.unionByName(Z.accelerometer_trusted_by_keys(arrived, after.intersect(before)))
+        others = anti_join(arrived, norm(arrived["user"]), added)
+        rows = rows.unionByName(Z.accelerometer_trusted(others, trusted.after))
     return Change(rows, [("user", removed, False)], [removed, added])
 
 
 def customer_curated_change(
-    trusted_before: DataFrame,
-    trusted_after: DataFrame,
+    trusted: Moved,
     readings: DataFrame,
     arrived: DataFrame | None = None,
     curated: DataFrame | None = None,
@@ -125,44 +136,35 @@ def customer_curated_change(
     ``arrived``, the readings not seen yet, their owners that aren't ``curated``
     so far are recomputed too.
     """
-    b = trusted_before.select(*CUSTOMER_COLUMNS)
-    a = trusted_after.select(*CUSTOMER_COLUMNS)
-    changed = b.exceptAll(a).unionByName(a.exceptAll(b)).select(norm("email").alias("__e"))
+    lost, gained = trusted.lost.select(*CUSTOMER_COLUMNS), trusted.gained.select(*CUSTOMER_COLUMNS)
+    changed = lost.exceptAll(gained).unionByName(gained.exceptAll(lost)).select(norm("email").alias("__e"))
     if arrived is not None:
         changed = changed.unionByName(_minus(_keys(arrived, norm("user"), "__e"), _keys(curated, norm("email"), "__e")))
     touched = _held(changed.distinct())
-    candidates = a.join(touched, norm(a["email"]).eqNullSafe(touched["__e"]), "left_semi")
+    after = trusted.after.select(*CUSTOMER_COLUMNS)
+    candidates = after.join(touched, norm(after["email"]).eqNullSafe(touched["__e"]), "left_semi")
     owners = readings.select(norm("user").alias("user"))
     readers = semi_join(owners, F.col("user"), touched.where(F.col("__e").isNotNull()))
     return Change(Z.customer_curated(candidates, readers), [("email", touched, True)], [touched])
 
 
-def step_trainer_trusted_change(
-    landing: DataFrame, curated_before: DataFrame, curated_after: DataFrame, arrived: DataFrame | None = None
-) -> Change:
+def step_trainer_trusted_change(landing: DataFrame, curated: Moved, arrived: DataFrame | None = None) -> Change:
     """Step rows of serials that joined the curated set come in; those of serials that left go.
 
     ``arrived`` are the landing rows (all in ``landing`` too) that the zone hasn't seen yet.
     """
-    before = _keys(curated_before, norm("serialnumber"))
-    after = _keys(curated_after, norm("serialnumber"))
-    removed, added = _held(_minus(before, after)), _held(_minus(after, before))
-
-    def of(rows: DataFrame, serials: DataFrame) -> DataFrame:
-        steps = rows.select("sensorreadingtime", norm("serialnumber").alias("serialnumber"), "distancefromobject")
-        return semi_join(steps, steps["serialnumber"], serials)
-
-    rows = of(landing, added)
+    removed, added = _changed_keys(curated, "serialnumber")
+    rows = Z.step_trainer_trusted(landing, added.withColumnRenamed("k", "serialnumber"))
     if arrived is not None:
-        rows = rows.unionByName(of(arrived, after.intersect(before)))
+        others = anti_join(arrived, norm(arrived["serialnumber"]), added)
+        rows = rows.unionByName(Z.step_trainer_trusted(others, curated.after))
     return Change(rows, [("serialnumber", removed, False)], [removed, added])
 
 
 def machine_learning_curated_change(
     readings: DataFrame,
     steps_after: DataFrame,
-    curated_before: DataFrame,
-    curated_after: DataFrame,
+    curated: Moved,
     hot_times: DataFrame | None = None,
     readings_arrived: DataFrame | None = None,
     steps_arrived: DataFrame | None = None,
@@ -176,20 +178,18 @@ def machine_learning_curated_change(
     table has seen; landing rows of both kinds that it hasn't are given as
     ``readings_arrived`` and ``steps_arrived``.
     """
-    e_before, e_after = _keys(curated_before, norm("email")), _keys(curated_after, norm("email"))
-    s_before, s_after = _keys(curated_before, norm("serialnumber")), _keys(curated_after, norm("serialnumber"))
-    e_removed, e_added = _held(_minus(e_before, e_after)), _held(_minus(e_after, e_before))
-    s_removed, s_added = _held(_minus(s_before, s_after)), _held(_minus(s_after, s_before))
+    e_removed, e_added = _changed_keys(curated, "email")
+    s_removed, s_added = _changed_keys(curated, "serialnumber")
     readings_added = semi_join(readings, norm(readings["user"]), e_added)
     readings_kept = anti_join(readings, norm(readings["user"]), e_added)
     steps_added = semi_join(steps_after, norm(steps_after["serialnumber"]), s_added)
     if readings_arrived is not None:
         readings_added = readings_added.unionByName(readings_arrived)
     if steps_arrived is not None:
-        kept = s_after.intersect(s_before).withColumnRenamed("k", "serialnumber")
-        steps_added = steps_added.unionByName(Z.step_trainer_trusted(steps_arrived, kept))
-    new_readings_pairs = Z.machine_learning_curated(steps_after, readings_added, curated_after, hot_times=hot_times)
-    new_steps_pairs = Z.machine_learning_curated(steps_added, readings_kept, curated_after, hot_times=hot_times)
+        others = anti_join(steps_arrived, norm(steps_arrived["serialnumber"]), s_added)
+        steps_added = steps_added.unionByName(Z.step_trainer_trusted(others, curated.after))
+    new_readings_pairs = Z.machine_learning_curated(steps_after, readings_added, curated.after, hot_times=hot_times)
+    new_steps_pairs = Z.machine_learning_curated(steps_added, readings_kept, curated.after, hot_times=hot_times)
     return Change(
         new_readings_pairs.unionByName(new_steps_pairs),
         [("join_email", e_removed, False), ("serialnumber", s_removed, False)],
@@ -229,6 +229,9 @@ def refresh_lake(
         def after(table: str) -> DataFrame:
             return lake.landing[table] if table in lake.landing else store.read_commit(table, inputs[table])
 
+        def moved(table: str) -> Moved:
+            return store.moved(table, store.commit_at(table, built_from[table]), inputs[table])
+
         def arrived(table: str) -> DataFrame | None:
             return None if table in lake.landing else store.added_since(table, built_from[table], inputs[table])
 
@@ -239,14 +242,12 @@ def refresh_lake(
         elif name == "accelerometer_trusted":
             change = accelerometer_trusted_change(
                 after("accelerometer_landing"),
-                before("customer_trusted"),
-                after("customer_trusted"),
+                moved("customer_trusted"),
                 arrived("accelerometer_landing"),
             )
         elif name == "customer_curated":
             change = customer_curated_change(
-                before("customer_trusted"),
-                after("customer_trusted"),
+                moved("customer_trusted"),
                 after("accelerometer_landing"),
                 arrived("accelerometer_landing"),
                 store.read_commit(name, current),
@@ -254,16 +255,14 @@ def refresh_lake(
         elif name == "step_trainer_trusted":
             change = step_trainer_trusted_change(
                 after("step_trainer_landing"),
-                before("customer_curated"),
-                after("customer_curated"),
+                moved("customer_curated"),
                 arrived("step_trainer_landing"),
             )
         else:
             change = machine_learning_curated_change(
                 before("accelerometer_landing"),
                 after("step_trainer_trusted"),
-                before("customer_curated"),
-                after("customer_curated"),
+                moved("customer_curated"),
                 lake.busy_instants(),
                 arrived("accelerometer_landing"),
                 arrived("step_trainer_landing"),

@@ -48,6 +48,16 @@ class Commit:
     info: dict
 
 
+@dataclass(frozen=True)
+class Moved:
+    """A zone at two commits, with the rows that it lost and gained; a row removed and added again is in both."""
+
+    before: DataFrame
+    after: DataFrame
+    lost: DataFrame
+    gained: DataFrame
+
+
 class ZoneStore:
     """Zones of one lake under ``root`` (any Hadoop-compatible URI)."""
 
@@ -270,6 +280,26 @@ class ZoneStore:
         paths = [f"{self.zone_dir(name)}/{s['path']}" for s in segments[len(old) :]]
         return self.spark.read.schema(self.schema(name)).format(self.fmt).load(paths) if paths else None
 
+    def moved(self, name: str, old: Commit, new: Commit) -> Moved:
+        """What a zone lost and gained from ``old`` to ``new``, read from the parts committed in between.
+
+        The removed keys select the rows lost and the added segments hold those
+        gained, so no whole version is compared with another.  Where the zone
+        was rewritten meanwhile, all rows of both versions are given.
+        """
+        before, after = self.read_commit(name, old), self.read_commit(name, new)
+        known, dead = self._segments(old), old.info.get("tombstones", [])
+        segments, tombstones = self._segments(new), new.info.get("tombstones", [])
+        if segments[: len(known)] != known or tombstones[: len(dead)] != dead:
+            return Moved(before, after, before, after)
+        lost, rest = before.limit(0), before
+        for tomb in tombstones[len(dead) :]:
+            keys = self.spark.read.parquet(f"{self.zone_dir(name)}/{tomb['path']}")
+            lost = lost.unionByName(_match_keys(rest, tomb["column"], keys, tomb["null_safe"], "left_semi"))
+            rest = _drop_keys(rest, tomb["column"], keys, tomb["null_safe"])
+        gained = [self._visible(name, new, seg, self._stored(name, seg)) for seg in segments[len(known) :]]
+        return Moved(before, after, lost, reduce(DataFrame.unionByName, gained, after.limit(0)))
+
     def stage(self, name: str, df: DataFrame) -> str:
         """Write a version without switching to it; ``publish`` makes it current."""
         version = self._new_name(name, "v")
@@ -292,6 +322,10 @@ class ZoneStore:
 
 
 def _drop_keys(df: DataFrame, column: str, keys: DataFrame, null_safe: bool) -> DataFrame:
+    return _match_keys(df, column, keys, null_safe, "left_anti")
+
+
+def _match_keys(df: DataFrame, column: str, keys: DataFrame, null_safe: bool, how: str) -> DataFrame:
     k = keys.select(F.col(keys.columns[0]).alias("__drop_k"))
     cond = df[column].eqNullSafe(k["__drop_k"]) if null_safe else df[column] == k["__drop_k"]
-    return df.join(k, cond, "left_anti")
+    return df.join(k, cond, how)
