@@ -13,9 +13,20 @@ from sensorlake.plans.jobs import zone_frames
 from sensorlake.session import scratch_dir
 
 
-def pseudonym(value: Column, secret: bytes) -> Column:
-    """HMAC-SHA256 of a text under ``secret`` (at most 64 bytes), in hexadecimal."""
-    inner, outer = (F.lit(bytes(b ^ pad for b in secret.ljust(64, b"\0"))) for pad in (0x36, 0x5C))
+def secret_key(spark: SparkSession, secret: bytes) -> tuple[Column, Column]:
+    """The inner and outer key of HMAC-SHA256 for ``secret`` (at most 64 bytes).
+
+    They are read from a table of one row, not written into the plan as
+    literals: plans are printed and end up in event logs.
+    """
+    pads = tuple(bytearray(b ^ pad for b in secret.ljust(64, b"\0")) for pad in (0x36, 0x5C))
+    row = spark.createDataFrame([pads], "inner_key binary, outer_key binary")
+    return row.select("inner_key").scalar(), row.select("outer_key").scalar()
+
+
+def pseudonym(value: Column, key: tuple[Column, Column]) -> Column:
+    """HMAC-SHA256 of a text under a key from ``secret_key``, in hexadecimal."""
+    inner, outer = key
     return F.sha2(F.concat(outer, F.unhex(F.sha2(F.concat(inner, value.cast("binary")), 256))), 256)
 
 
@@ -32,11 +43,12 @@ def public_pairs(frames: dict[str, DataFrame], secret: bytes) -> DataFrame:
     steps = steps.join(private, F.col("serialnumber") == F.col("private"), "left_anti")
     busy = Z.busy_instants(readings, steps)
     pairs = Z.machine_learning_curated(steps, readings, customers.where(shares), hot_times=busy)
+    key = secret_key(pairs.sparkSession, secret)
     return pairs.select(
         "sensorreadingtime",
-        pseudonym(F.concat(F.lit("device:"), "serialnumber"), secret).alias("device_id"),
+        pseudonym(F.concat(F.lit("device:"), "serialnumber"), key).alias("device_id"),
         "distancefromobject",
-        pseudonym(F.concat(F.lit("owner:"), "join_email"), secret).alias("owner_id"),
+        pseudonym(F.concat(F.lit("owner:"), "join_email"), key).alias("owner_id"),
         "timestamp",
         "accel_x",
         "accel_y",

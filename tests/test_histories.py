@@ -74,3 +74,13 @@ def test_public_release(spark, small_dir):
     )
     assert expected
     assert Counter(map(tuple, release.public_training_release(spark, small_dir, secret).collect())) == expected
+
+
+def test_plans_do_not_show_the_secret(spark, small_dir):
+    secret = b"made up for this test"
+    pairs = release.public_pairs(zone_frames(spark, small_dir), secret)
+    assert pairs.limit(1).count() == 1
+    plan = pairs._jdf.queryExecution().toString().lower()
+    assert "inner_key" in plan
+    for pad in (0, 0x36, 0x5C):
+        assert bytes(b ^ pad for b in secret).hex() not in plan
