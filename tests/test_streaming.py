@@ -8,9 +8,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from sensorlake.plans.reference_sql import reference_sql
-from sensorlake.schemas import STEP_TRAINER_SCHEMA
+from sensorlake.schemas import LANDING_TABLES, STEP_TRAINER_SCHEMA
 from sensorlake.session import scratch_dir
+from sensorlake.sources.tables import read_table, table_path
 from sensorlake.streaming import jobs as S
+from sensorlake.streaming.replay import table_stream
 from sensorlake.streaming.silences import ALERTS, SILENCE_MS, alert_store, watch_devices
 from sensorlake.streaming.sinks import BatchSink
 from tests.compare import assert_same
@@ -32,6 +34,17 @@ def test_stream_ends_equal_to_batch(spark, small_dir, name):
     assert_same(getattr(S, name)(spark, small_dir), small_dir, reference_sql(name))
 
 
+def test_tables_of_several_files_are_streamed_from_where_they_lie(spark, small_dir, tmp_path):
+    for name in LANDING_TABLES:
+        spark.read.parquet(f"{small_dir}/{name}.parquet").repartition(6).write.parquet(f"{tmp_path}/{name}.parquet")
+    table = read_table(spark, str(tmp_path), "accelerometer_landing")
+    stream = table_stream(table, table_path(str(tmp_path), "accelerometer_landing"), f"{tmp_path}/copy", 4)
+    assert stream.isStreaming and stream.schema == table.schema
+    assert not (tmp_path / "copy").exists()
+    restarted = S.accelerometer_stream_restart(spark, str(tmp_path))
+    assert_same(restarted, small_dir, reference_sql("accelerometer_stream_restart"))
+
+
 def test_batch_sink_skips_replayed_batch(spark):
     sink = BatchSink(spark, scratch_dir(spark, "test-sink"), S.TOTALS_SCHEMA)
     rows = spark.createDataFrame([("a", 1, 1, 1)], S.TOTALS_SCHEMA)
