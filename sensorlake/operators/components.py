@@ -17,6 +17,8 @@ from itertools import count
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from sensorlake.session import checkpoint_root
+
 
 def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """``(node, label)`` where label is the smallest node of the component.
@@ -25,6 +27,7 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     (undirected).  Nodes are compared in Spark's order (code points for
     strings).
     """
+    checkpoint_root(edges.sparkSession)
     left = edges.select("src", "dst").where("src <> dst").distinct().checkpoint()
     labels = nodes.select("node").distinct().withColumn("label", F.col("node")).checkpoint()
     for number in count():

@@ -13,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from sensorlake.session import checkpoint_root
+
 
 def hot_join_keys(left_keys: DataFrame, right_keys: DataFrame, pairs_per_task: int = 2_000_000) -> DataFrame | None:
     """``(key, left_parts, right_parts)`` of every key to split, None if there is none.
@@ -31,5 +33,6 @@ def hot_join_keys(left_keys: DataFrame, right_keys: DataFrame, pairs_per_task: i
         F.ceil(F.col("m") * F.col("right_rows") / pairs_per_task).alias("left_parts"),
         F.ceil(F.col("n") / F.col("right_rows")).alias("right_parts"),
     )
+    checkpoint_root(parts.sparkSession)
     hot = parts.checkpoint()
     return None if hot.isEmpty() else hot
