@@ -10,6 +10,8 @@
    through others, is a family.
 3. Verification.  The multiset overlap of all pairs in a family is computed
    from their shingles, block by block, and texts linked by it form a class.
+
+All tables grow with the documents, so no join broadcasts one of them.
 """
 
 from __future__ import annotations
@@ -25,6 +27,7 @@ from pyspark.sql import functions as F
 
 from sensorlake.llm import storage
 from sensorlake.operators.components import connected_components
+from sensorlake.operators.joins import never_broadcast
 
 WORD = re.compile(r"\w+")
 GOLDEN = np.uint64(0x9E3779B97F4A7C15)
@@ -164,13 +167,13 @@ def one_of_each_class(docs: DataFrame, key: str = "doc_id", text: str = "text",
     kept = classes.groupBy("label").agg(F.min("first").alias("first")).select("first.key", "first.digest")
     rows = docs.select(F.struct(*docs.columns).alias("row"), F.col(key).cast("long").alias("own_key"), text_digest(text).alias("own_digest"))
     same = F.col("own_key").eqNullSafe(F.col("key")) & (F.col("own_digest") == F.col("digest"))
-    return rows.join(kept, same, "left_semi").dropDuplicates(["own_key", "own_digest"]).select("row.*")
+    return rows.join(never_broadcast(kept), same, "left_semi").dropDuplicates(["own_key", "own_digest"]).select("row.*")
 
 
 def fetch_texts(source: DataFrame, wanted: DataFrame) -> DataFrame:
     """The rows of ``wanted`` with the ``text`` whose key and digest ``first`` names; repeated rows of ``source`` repeat."""
     same = source["key"].eqNullSafe(wanted["first.key"]) & (source["digest"] == wanted["first.digest"])
-    return source.join(wanted, same).select("text", *(wanted[c] for c in wanted.columns if c != "first"))
+    return source.join(never_broadcast(wanted), same).select("text", *(wanted[c] for c in wanted.columns if c != "first"))
 
 
 def find_classes(
@@ -235,15 +238,15 @@ def find_classes(
     # texts that meet in a band, each linked to the first of them
     entries = texts.select("node", F.explode("bands").alias("band"))
     hubs = entries.groupBy("band").agg(F.min("node").alias("dst"), F.max("node").alias("last")).where("dst < last")
-    meetings = entries.join(hubs, "band").where("node > dst").select(F.col("node").alias("src"), "dst").distinct()
+    meetings = entries.join(never_broadcast(hubs), "band").where("node > dst").select(F.col("node").alias("src"), "dst").distinct()
     meetings = storage.save_table(meetings, f"{folder}/meetings")
     nodes = meetings.select(F.col("src").alias("node")).union(meetings.select("dst"))
     families = connected_components(nodes, meetings)
 
     # every family in parts of bounded size, and every pair of parts a block
-    members = families.join(texts.drop("bands"), "node")
+    members = never_broadcast(families).join(texts.drop("bands"), "node")
     parts = F.greatest(F.ceil(F.count("*") / block_rows), F.ceil(F.sum("items") / block_items))
-    placed = members.join(members.groupBy("label").agg(parts.alias("parts")), "label").select(
+    placed = members.join(never_broadcast(members.groupBy("label").agg(parts.alias("parts"))), "label").select(
         "first", "node", "label", "parts", F.pmod(F.xxhash64("node"), "parts").alias("part")
     )
 
@@ -296,5 +299,5 @@ def find_classes(
     links = storage.save_table(blocks.mapInArrow(verify, "src long, dst long"), f"{folder}/links")
     ends = links.select(F.col("src").alias("node")).union(links.select("dst"))
     classes = connected_components(ends, links)
-    named = texts.select("fingerprint", "first", "node").join(classes, "node", "left")
+    named = texts.select("fingerprint", "first", "node").join(never_broadcast(classes), "node", "left")
     return signed.select("key", "fingerprint"), named.select("fingerprint", "first", F.coalesce("label", "node").alias("label"))

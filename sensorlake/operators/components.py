@@ -8,6 +8,7 @@ when no edge is left.
 
 Edges and labels are checkpointed to the session's checkpoint folder, so
 lineage stays one round long and a lost executor recomputes one round only.
+No table is broadcast, since all of them grow with the graph.
 """
 
 from __future__ import annotations
@@ -17,6 +18,7 @@ from itertools import count
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from sensorlake.operators.joins import never_broadcast
 from sensorlake.session import checkpoint_root
 
 
@@ -39,10 +41,10 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
         joined = first.select(F.col("src").alias("node"), F.least("near", priority("src")).getField("to").alias("to")).checkpoint()
         ends = left
         for end in ("src", "dst"):
-            ends = ends.join(joined.withColumnRenamed("node", end), end).drop(end).withColumnRenamed("to", end)
+            ends = ends.join(never_broadcast(joined.withColumnRenamed("node", end)), end).drop(end).withColumnRenamed("to", end)
         left = ends.where("src <> dst").select(F.least("src", "dst").alias("src"), F.greatest("src", "dst").alias("dst"))
         left = left.distinct().checkpoint()
-        moved = labels.join(joined.withColumnRenamed("node", "label"), "label", "left")
+        moved = labels.join(never_broadcast(joined.withColumnRenamed("node", "label")), "label", "left")
         labels = moved.select("node", F.coalesce("to", "label").alias("label")).checkpoint()
     smallest = labels.groupBy("label").agg(F.min("node").alias("smallest"))
-    return labels.join(smallest, "label").select("node", F.col("smallest").alias("label")).checkpoint()
+    return labels.join(never_broadcast(smallest), "label").select("node", F.col("smallest").alias("label")).checkpoint()

@@ -6,8 +6,9 @@ import random
 from collections import Counter
 
 import numpy as np
+import pytest
 
-from sensorlake.llm.near_duplicates import bag_minhash, fetch_texts, near_duplicate_classes, text_digest
+from sensorlake.llm.near_duplicates import bag_minhash, fetch_texts, near_duplicate_classes, one_of_each_class, text_digest
 
 
 def test_signatures_estimate_weighted_jaccard_similarity():
@@ -71,3 +72,21 @@ def test_texts_without_a_key_are_fetched_once_each(spark):
     wanted = source.selectExpr("struct(key, digest) as first", "text as expected")
     found = fetch_texts(source, wanted).collect()
     assert len(found) == 400 and all(r.text == r.expected for r in found)
+
+
+@pytest.fixture
+def no_broadcasts(spark):
+    """Any table that the driver would broadcast is too large."""
+    spark.conf.set("spark.sql.maxBroadcastTableSize", "1b")
+    yield
+    spark.conf.unset("spark.sql.maxBroadcastTableSize")
+
+
+# made-up texts: three copies of one, with a word more in the third, and another
+COPIES = [(1, "a b c d e f g h i j k l m n o p q r s t u v w x y z"), (2, "z y x"), (3, "a b c d e f g h i j k l m n o p q r s t u v w x y z")]
+COPIES += [(4, "a b c d e f g h i j k l m n o p q r s t u v w x y z more")]
+
+
+def test_one_of_each_class_is_found_without_a_broadcast(spark, no_broadcasts):
+    kept = one_of_each_class(spark.createDataFrame(COPIES, "doc_id long, text string"))
+    assert sorted(r.doc_id for r in kept.collect()) == [1, 2]
