@@ -153,8 +153,8 @@ def near_duplicate_classes(docs: DataFrame, key: str = "doc_id", text: str = "te
     """
     signed, classes = find_classes(docs, key, text, **settings)
     smallest = classes.groupBy("label").agg(F.min("first").alias("first"))
-    by_text = classes.select("fingerprint", "label").join(smallest, "label").select("fingerprint", F.col("first.key").alias("class_id"))
-    return signed.select("key", "fingerprint").join(by_text, "fingerprint").select(F.col("key").alias(key), "class_id")
+    by_text = classes.select("fingerprint", "label").join(never_broadcast(smallest), "label").select("fingerprint", F.col("first.key").alias("class_id"))
+    return signed.select("key", "fingerprint").join(never_broadcast(by_text), "fingerprint").select(F.col("key").alias(key), "class_id")
 
 
 def one_of_each_class(docs: DataFrame, key: str = "doc_id", text: str = "text", **settings) -> DataFrame:

@@ -90,3 +90,8 @@ COPIES += [(4, "a b c d e f g h i j k l m n o p q r s t u v w x y z more")]
 def test_one_of_each_class_is_found_without_a_broadcast(spark, no_broadcasts):
     kept = one_of_each_class(spark.createDataFrame(COPIES, "doc_id long, text string"))
     assert sorted(r.doc_id for r in kept.collect()) == [1, 2]
+
+
+def test_classes_are_found_without_a_broadcast(spark, no_broadcasts):
+    classes = near_duplicate_classes(spark.createDataFrame(COPIES, "doc_id long, text string"))
+    assert sorted(map(tuple, classes.collect())) == [(1, 1), (2, 2), (3, 1), (4, 1)]
