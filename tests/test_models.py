@@ -72,3 +72,8 @@ def test_activity_clusters_cover_all_readings(spark, small_dir):
     nearest = np.argmin(((points[:, None, :] - centres[None, :, :]) ** 2).sum(-1), axis=1)
     sizes = np.bincount(nearest, minlength=len(centres))
     assert sorted(sizes.tolist()) == sorted(r.readings for r in out)
+
+
+def test_the_classifier_pairs_readings_once(spark, small_dir):
+    scored = models.near_object_classifier(spark, small_dir)
+    assert "Join" not in scored._jdf.queryExecution().executedPlan().toString()
