@@ -77,3 +77,9 @@ def test_activity_clusters_cover_all_readings(spark, small_dir):
 def test_the_classifier_pairs_readings_once(spark, small_dir):
     scored = models.near_object_classifier(spark, small_dir)
     assert "Join" not in scored._jdf.queryExecution().executedPlan().toString()
+
+
+def test_clusters_hold_all_readings_however_few_a_task_takes(spark, small_dir):
+    found = models.accel_activity_clusters(spark, small_dir, rows_per_task=50)
+    complete = zone_frames(spark, small_dir)["accelerometer_trusted"].dropna(subset=["x", "y", "z"])
+    assert found.agg(F.sum("readings")).first()[0] == complete.count()
