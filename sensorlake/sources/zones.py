@@ -20,6 +20,9 @@ segments committed before it, not from later ones, so a key removed and
 added again in one update keeps its new rows.  Readers apply the tombstones
 with anti joins.  ``compact`` merges a zone of many parts into one segment; when
 to do so is the operator's decision.
+
+Text formats are compressed, since zones repeat emails, serials and times in
+most of their rows.
 """
 
 from __future__ import annotations
@@ -39,6 +42,7 @@ from sensorlake.schemas import TABLE_SCHEMAS
 from sensorlake.sources.commits import CommitFiles
 
 COMMITS = "_commits"
+FILE_ROWS = 2_000_000  # a compressed text file is read by one task
 
 
 @dataclass(frozen=True)
@@ -147,6 +151,14 @@ class ZoneStore:
         return Commit(seq, version, payload)
 
     # -- data ------------------------------------------------------------
+    def _save(self, df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
+        writer = df.write.mode("errorifexists").format(self.fmt)
+        if self.fmt in ("json", "csv", "text"):
+            writer = writer.option("compression", "gzip").option("maxRecordsPerFile", FILE_ROWS)
+        if partition_by:
+            writer = writer.partitionBy(*partition_by)
+        writer.save(path)
+
     def _new_name(self, name: str, prefix: str) -> str:
         part = f"{prefix}-{int(time.time() * 1000):013d}-{uuid.uuid4().hex[:8]}"
         self._written.add(f"{self.zone_dir(name)}/{part}")
@@ -162,11 +174,7 @@ class ZoneStore:
     ) -> Commit:
         """Write ``df`` as a new version of zone ``name`` and switch to it, as commit ``seq`` if given."""
         version = self._new_name(name, "v")
-        path = f"{self.zone_dir(name)}/{version}"
-        writer = df.write.mode("errorifexists").format(self.fmt)
-        if partition_by:
-            writer = writer.partitionBy(*partition_by)
-        writer.save(path)
+        self._save(df, f"{self.zone_dir(name)}/{version}", partition_by)
         return self._commit(name, version, info or {}, seq)
 
     def update(
@@ -203,7 +211,7 @@ class ZoneStore:
         version = prev.version
         if added is not None:
             version = self._new_name(name, "v")
-            added.write.mode("errorifexists").format(self.fmt).save(f"{self.zone_dir(name)}/{version}")
+            self._save(added, f"{self.zone_dir(name)}/{version}")
             segments.append({"path": version, "seq": seq})
         payload = dict(info or {}, segments=segments, tombstones=tombstones, replaced_seq=prev.seq)
         return self._commit(name, version, payload, seq)
@@ -252,7 +260,7 @@ class ZoneStore:
             rows = kept(self._visible(name, current, segment, stored))
             if rows.count() != stored.count():
                 path, changed = self._new_name(name, "v"), True
-                rows.write.mode("errorifexists").format(self.fmt).save(f"{self.zone_dir(name)}/{path}")
+                self._save(rows, f"{self.zone_dir(name)}/{path}")
                 segment = dict(segment, path=path)
             segments.append(segment)
         if not changed:
@@ -303,7 +311,7 @@ class ZoneStore:
     def stage(self, name: str, df: DataFrame) -> str:
         """Write a version without switching to it; ``publish`` makes it current."""
         version = self._new_name(name, "v")
-        df.write.mode("errorifexists").format(self.fmt).save(f"{self.zone_dir(name)}/{version}")
+        self._save(df, f"{self.zone_dir(name)}/{version}")
         return version
 
     def publish(self, name: str, version: str, info: dict | None = None, seq: int | None = None) -> Commit:
