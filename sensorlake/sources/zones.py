@@ -124,18 +124,19 @@ class ZoneStore:
         files = rows.select("_metadata.file_path", "_metadata.file_size").distinct()
         return tuple(files.agg(F.count("*"), F.coalesce(F.sum("file_size"), F.lit(0))).first())
 
-    def compact(self, name: str, file_bytes: int = 256 << 20) -> Commit:
-        """Rewrite a zone made of several parts as one segment of files of about ``file_bytes``.
+    def compact(self, name: str, file_bytes: int = 32 << 20) -> Commit:
+        """Rewrite a zone made of several parts as one segment of fewer files, of about ``file_bytes`` or as large as before.
 
         A zone of one part stays as it is.  The parts stay readable, and an
         update committed meanwhile makes this fail instead of being undone.
+        Each task takes whole files, so no row is shuffled for it.
         """
         seq = self.next_number(name)
         c = self.current(name)
         if len(self._segments(c)) == 1 and not c.info.get("tombstones"):
             return c
-        _, size = self.files(name, c)
-        rows = self.read_commit(name, c).repartition(max(1, -(-size // file_bytes)))
+        files, size = self.files(name, c)
+        rows = self.read_commit(name, c).coalesce(max(1, min(files, -(-size // file_bytes))))
         info = {"replaced_seq": c.seq, "compacted": True, "inputs": c.info.get("inputs", {})}
         return self.write(name, rows, info, seq=seq)
 

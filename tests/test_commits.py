@@ -70,3 +70,16 @@ def test_without_consent_all_zones_are_empty(spark, small_dir):
         assert lake.store.read(name).count() == 0
     counts = {r.stage: r.row_count for r in lake.audit_counts().collect()}
     assert 0 in counts.values() and max(counts.values()) > 0  # what was read, and that none of it was kept
+
+
+def test_zones_are_compressed_json_and_compaction_keeps_their_rows(spark):
+    from pyspark.sql.types import StructType
+
+    store = ZoneStore(spark, scratch_dir(spark, "compressed"), schemas={"z": StructType.fromDDL(SCHEMA)})
+    rows = spark.createDataFrame([("k", i) for i in range(40)] * 2, SCHEMA)
+    store.write("z", rows.repartition(4))
+    store.update("z", rows.limit(3).coalesce(1), [])
+    before, files = sorted(store.read("z").collect()), store.files("z")[0]
+    store.compact("z")
+    assert sorted(store.read("z").collect()) == before and store.files("z")[0] == 1 < files
+    assert all(f.endswith(".json.gz") for f in store.read("z").inputFiles())
