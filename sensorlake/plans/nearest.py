@@ -42,20 +42,23 @@ def nearest_readings(times: DataFrame, readings: DataFrame, period_ms: int = PER
     events = phones.withColumn("asked", F.lit(False)).unionByName(asked.withColumn("asked", F.lit(True))).select("*", period)
 
     edges = events.groupBy("email", "period").agg(F.min("phone").alias("first"), F.max("phone").alias("last"))
-    by_period = Window.partitionBy("email").orderBy("period")
+    # what follows is looked up in falling order, where each row adds to what came so far; a frame that
+    # reaches to the end would be read anew for every row
+    by_period, by_period_back = (Window.partitionBy("email").orderBy(c) for c in (F.asc("period"), F.desc("period")))
     edges = edges.select(
         "email",
         "period",
         F.last("last", True).over(by_period.rowsBetween(Window.unboundedPreceding, -1)).alias("earlier"),
-        F.first("first", True).over(by_period.rowsBetween(1, Window.unboundedFollowing)).alias("later"),
+        F.last("first", True).over(by_period_back.rowsBetween(Window.unboundedPreceding, -1)).alias("later"),
     )
 
     # a phone reading of the same time comes before the device's, so it is found as the one before
     in_period = Window.partitionBy("email", "period").orderBy("t", "asked")
+    in_period_back = Window.partitionBy("email", "period").orderBy(F.desc("t"), F.desc("asked"))
     found = events.select(
         "*",
         F.last("phone", True).over(in_period.rowsBetween(Window.unboundedPreceding, 0)).alias("before"),
-        F.first("phone", True).over(in_period.rowsBetween(0, Window.unboundedFollowing)).alias("after"),
+        F.last("phone", True).over(in_period_back.rowsBetween(Window.unboundedPreceding, 0)).alias("after"),
     ).where("asked")
     found = found.join(edges, ["email", "period"]).select(
         "email", "t", F.coalesce("before", "earlier").alias("before"), F.coalesce("after", "later").alias("after")

@@ -37,3 +37,11 @@ def test_ties_gaps_and_a_busy_owner(spark):
         if owner and t is not None and own:
             expected[owner, t] = min(own, key=lambda r: (abs(r[0] - t), r[0], *map(last, r[1:])))
     assert {(r.email, r.t): tuple(r.phone) for r in found.collect()} == expected
+
+
+def test_no_window_reads_on_to_its_end_for_every_row(spark):
+    times = spark.createDataFrame([("a", 1)], "email string, t long")
+    readings = spark.createDataFrame([("a", 2, 1.0, 1.0, 1.0)], "user string, timestamp long, x double, y double, z double")
+    plan = nearest_readings(times, readings)._jdf.queryExecution().optimizedPlan().toString().lower()
+    assert "unboundedpreceding" in plan
+    assert "unboundedfollowing" not in plan
