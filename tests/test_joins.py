@@ -10,17 +10,6 @@ from pyspark.sql import functions as F
 from sensorlake.plans import zones
 
 
-@pytest.fixture
-def shuffled_joins(spark):
-    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
-    before = {k: spark.conf.get(k) for k in settings}
-    for k, v in settings.items():
-        spark.conf.set(k, v)
-    yield
-    for k, v in before.items():
-        spark.conf.set(k, v)
-
-
 def busy_owner(spark):
     """A made-up customer with 1,000 readings of each kind."""
     times = spark.range(1000).withColumn("value", F.lit(1.0))

@@ -49,3 +49,25 @@ def test_sessions_cross_buckets(spark):
 
 def test_sessions_match_reference(spark, mid_dir):
     assert_same(sessions.reading_sessions(spark, mid_dir), mid_dir, reference_sql("reading_sessions"))
+
+
+def test_sessions_before_and_after_the_epoch(spark):
+    # made-up readings exactly one gap apart, one more than a gap apart, and repeated, on both sides of time 0
+    times = [-1000, -900, -799, -799, -700, -1, 0, 1, 99, 100, 199, 300, 400, 501]
+    rows = [("edge@x.test", t) for t in times]
+    df = spark.createDataFrame([(u, t, 0.0, 0.0, 0.0) for u, t in rows], ACCELEROMETER_SCHEMA)
+    for gap in (0, 1, 100):
+        got = {
+            (r.user, r.session_no): (r.session_start, r.session_end, r.readings)
+            for r in sessions.reading_sessions_of(df, gap_ms=gap, bucket_ms=250).collect()
+        }
+        assert got == brute_force(rows, gap)
+
+
+def test_readings_are_summed_up_before_they_are_shuffled(spark, small_dir, shuffled_joins):
+    plan = sessions.reading_sessions(spark, small_dir)._jdf.queryExecution().executedPlan().toString().splitlines()
+    scans = [i for i, line in enumerate(plan) if "FileScan" in line and "timestamp:bigint" in line]
+    assert scans
+    for scan in scans:
+        shuffle = max(i for i in range(scan) if "Exchange" in plan[i])
+        assert any("HashAggregate" in line for line in plan[shuffle:scan]), "\n".join(plan)
