@@ -9,12 +9,12 @@ m x n pairs of the time join just to count them.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sensorlake.functions.keys import consents, norm, survivor_order
 from sensorlake.operators.dedup import count_copies, distinct_rows, keep_survivor
-from sensorlake.operators.joins import anti_join
+from sensorlake.operators.joins import anti_join, lookup_join
 from sensorlake.operators.sketches import approx_distinct_count, approx_quantiles, heavy_hitters
 from sensorlake.plans import zones as Z
 from sensorlake.plans.jobs import zone_frames
@@ -23,6 +23,7 @@ from sensorlake.session import scratch_dir
 from sensorlake.sources.tables import read_table
 from sensorlake.sources.zones import ZoneStore
 
+ROWS_PER_TASK = 500_000
 
 
 def _rows():
@@ -457,48 +458,51 @@ def cross_owner_pair_share(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def _tasks_for(spark: SparkSession, *tables: DataFrame) -> int:
+    """Enough tasks to give each ``ROWS_PER_TASK`` rows of the tables at most, if they are dealt evenly."""
+    rows = sum(table.count() for table in tables)
+    return max(spark.sparkContext.defaultParallelism, -(-rows // ROWS_PER_TASK))
+
+
 def curated_customer_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per curated customer: trusted readings, trusted step rows, training rows and same-owner rows.
 
-    Readings are counted once per (owner, instant) and step rows once per
-    (serial, instant); all four figures come from those two count tables,
-    so each fact table is scanned once and no pair is formed.
+    Readings and step rows, the latter under the owner of their device, are
+    brought together by instant and counted there, so no pair is formed.  Only
+    the sums per owner meet the customers.  The number of tasks follows the
+    number of rows, so a task holds no more of them in a larger lake.
     """
     t = zone_frames(spark, tables_dir)
     cc = t["customer_curated"].select("email", norm("serialnumber").alias("serialnumber"))
-    a_counts = _curated_owner_readings(t).groupBy("user", "timestamp").agg(_rows().alias("m"))
-    s_counts = (
-        t["step_trainer_trusted"]
-        .groupBy(F.col("serialnumber").alias("s_serial"), F.col("sensorreadingtime").alias("t"))
-        .agg(_rows().alias("n"))
-    )
-    accel = a_counts.groupBy(F.col("user").alias("email")).agg(F.sum("m").alias("accel_rows"))
-    steps = (
-        s_counts.where(F.col("s_serial").isNotNull())
-        .groupBy(F.col("s_serial").alias("serialnumber"))
-        .agg(F.sum("n").alias("step_rows"))
-    )
-    timed = a_counts.where(F.col("timestamp").isNotNull())
-    per_instant = s_counts.where(F.col("t").isNotNull()).groupBy("t").agg(F.sum("n").alias("n"))
-    paired = (
-        timed.join(per_instant, timed["timestamp"] == per_instant["t"], "inner")
-        .groupBy(F.col("user").alias("email"))
-        .agg(F.sum(F.col("m") * F.col("n")).alias("paired_rows"))
-    )
-    own = timed.join(cc.withColumnRenamed("email", "user"), "user", "inner")
-    same = (
-        own.join(
-            s_counts,
-            (own["serialnumber"] == s_counts["s_serial"]) & (own["timestamp"] == s_counts["t"]),
-            "inner",
-        )
-        .groupBy(F.col("user").alias("email"))
-        .agg(F.sum(F.col("m") * F.col("n")).alias("same_owner_rows"))
-    )
-    out = cc.join(accel, "email", "left").join(steps, "serialnumber", "left").join(paired, "email", "left")
-    out = out.join(same, "email", "left")
-    counts = [_zero_if_null(c).alias(c) for c in ("accel_rows", "step_rows", "paired_rows", "same_owner_rows")]
-    return out.select("email", "serialnumber", *counts)
+    devices = cc.where(F.col("serialnumber").isNotNull()).groupBy("serialnumber").agg(F.collect_list("email").alias("owners"))
+    s = t["step_trainer_trusted"]
+    owned = lookup_join(s, s["serialnumber"], devices, "serialnumber", spread=s["sensorreadingtime"])
+    one, none = F.lit(1).cast("bigint"), F.lit(0).cast("bigint")
+    # A device registered under several emails gives a row for each, but is one step row of its instant.
+    steps = owned.select(F.col("sensorreadingtime").alias("t"), F.posexplode("owners").alias("place", "user")).select(
+        "t", "user", none.alias("m"), one.alias("own"), F.when(F.col("place") == 0, one).otherwise(none).alias("n")
+    )
+    landing = t["accelerometer_landing"]
+    readings = landing.select(
+        F.col("timestamp").alias("t"), norm("user").alias("user"), one.alias("m"), none.alias("own"), none.alias("n")
+    ).where(F.col("user").isNotNull())
+
+    # Rows without a time meet no others; they are dealt by owner.
+    instant = ["t", "untimed"]
+    rows = readings.union(steps).withColumn("untimed", F.when(F.col("t").isNull(), F.col("user")))
+    rows = rows.repartition(_tasks_for(spark, landing, t["step_trainer_landing"]), *instant)
+    counts = rows.groupBy(*instant, "user").agg(*(F.sum(c).alias(c) for c in ("m", "own", "n")))
+    counts = counts.withColumn("n", F.sum("n").over(Window.partitionBy(*instant)))
+    timed = F.col("t").isNotNull()
+    per_owner = counts.groupBy("user").agg(
+        F.sum("m").alias("accel_rows"),
+        F.sum("own").alias("step_rows"),
+        F.sum(F.when(timed, F.col("m") * F.col("n"))).alias("paired_rows"),
+        F.sum(F.when(timed, F.col("m") * F.col("own"))).alias("same_owner_rows"),
+    )
+    figures = ["accel_rows", "step_rows", "paired_rows", "same_owner_rows"]
+    curated = Z.curated_readings(per_owner, t["customer_curated"], figures).withColumnRenamed("user", "email")
+    return cc.join(curated, "email", "left").select("email", "serialnumber", *(_zero_if_null(c).alias(c) for c in figures))
 
 
 # --- audits -------------------------------------------------------------------

@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import math
+import re
 
 import pytest
 
 from sensorlake.plans import reports
 from sensorlake.plans.reference_sql import reference_sql
+from sensorlake.schemas import TABLE_SCHEMAS
 from tests.compare import assert_same, duck
 
 EXACT = [
@@ -122,3 +124,22 @@ def test_sample_is_repeatable_sub_bag(spark, mid_dir):
     assert all(population[r] >= k for r, k in a.items())
     n = sum(population.values())
     assert abs(sum(a.values()) - 0.01 * n) <= 4 * math.sqrt(0.01 * n) + 1
+
+
+def test_coverage_takes_more_tasks_for_more_rows(spark, tmp_path, monkeypatch, shuffled_joins):
+    # made-up customers who registered one device in two spellings; repeated readings, and some without a time
+    tables = {
+        "customer_landing": [(None, e, None, None, s, 1, 1, 1, None) for e, s in (("a@x.test", "S1"), ("B@x.test", "s1 "))],
+        "accelerometer_landing": [
+            (user, time, 0.0, 0.0, 0.0)
+            for user, time in (("a@x.test", 1), ("A@x.test", 1), ("a@x.test", None), ("b@x.test", 1), ("b@x.test", 5), ("c@x.test", 1))
+        ],
+        "step_trainer_landing": [(t, s, 1.0) for t, s in ((1, "s1"), (1, "s1"), (1, "S1"), (5, "S1"), (None, "s1"), (1, "s2"))],
+    }
+    for name, rows in tables.items():
+        spark.createDataFrame(rows, TABLE_SCHEMAS[name]).write.parquet(f"{tmp_path}/{name}.parquet")
+    monkeypatch.setattr(reports, "ROWS_PER_TASK", 1, raising=False)
+    found = reports.curated_customer_coverage(spark, str(tmp_path))
+    assert {tuple(r) for r in found.collect()} == {("a@x.test", "s1", 3, 5, 6, 6), ("b@x.test", "s1", 2, 5, 4, 4)}
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "12" in re.findall(r"hashpartitioning\(.*, (\d+)\)", plan), plan
